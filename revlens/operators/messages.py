@@ -71,12 +71,13 @@ def encode_replay(replay: DataFrame) -> DataFrame:
     return replay.select("order", F.to_json(body).alias("value"))
 
 
-def prediction_records(scored: DataFrame) -> DataFrame:
-    """Scored messages -> the stored prediction shape.
+def prediction_records(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Scored messages -> the stored prediction shape (plus ``keep`` columns).
 
     ``scored`` has the decoded string fields and a ``prediction`` column.
     """
     return scored.select(
+        *(keep or []),
         int_or_zero("order").alias("order"),
         text_prefix("text", 150).alias("text"),
         F.col("score"),
