@@ -9,6 +9,7 @@ scores batches and streams.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, SQLTransformer
@@ -30,6 +31,22 @@ MODEL_NAME = "LogisticRegression"
 TEXT_COL = "rv_text"
 
 
+def _stages(num_features: int, max_iter: int, stop_words: list[str] | None):
+    cleaner = SQLTransformer(statement=(
+        f"SELECT *, {clean_text_sql(TEXT_COL)} AS rv_clean FROM __THIS__"))
+    tokens = [tokenizer_stage("rv_clean", "rv_words"),
+              stop_words_stage("rv_words", "rv_filtered", stop_words),
+              hashing_stage("rv_filtered", "rv_tf", num_features)]
+    idf = IDF(inputCol="rv_tf", outputCol="rv_features", minDocFreq=0)
+    lr = LogisticRegression(featuresCol="rv_features", labelCol="label",
+                            rawPredictionCol="rv_raw", probabilityCol="rv_probability",
+                            predictionCol="prediction",
+                            maxIter=max_iter, regParam=0.0, elasticNetParam=0.0,
+                            fitIntercept=True, standardization=True, tol=1e-6,
+                            family="multinomial")
+    return cleaner, tokens, idf, lr
+
+
 def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10,
                    stop_words: list[str] | None = None) -> Pipeline:
     """Clean -> tokenize -> stop words -> hash -> IDF -> logistic regression.
@@ -38,21 +55,8 @@ def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10,
     class code from ``label``; no regularisation, intercept and
     standardisation on, three classes.  It adds ``prediction``.
     """
-    cleaner = SQLTransformer(statement=(
-        f"SELECT *, {clean_text_sql(TEXT_COL)} AS rv_clean FROM __THIS__"))
-    return Pipeline(stages=[
-        cleaner,
-        tokenizer_stage("rv_clean", "rv_words"),
-        stop_words_stage("rv_words", "rv_filtered", stop_words),
-        hashing_stage("rv_filtered", "rv_tf", num_features),
-        IDF(inputCol="rv_tf", outputCol="rv_features", minDocFreq=0),
-        LogisticRegression(featuresCol="rv_features", labelCol="label",
-                           rawPredictionCol="rv_raw", probabilityCol="rv_probability",
-                           predictionCol="prediction",
-                           maxIter=max_iter, regParam=0.0, elasticNetParam=0.0,
-                           fitIntercept=True, standardization=True, tol=1e-6,
-                           family="multinomial"),
-    ])
+    cleaner, tokens, idf, lr = _stages(num_features, max_iter, stop_words)
+    return Pipeline(stages=[cleaner, *tokens, idf, lr])
 
 
 def check_classes(train: DataFrame, n_classes: int = len(CLASS_NAMES)) -> None:
@@ -70,10 +74,24 @@ def check_classes(train: DataFrame, n_classes: int = len(CLASS_NAMES)) -> None:
 
 def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
         stop_words: list[str] | None = None) -> PipelineModel:
-    """Fit on rows with ``clean_text`` and ``label``."""
-    rows = train.select(F.col("clean_text").alias(TEXT_COL), "label")
+    """Fit on rows with ``clean_text`` and ``label``; returns the full pipeline.
+
+    Training text is already clean, so the stateless token stages run once
+    on it and their output is persisted; IDF and the regression (which
+    makes ten passes) both read that.  The returned model has the cleaner in
+    front, so it scores raw text exactly as it was trained.
+    """
+    cleaner, tokens, idf, lr = _stages(num_features, max_iter, stop_words)
+    rows = train.select(F.col("clean_text").alias("rv_clean"), "label")
     check_classes(rows)
-    return build_pipeline(num_features, max_iter, stop_words).fit(rows)
+    tf = PipelineModel(stages=tokens).transform(rows).select("rv_tf", "label")
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        idf_model = idf.fit(tf)
+        lr_model = lr.fit(idf_model.transform(tf))
+    finally:
+        tf.unpersist()
+    return PipelineModel(stages=[cleaner, *tokens, idf_model, lr_model])
 
 
 def save(model: PipelineModel, path: str) -> None:

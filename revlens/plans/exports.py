@@ -11,7 +11,7 @@ from revlens.sources.tables import read_table, replace_table
 
 
 def exports_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "review_exports")
+    return read_table(spark, source_dir, "review_exports", spread=True)
 
 
 def export_folder(spark: SparkSession, input_dir: str, pattern: str = "*.csv") -> DataFrame:

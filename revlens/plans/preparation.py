@@ -12,7 +12,8 @@ from revlens.sources.tables import read_table, replace_table
 
 
 def reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "reviews")
+    """The landed reviews, spread over the cores for the text work that follows."""
+    return read_table(spark, source_dir, "reviews", spread=True)
 
 
 def prepared(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def train_sentiment_model(spark: SparkSession, source_dir: str,
     """Train from ``<source_dir>/reviews.parquet``; returns the metrics row."""
     out = (TrainingOutputs.in_folders(model_path, output_dir)
            if model_path and output_dir else TrainingOutputs.under(workspace(spark, source_dir)))
-    return train(spark, read_table(spark, source_dir, "reviews"), out)
+    return train(spark, read_table(spark, source_dir, "reviews", spread=True), out)
 
 
 def trained(spark: SparkSession, source_dir: str) -> TrainingOutputs:
@@ -150,7 +150,7 @@ def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP)
 def score_replay_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the stored replay reviews in one batch with the saved model."""
     model = saved_model(spark, source_dir)
-    replay = read_table(spark, source_dir, "replay_reviews")
+    replay = read_table(spark, source_dir, "replay_reviews", spread=True)
     scored = mdl.predict(model, replay, text_col="text", keep=["order", "label"])
     return scored.select("order", "label", "prediction",
                          (F.col("label") == F.col("prediction")).alias("correct"))
