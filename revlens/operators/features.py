@@ -88,17 +88,19 @@ def term_counts(prepared: DataFrame, key_cols: list[str],
                     F.col("e.value").alias("count")))
 
 
-def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES,
+                       stop_words: list[str] | None = None) -> DataFrame:
     """(Id, bucket, count) per distinct Id; rows with equal Id count once.
 
     Equal Ids are collapsed before hashing; the aggregate is partial before
     the shuffle, so a heavily repeated Id stays cheap.
     """
     distinct_rows = prepared.groupBy("Id").agg(F.first("clean_text").alias("clean_text"))
-    return term_counts(distinct_rows, ["Id"], num_features)
+    return term_counts(distinct_rows, ["Id"], num_features, stop_words)
 
 
-def idf_weights(train: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+def idf_weights(train: DataFrame, num_features: int = NUM_FEATURES,
+                stop_words: list[str] | None = None) -> DataFrame:
     """(bucket, doc_freq, idf) for every bucket, from the training rows.
 
     idf = ln((N + 1) / (doc_freq + 1)), N = training rows counted with
@@ -107,7 +109,7 @@ def idf_weights(train: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame
     spark = train.sparkSession
     # A row's sparse vector lists each of its buckets once, so counting
     # entries per bucket counts rows.
-    counts = term_counts(train.select("clean_text"), [], num_features)
+    counts = term_counts(train.select("clean_text"), [], num_features, stop_words)
     doc_freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
     n_rows = train.agg(F.count(F.lit(1)).alias("n"))
     # Both sides are bounded by num_features rows, never by the data.
