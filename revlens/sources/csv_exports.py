@@ -22,11 +22,16 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.schemas import REVIEW_COLUMNS
 
+# The parser runs in Python workers; ship this module's code with the task
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BOM = "\ufeff"
 
 PARSED_DDL = ("export_id bigint, record_no bigint, field_count int, "
