@@ -108,3 +108,23 @@ def monthly_volume(prepared: DataFrame) -> DataFrame:
             .where(F.col("month").isNotNull())
             .groupBy("month", "label")
             .agg(F.count(F.lit(1)).alias("reviews")))
+
+
+def cross_listed(reviews: DataFrame) -> DataFrame:
+    """Reviews repeated under several products: same user, time and text.
+
+    Such copies carry different Ids, so the Id-based split can put one copy
+    in training and another in the test set.  One row per group that spans
+    two or more products.  Grouping is a partial aggregate before the
+    shuffle, so a very common group costs one partial row per task.
+    """
+    keyed = reviews.where(F.col("UserId").isNotNull() & F.col("Time").isNotNull()
+                          & F.col("Text").isNotNull())
+    return (keyed.groupBy("UserId", "Time", "Text")
+            .agg(F.count_distinct("ProductId").alias("products"),
+                 F.count_distinct("Id").alias("reviews"),
+                 F.min("Id").alias("first_id"),
+                 F.max("Id").alias("last_id"))
+            .where(F.col("products") >= 2)
+            .select("UserId", "Time", F.substring("Text", 1, 80).alias("text_prefix"),
+                    "products", "reviews", "first_id", "last_id"))

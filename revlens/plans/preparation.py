@@ -81,3 +81,8 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, source_dir: str,
         F.col("ProductId").isNotNull() & F.col("UserId").isNotNull())
     return (rows.groupBy("ProductId")
             .agg(F.approx_count_distinct("UserId", rsd).cast("double").alias("reviewers")))
+
+
+def cross_listed_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews repeated under another product (same user, time and text)."""
+    return prep.cross_listed(reviews(spark, source_dir))
