@@ -60,6 +60,16 @@ def tokenize(prepared: DataFrame, stop_words: list[str] | None = None) -> DataFr
                          ).transform(prepared)
 
 
+def explode_tokens(tokens: Column | str) -> Column:
+    """One row per token of an array column, for use in ``select``.
+
+    ``explode`` makes the optimiser add a ``size(array) > 0`` filter below
+    the projection, which evaluates the tokenizer stages a second time per
+    row; ``explode_outer`` does not (callers drop its null row).
+    """
+    return F.explode_outer(F.col(tokens) if isinstance(tokens, str) else tokens)
+
+
 _SPARSE = "v struct<type:int,size:int,indices:array<int>,values:array<double>>"
 
 
@@ -83,7 +93,8 @@ def term_counts(prepared: DataFrame, key_cols: list[str],
     hashed = token_model(stop_words, num_features).transform(
         prepared.select(*key_cols, "clean_text"))
     return (hashed
-            .select(*key_cols, F.explode(vector_entries("rawFeatures")).alias("e"))
+            .select(*key_cols, F.explode_outer(vector_entries("rawFeatures")).alias("e"))
+            .where(F.col("e").isNotNull())
             .select(*key_cols, F.col("e.bucket").alias("bucket"),
                     F.col("e.value").alias("count")))
 
@@ -92,10 +103,12 @@ def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES,
                        stop_words: list[str] | None = None) -> DataFrame:
     """(Id, bucket, count) per distinct Id; rows with equal Id count once.
 
-    Equal Ids are collapsed before hashing; the aggregate is partial before
-    the shuffle, so a heavily repeated Id stays cheap.
+    Rows with equal Id are identical copies, so ``distinct`` on (Id,
+    clean_text) keeps one of each.  It plans as a hash aggregate that is
+    partial before the shuffle, so a heavily repeated Id costs one row per
+    task; a ``first()`` per Id would instead sort every row with its text.
     """
-    distinct_rows = prepared.groupBy("Id").agg(F.first("clean_text").alias("clean_text"))
+    distinct_rows = prepared.select("Id", "clean_text").distinct()
     return term_counts(distinct_rows, ["Id"], num_features, stop_words)
 
 
@@ -142,7 +155,8 @@ def token_buckets(tokens: DataFrame, token_col: str = "token",
 
 def bucket_collisions(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Buckets shared by two or more distinct tokens, with total occurrences."""
-    per_token = (tokenized.select(F.explode("filtered").alias("token"))
+    per_token = (tokenized.select(explode_tokens("filtered").alias("token"))
+                 .where(F.col("token").isNotNull())
                  .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
     return (token_buckets(per_token, "token", num_features)
             .groupBy("bucket")
@@ -160,7 +174,8 @@ def top_terms(tokenized: DataFrame, k: int = 20) -> DataFrame:
     """
     from pyspark.sql import Window
     doc_tokens = (tokenized
-                  .select("label", F.explode(F.array_distinct("filtered")).alias("token"))
+                  .select("label", explode_tokens(F.array_distinct("filtered")).alias("token"))
+                  .where(F.col("token").isNotNull())
                   .groupBy("label", "token").agg(F.count(F.lit(1)).alias("doc_count")))
     w = Window.partitionBy("label").orderBy(F.desc("doc_count"), F.asc("token"))
     return (doc_tokens.withColumn("rank", F.row_number().over(w))
@@ -170,7 +185,8 @@ def top_terms(tokenized: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_distinct_terms(tokenized: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per label, a HyperLogLog++ estimate of the distinct filtered tokens."""
-    return (tokenized.select("label", F.explode("filtered").alias("token"))
+    return (tokenized.select("label", explode_tokens("filtered").alias("token"))
+            .where(F.col("token").isNotNull())
             .groupBy("label")
             .agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_terms")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_text, star_label, valid_score
+from revlens.functions.text import VALID_STARS, clean_text, star_label, valid_score
 
 REJECT_INVALID_SCORE = "invalid_score"
 REJECT_MISSING_PRODUCT = "missing_product"
@@ -28,7 +28,12 @@ def reject_reason(score: str = "Score", product: str = "ProductId",
 
 def is_prepared(score: str = "Score", product: str = "ProductId",
                 time: str = "Time"):
-    return (valid_score(score) & F.col(product).isNotNull()
+    """The keep rule as a filter predicate (null counts as false in a filter).
+
+    A plain ``IN`` list, unlike its null-safe form, is pushed to the
+    Parquet reader.
+    """
+    return (F.col(score).isin(*VALID_STARS) & F.col(product).isNotNull()
             & F.col(time).isNotNull())
 
 
@@ -60,7 +65,7 @@ def rejects(reviews: DataFrame) -> DataFrame:
 
 def audit(reviews: DataFrame) -> DataFrame:
     """One row counting how many reviews survive each rule, in one scan."""
-    kept = is_prepared()
+    kept = F.coalesce(is_prepared(), F.lit(False))
     label = star_label("Score")
     empty = clean_text("Text") == F.lit("")
     return reviews.agg(

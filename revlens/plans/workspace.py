@@ -2,13 +2,16 @@
 
 Derived data for one source folder lives under
 ``<spark.checkpoint.dir>/revlens/<source key>/``; the key is a digest of the
-source path and the library version, so a new version never reads data an
-older one wrote.
+source path and of the library's own code, so a changed library never
+reuses a model or table that older code wrote.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +35,21 @@ class Workspace:
         return f"{self.root}/tables/{name}"
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of the package's Python and SQL files."""
+    root = Path(revlens.__file__).parent
+    digest = hashlib.sha1(revlens.__version__.encode())
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
     ensure_checkpoint_dir(spark)
-    key = source_key(f"{source_dir}|{revlens.__version__}")
+    key = source_key(f"{source_dir}|{code_fingerprint()}")
     return Workspace(f"{work_dir(spark)}/revlens/{key}")
 
 
