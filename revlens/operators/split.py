@@ -61,3 +61,28 @@ def split_sizes(split: DataFrame) -> DataFrame:
 
 def split_label_counts(split: DataFrame) -> DataFrame:
     return split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def split_leakage(split: DataFrame) -> DataFrame:
+    """One row: how many held-out rows share their cleaned text with training.
+
+    Reviews repeated under another product get a new Id, so the Id-based
+    split can place copies on both sides and inflate held-out accuracy.
+    Texts are compared exactly after cleaning; the empty text counts too.
+    Grouping by text is a partial aggregate, so a very common text costs
+    one partial row per task.
+    """
+    per_text = (split.groupBy("clean_text")
+                .agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                     F.count_if(F.col("split") == "validation").alias("validation_rows"),
+                     F.count_if(F.col("split") == "test").alias("test_rows"),
+                     F.count_distinct("split").alias("splits")))
+    in_train = F.col("train_rows") > 0
+    return per_text.agg(
+        F.count_if(F.col("splits") >= 2).alias("shared_texts"),
+        F.coalesce(F.sum("validation_rows"), F.lit(0)).cast("bigint").alias("validation_rows"),
+        F.coalesce(F.sum(F.when(in_train, F.col("validation_rows"))), F.lit(0)).cast("bigint")
+        .alias("validation_rows_in_train"),
+        F.coalesce(F.sum("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+        F.coalesce(F.sum(F.when(in_train, F.col("test_rows"))), F.lit(0)).cast("bigint")
+        .alias("test_rows_in_train"))

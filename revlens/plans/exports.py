@@ -61,3 +61,12 @@ def train_from_csv_exports(spark: SparkSession, source_dir: str,
         landing = ws.table("landing")
     reviews = land(spark, exports_table(spark, source_dir), landing).drop("export_id")
     return train(spark, reviews, out)
+
+
+def train_from_export_folder(spark: SparkSession, input_dir: str, model_path: str,
+                             output_dir: str) -> DataFrame:
+    """Train straight from a folder of raw CSV export files."""
+    out = TrainingOutputs.in_folders(model_path, output_dir)
+    landing = f"{output_dir.rstrip('/')}/landing"
+    reviews = land(spark, export_folder(spark, input_dir), landing).drop("export_id")
+    return train(spark, reviews, out)

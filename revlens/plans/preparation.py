@@ -86,3 +86,8 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, source_dir: str,
 def cross_listed_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews repeated under another product (same user, time and text)."""
     return prep.cross_listed(reviews(spark, source_dir))
+
+
+def split_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out rows whose cleaned text also occurs in the training split."""
+    return sp.split_leakage(split_table(spark, source_dir))

@@ -150,3 +150,26 @@ def stream_land_review_exports(spark: SparkSession, source_dir: str,
     sq.run_to_end(query)
     landed_ddl = ", ".join(["export_id bigint"] + [f"{c} string" for c in cx.REVIEW_COLUMNS])
     return read_appended(spark, f"{out}/landed", schema=landed_ddl)
+
+
+def live_report_from_running(spark: SparkSession, totals_output: str,
+                             latest_output: str, recent_n: int = 100,
+                             latest_n: int = 10) -> DataFrame:
+    """The live report read from the running tables while the streams run.
+
+    Totals come from the newest totals snapshot and both lists from the
+    newest snapshot of the latest predictions (at least ``recent_n`` rows),
+    so a refresh reads a few hundred rows, never the prediction log.  The
+    recent trace ranks ties on ``order`` by class code; rows tied with the
+    snapshot's last ordinal but outside it can differ from a full recount.
+    """
+    from revlens.operators import reports as rp
+    totals = read_latest_snapshot(spark, totals_output)
+    if totals is None:
+        totals = spark.createDataFrame(
+            [(0, 0, 0, 0)], "total bigint, positif bigint, neutre bigint, negatif bigint")
+    latest = read_latest_snapshot(spark, latest_output, schema=PREDICTION_LOG)
+    if latest is None:
+        latest = spark.createDataFrame([], PREDICTION_LOG)
+    lists = rp.live_report(latest, recent_n, latest_n).select("recent", "latest")
+    return totals.select("total", "positif", "neutre", "negatif").crossJoin(lists)

@@ -8,6 +8,8 @@ as tables.  No review row passes through the driver.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -25,6 +27,11 @@ from revlens.sources.tables import read_table, replace_table
 REPLAY_CAP = 5000
 
 
+def run_id() -> str:
+    """24 hex digits that sort by creation time (milliseconds, then random)."""
+    return f"{int(time.time() * 1000):012x}{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class TrainingOutputs:
     """Where one training run puts its model and tables."""
@@ -35,6 +42,7 @@ class TrainingOutputs:
     holdout_predictions: str
     replay_set: str
     ready: str
+    model_runs: str = ""
 
     @staticmethod
     def under(ws: Workspace) -> "TrainingOutputs":
@@ -43,7 +51,7 @@ class TrainingOutputs:
                                metrics=ws.table("model_metrics"),
                                holdout_predictions=ws.table("test_predictions"),
                                replay_set=ws.table("test_set"),
-                               ready=ws.model_ready)
+                               ready=ws.model_ready, model_runs=ws.table("model_runs"))
 
     @staticmethod
     def in_folders(model_path: str, output_dir: str) -> "TrainingOutputs":
@@ -53,7 +61,7 @@ class TrainingOutputs:
                                metrics=f"{out}/model_metrics",
                                holdout_predictions=f"{out}/test_predictions",
                                replay_set=f"{out}/test_set",
-                               ready=f"{out}/_model_ready")
+                               ready=f"{out}/_model_ready", model_runs=f"{out}/model_runs")
 
 
 def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
@@ -83,6 +91,10 @@ def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
                        F.round("ta", 4).alias("test_accuracy"),
                        "train_size", "val_size", "test_size"))
     replace_table(metrics.coalesce(1), out.metrics)
+    if out.model_runs:
+        # One row per run; ids sort by run time, like the stored run history.
+        spark.read.parquet(out.metrics).select(F.lit(run_id()).alias("_id"), "*") \
+            .coalesce(1).write.mode("append").parquet(out.model_runs)
 
     numbered = res.numbered_test_rows(scored)
     replace_table(res.holdout_predictions(numbered), out.holdout_predictions)
@@ -135,16 +147,24 @@ def build_holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(trained(spark, source_dir).holdout_predictions)
 
 
-def build_replay_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All test rows numbered in replay order (uncapped)."""
+def build_replay_set(spark: SparkSession, source_dir: str,
+                     output_path: str | None = None) -> DataFrame:
+    """Number all held-out test rows in replay order; replace the replay table."""
     out = trained(spark, source_dir)
-    return res.replay_set(res.numbered_test_rows(spark.read.parquet(out.split)))
+    path = output_path or workspace(spark, source_dir).table("replay_set_all")
+    replace_table(res.replay_set(res.numbered_test_rows(spark.read.parquet(out.split))), path)
+    return spark.read.parquet(path)
 
 
-def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP) -> DataFrame:
-    if n == REPLAY_CAP:
-        return spark.read.parquet(trained(spark, source_dir).replay_set)
-    return res.capped(build_replay_set(spark, source_dir), n)
+def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP,
+                      output_path: str | None = None) -> DataFrame:
+    """The first n numbered test rows; replace the replay table with them."""
+    out = trained(spark, source_dir)
+    path = output_path or out.replay_set
+    if path != out.replay_set or n != REPLAY_CAP:
+        numbered = res.numbered_test_rows(spark.read.parquet(out.split))
+        replace_table(res.capped(res.replay_set(numbered), n), path)
+    return spark.read.parquet(path)
 
 
 def score_replay_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

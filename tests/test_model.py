@@ -94,3 +94,12 @@ def test_training_job_outputs_agree(spark, scratch_dir):
     assert sorted(r["order"] for r in holdout.collect()) == list(range(sizes["test"]))
     joined = holdout.join(replay.withColumnRenamed("text", "full_text"), "order")
     assert joined.where(F.col("text") != F.substring("full_text", 1, 100)).count() == 0
+
+
+def test_each_training_run_is_recorded(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for _ in range(2):
+        training.train_sentiment_model(spark, source, f"{scratch_dir}/model", f"{scratch_dir}/out")
+    runs = spark.read.parquet(f"{scratch_dir}/out/model_runs").orderBy("_id").collect()
+    assert len(runs) == 2 and runs[0]["_id"] < runs[1]["_id"]
+    assert runs[0]["test_accuracy"] == runs[1]["test_accuracy"]

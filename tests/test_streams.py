@@ -126,3 +126,18 @@ def test_landing_stream_restart_lands_each_file_once(spark, scratch_dir):
     _write_parts(exports.where(F.col("export_id") > 2), table, 2, "export_id")
     landed = streams.stream_land_review_exports(spark, source, out, ck, max_files_per_trigger=1)
     assert rows_of_spark(landed) == rows_of_spark(cx.landed(cx.parse_exports(exports)))
+
+
+def test_live_report_from_running_tables(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "src")
+    table = os.path.join(source, "prediction_log.parquet")
+    log = read_table(spark, data_dir("sf0.01"), "prediction_log")
+    _write_parts(log, table, 3, "order")
+    t_out, l_out = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "l")
+    streams.running_sentiment_totals(spark, source, t_out, os.path.join(scratch_dir, "tc"))
+    streams.running_latest_predictions(spark, source, 100, l_out, os.path.join(scratch_dir, "lc"))
+    got = streams.live_report_from_running(spark, t_out, l_out).first()
+    want = rp.live_report(log).first()
+    assert tuple(got)[:4] == tuple(want)[:4]
+    assert got["latest"] == want["latest"]
+    assert [r["order"] for r in got["recent"]] == [r["order"] for r in want["recent"]]
