@@ -28,6 +28,11 @@ def _class_counts(df: DataFrame, name_col: str, prefix: str = "") -> list:
             for name in ("positif", "neutre", "negatif")]
 
 
+def match_filter(df: DataFrame, field: str, value) -> DataFrame:
+    """Records whose ``field`` equals ``value`` (a class name, or a flag)."""
+    return df.where(F.col(field) == F.lit(value))
+
+
 # ---- live report: stream predictions -------------------------------------
 
 def sentiment_totals(log: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def top_products(holdout: DataFrame, k: int = 10) -> DataFrame:
 
 
 def misclassified(holdout: DataFrame) -> DataFrame:
-    return holdout.where(~F.col("correct"))
+    return match_filter(holdout, "correct", False)
 
 
 def confusion_matrix(holdout: DataFrame) -> DataFrame:

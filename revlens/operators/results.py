@@ -45,23 +45,27 @@ def holdout_predictions(numbered_scored: DataFrame) -> DataFrame:
         int_or_zero("Time").alias("timestamp"))
 
 
-def model_metrics(scored_splits: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
-    """One row: model, rounded validation and test accuracy, split sizes.
+def model_metrics(split_rows: DataFrame, scored_heldout: DataFrame,
+                  model_name: str = MODEL_NAME) -> DataFrame:
+    """One row: model, validation and test accuracy (4 places), split sizes.
 
-    A single conditional aggregate over a table with a ``split`` column that
-    holds every split; only validation and test rows need a prediction.
+    Sizes come from one conditional aggregate over the split table and
+    accuracies from one over the scored validation and test rows; both are
+    single-row results joined together.
     """
+    sizes = split_rows.agg(*[F.count_if(F.col("split") == s).alias(n) for s, n in
+                             (("train", "train_size"), ("validation", "val_size"),
+                              ("test", "test_size"))])
     hit = F.col("prediction") == F.col("label")
-    is_val = F.col("split") == "validation"
-    is_test = F.col("split") == "test"
-    return scored_splits.agg(
-        F.count_if(is_val & hit).alias("_val_hits"),
-        F.count_if(is_test & hit).alias("_test_hits"),
-        F.count_if(F.col("split") == "train").alias("train_size"),
-        F.count_if(is_val).alias("val_size"),
-        F.count_if(is_test).alias("test_size"),
-    ).select(
+    hits = scored_heldout.agg(
+        F.count_if((F.col("split") == "validation") & hit).alias("_val_hits"),
+        F.count_if(F.col("split") == "validation").alias("_val_rows"),
+        F.count_if((F.col("split") == "test") & hit).alias("_test_hits"),
+        F.count_if(F.col("split") == "test").alias("_test_rows"))
+    return sizes.crossJoin(hits).select(
         F.lit(model_name).alias("model"),
-        F.round(F.try_divide(F.col("_val_hits"), F.col("val_size")), 4).alias("val_accuracy"),
-        F.round(F.try_divide(F.col("_test_hits"), F.col("test_size")), 4).alias("test_accuracy"),
+        F.round(F.try_divide(F.col("_val_hits"), F.col("_val_rows")).cast("double"), 4)
+        .alias("val_accuracy"),
+        F.round(F.try_divide(F.col("_test_hits"), F.col("_test_rows")).cast("double"), 4)
+        .alias("test_accuracy"),
         "train_size", "val_size", "test_size")

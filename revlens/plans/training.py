@@ -79,17 +79,7 @@ def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
     replace_table(scored, out.heldout_scored)
     scored = spark.read.parquet(out.heldout_scored)
 
-    sizes = split_rows.agg(*[F.count_if(F.col("split") == s).alias(n) for s, n in
-                             (("train", "train_size"), ("validation", "val_size"),
-                              ("test", "test_size"))])
-    hits = mdl.split_accuracy(scored)
-    val = hits.where(F.col("split") == "validation").select(F.col("accuracy").alias("va"))
-    tst = hits.where(F.col("split") == "test").select(F.col("accuracy").alias("ta"))
-    metrics = (sizes.join(val, F.lit(True), "left").join(tst, F.lit(True), "left")
-               .select(F.lit(mdl.MODEL_NAME).alias("model"),
-                       F.round("va", 4).alias("val_accuracy"),
-                       F.round("ta", 4).alias("test_accuracy"),
-                       "train_size", "val_size", "test_size"))
+    metrics = res.model_metrics(split_rows, scored)
     replace_table(metrics.coalesce(1), out.metrics)
     if out.model_runs:
         # One row per run; ids sort by run time, like the stored run history.

@@ -54,3 +54,25 @@ def test_wrong_field_counts_are_quarantined_and_audited(spark):
 def test_repeated_records_stay_repeated(spark):
     body = HEADER + "\n1,P,U,N,0,0,5,1,S,T\n1,P,U,N,0,0,5,1,S,T"
     assert cx.landed(cx.parse_exports(_exports(spark, [body]))).count() == 2
+
+
+def test_spark_csv_reader_modes(spark, scratch_dir):
+    from revlens.operators.prepare import prepare
+    from revlens.sources.csv_files import read_review_csv
+    path = f"{scratch_dir}/reviews.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('Id,ProductId,Time,Score,Text\n'
+                '1,P,1,5,"Al ""Bo, Jr"" says fine"\n'
+                '2,P,2,4,"said ""wow"", twice"\n'
+                '3,P,3,3,"two\nlines"\n'
+                '4,P,4,2,\n')
+    rfc = {r["Id"]: r for r in read_review_csv(spark, path).collect()}
+    assert rfc["1"]["Text"] == 'Al "Bo, Jr" says fine' and rfc["1"]["Score"] == "5"
+    assert rfc["2"]["Text"] == 'said "wow", twice'
+    assert rfc["3"]["Text"] == "two\nlines"
+    assert rfc["4"]["Text"] is None and rfc["4"]["UserId"] is None
+    legacy = read_review_csv(spark, path, rfc4180=False)
+    legacy_rows = {r["Id"]: r for r in legacy.collect()}
+    assert legacy_rows["3"]["Text"] == "two"
+    assert legacy_rows["2"]["Text"] != 'said "wow", twice'
+    assert prepare(read_review_csv(spark, path)).count() == 4
