@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import CLASS_NAMES, clean_text_sql
+from revlens.session import assert_replaceable
 from revlens.operators.features import (
     NUM_FEATURES,
     hashing_stage,
@@ -62,8 +63,8 @@ def build_pipeline(num_features: int = NUM_FEATURES, max_iter: int = 10,
 def check_classes(train: DataFrame, n_classes: int = len(CLASS_NAMES)) -> None:
     """Fail early when a class code is missing from the training rows.
 
-    Reads one aggregate row; the scan is shared with nothing else, but the
-    rows are persisted by the caller before fitting.
+    Reads one aggregate row; ``fit`` runs it on the persisted term
+    vectors, so it costs no extra pass over the text.
     """
     seen = train.agg(*[F.max(F.col("label") == float(c)).alias(f"c{c}")
                        for c in range(n_classes)]).first()
@@ -83,10 +84,10 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
     """
     cleaner, tokens, idf, lr = _stages(num_features, max_iter, stop_words)
     rows = train.select(F.col("clean_text").alias("rv_clean"), "label")
-    check_classes(rows)
     tf = PipelineModel(stages=tokens).transform(rows).select("rv_tf", "label")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        check_classes(tf)  # the first pass also fills the cache
         idf_model = idf.fit(tf)
         lr_model = lr.fit(idf_model.transform(tf))
     finally:
@@ -95,7 +96,9 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Save the fitted pipeline, replacing any earlier one at ``path``."""
+    """Save the fitted pipeline, replacing any earlier saved model at ``path``."""
+    from pyspark.sql import SparkSession
+    assert_replaceable(SparkSession.getActiveSession(), path, "metadata")
     model.write().overwrite().save(path)
 
 

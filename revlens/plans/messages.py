@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators import messages as msg
 from revlens.plans.workspace import run_dir
-from revlens.sources.tables import read_table
+from revlens.session import assert_replaceable
+from revlens.sources.tables import read_table, replace_table
 
 
 def _messages(spark, d):
@@ -22,7 +23,7 @@ def malformed_messages(spark: SparkSession, source_dir: str,
                        output_path: str | None = None) -> DataFrame:
     """Write and return the quarantine of payloads that are not JSON objects."""
     path = output_path or run_dir(spark, "malformed_messages")
-    msg.malformed(_messages(spark, source_dir)).write.mode("overwrite").parquet(path)
+    replace_table(msg.malformed(_messages(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -54,5 +55,6 @@ def publish_replay_messages(spark: SparkSession, source_dir: str,
         ordered.select(F.col("order").cast("string").alias("key"), "value") \
             .write.format("kafka").options(**(options or {})).save()
         return encoded
+    assert_replaceable(spark, path, "_SUCCESS")
     ordered.select("value").write.mode("overwrite").text(path)
     return encoded

@@ -79,3 +79,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def assert_replaceable(spark: SparkSession, path: str, marker: str) -> None:
+    """Refuse to replace an existing folder that this kind of write did not make.
+
+    A table written by Spark holds a ``_SUCCESS`` file and a saved model a
+    ``metadata`` folder; any other existing, non-empty folder is left alone
+    so that a mistaken output argument cannot wipe unrelated data.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return
+    if not fs.getFileStatus(jpath).isDirectory():
+        raise FileExistsError(f"{path} is a file; refusing to replace it")
+    if len(fs.listStatus(jpath)) == 0:
+        return
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, marker)):
+        raise FileExistsError(f"{path} exists and holds no {marker}; refusing to replace it")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.schemas import TABLE_SCHEMAS
+from revlens.session import assert_replaceable
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -50,7 +51,11 @@ def result_scan(spark: SparkSession, path: str,
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (drop, then insert)."""
+    """Replace the table at ``path`` with ``df`` (drop, then insert).
+
+    Only a folder that Spark wrote (it has ``_SUCCESS``) is replaced.
+    """
+    assert_replaceable(df.sparkSession, path, "_SUCCESS")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -103,3 +103,19 @@ def test_each_training_run_is_recorded(spark, scratch_dir):
     runs = spark.read.parquet(f"{scratch_dir}/out/model_runs").orderBy("_id").collect()
     assert len(runs) == 2 and runs[0]["_id"] < runs[1]["_id"]
     assert runs[0]["test_accuracy"] == runs[1]["test_accuracy"]
+
+
+def test_outputs_never_replace_foreign_folders(spark, scratch_dir, trained):
+    import os
+    from revlens.sources.tables import replace_table
+    foreign = os.path.join(scratch_dir, "notes")
+    os.makedirs(foreign)
+    # A made-up file standing for someone else's data in the output folder.
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("x")
+    _, model, _ = trained
+    with pytest.raises(FileExistsError):
+        mdl.save(model, foreign)
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
