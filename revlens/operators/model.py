@@ -102,8 +102,31 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+_LOADED: dict[tuple[str, int], PipelineModel] = {}
+
+
+def _saved_at(path: str) -> int:
+    """Modification time of a saved model's metadata (changes when replaced)."""
+    from pyspark.sql import SparkSession
+    sc = SparkSession.getActiveSession().sparkContext
+    meta = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/metadata")
+    fs = meta.getFileSystem(sc._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(meta).getModificationTime())
+
+
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved pipeline once per process and saved version.
+
+    Reading the stage metadata costs seconds, and batch jobs and streams
+    load the same model repeatedly; a replaced model has a new metadata
+    time and is read again.
+    """
+    key = (path, _saved_at(path))
+    if key not in _LOADED:
+        for old in [k for k in _LOADED if k[0] == path] + list(_LOADED)[:-3]:
+            _LOADED.pop(old, None)
+        _LOADED[key] = PipelineModel.load(path)
+    return _LOADED[key]
 
 
 def score(model: PipelineModel, rows: DataFrame, text_col: str = "clean_text",
