@@ -78,20 +78,29 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
     """Fit on rows with ``clean_text`` and ``label``; returns the full pipeline.
 
     Training text is already clean, so the stateless token stages run once
-    on it and their output is persisted; IDF and the regression (which
-    makes ten passes) both read that.  The returned model has the cleaner in
+    on it and their output is persisted for the IDF pass; the weighted
+    vectors are then persisted for the regression's passes.  The returned model has the cleaner in
     front, so it scores raw text exactly as it was trained.
     """
     cleaner, tokens, idf, lr = _stages(num_features, max_iter, stop_words)
     rows = train.select(F.col("clean_text").alias("rv_clean"), "label")
     tf = PipelineModel(stages=tokens).transform(rows).select("rv_tf", "label")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
         check_classes(tf)  # the first pass also fills the cache
         idf_model = idf.fit(tf)
-        lr_model = lr.fit(idf_model.transform(tf))
+        # Keep one cached copy at a time: the weighted vectors replace the
+        # counts, and the regression reuses them instead of caching its own.
+        features = idf_model.transform(tf).select("rv_features", "label")
+        features = features.persist(StorageLevel.MEMORY_AND_DISK)
+        features.count()
+        tf.unpersist()
+        lr_model = lr.fit(features)
     finally:
         tf.unpersist()
+        if features is not None:
+            features.unpersist()
     return PipelineModel(stages=[cleaner, *tokens, idf_model, lr_model])
 
 
