@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import VALID_STARS, clean_text, star_label, valid_score
+from revlens.functions.text import (
+    VALID_STARS,
+    clean_text,
+    epoch_seconds_or_null,
+    star_label,
+    valid_score,
+)
 
 REJECT_INVALID_SCORE = "invalid_score"
 REJECT_MISSING_PRODUCT = "missing_product"
@@ -85,8 +91,7 @@ def product_summary(prepared: DataFrame) -> DataFrame:
     Partial aggregation runs before the shuffle, so a product holding a
     large share of the rows costs one small partial row per input split.
     """
-    seconds = F.when(F.col("Time").rlike(r"^[0-9]{1,10}$"),
-                     F.col("Time").try_cast("bigint"))
+    seconds = epoch_seconds_or_null("Time")
     return (prepared
             .groupBy("ProductId")
             .agg(F.count(F.lit(1)).alias("reviews"),
@@ -102,8 +107,7 @@ def product_summary(prepared: DataFrame) -> DataFrame:
 
 def monthly_volume(prepared: DataFrame) -> DataFrame:
     """Prepared reviews per UTC calendar month and class."""
-    seconds = F.when(F.col("Time").rlike(r"^[0-9]{1,10}$"),
-                     F.col("Time").try_cast("bigint"))
+    seconds = epoch_seconds_or_null("Time")
     # Day number since the epoch keeps the month in UTC whatever the
     # session time zone is.
     month = F.trunc(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")),

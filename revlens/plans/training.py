@@ -22,7 +22,7 @@ from revlens.operators import results as res
 from revlens.operators import split as sp
 from revlens.plans.workspace import Workspace, workspace
 from revlens.session import path_exists
-from revlens.sources.tables import read_table, replace_table
+from revlens.sources.tables import read_table, replace_table, result_scan
 
 REPLAY_CAP = 5000
 
@@ -124,7 +124,7 @@ def fit_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_prepared_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     out = trained(spark, source_dir)
-    split_rows = spark.read.parquet(out.split)
+    split_rows = result_scan(spark, out.split, ["Id", "split", "label", "clean_text"])
     return mdl.score(mdl.load(out.model), split_rows, "clean_text",
                      keep=["Id", "split", "label"])
 
@@ -134,7 +134,7 @@ def evaluate_split_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(trained(spark, source_dir).holdout_predictions)
+    return result_scan(spark, trained(spark, source_dir).holdout_predictions)
 
 
 def build_replay_set(spark: SparkSession, source_dir: str,

@@ -119,3 +119,15 @@ def test_outputs_never_replace_foreign_folders(spark, scratch_dir, trained):
     with pytest.raises(FileExistsError):
         replace_table(spark.range(1), foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+def test_staged_fit_equals_plain_pipeline_fit(spark, trained):
+    split_rows, model, _ = trained
+    train = split_rows.where(F.col("split") == "train").select(
+        F.col("clean_text").alias(mdl.TEXT_COL), "label")
+    plain = mdl.build_pipeline().fit(train)
+    a = model.stages[-1]
+    b = plain.stages[-1]
+    assert np.allclose(a.coefficientMatrix.toArray(), b.coefficientMatrix.toArray(), atol=1e-9)
+    assert np.allclose(a.interceptVector.toArray(), b.interceptVector.toArray(), atol=1e-9)
+    assert np.array_equal(model.stages[4].idf.toArray(), plain.stages[4].idf.toArray())
