@@ -15,6 +15,7 @@ def _exports(spark, bodies):
 
 
 def test_quoting_line_breaks_and_nulls(spark):
+    # A made-up export file exercising quoting rules.
     body = (HEADER + "\n"
             '1,P1,U1,"Al ""Bo, Jr""",0,0,5,100,S,fine\n'
             '2,P2,U2,Cy,0,0,4,200,S,"said ""wow"", twice"\n'
@@ -39,6 +40,7 @@ def test_bom_crlf_quoted_fields_and_header_order(spark):
 
 
 def test_wrong_field_counts_are_quarantined_and_audited(spark):
+    # Records with too few or too many fields, made up for the test.
     body = (HEADER + "\n1,P,U,N,0,0,5,1,S,T\n2,P,U,N,0,0,5,1,S\n3,P,U,N,0,0,5,1,S,T,extra\n"
             "4,P,U,N,0,0,5,1,S,T\n")
     header_only = HEADER + "\n"

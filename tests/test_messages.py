@@ -20,6 +20,7 @@ def _messages(spark, payloads):
 
 
 def test_decode_payload_kinds(spark):
+    # Payloads made up for the test, including deliberately broken JSON.
     payloads = ['{"order":7,"text":"x","z":1}', '{"text":{"a":1}}', "{bad", "[]", "", "null",
                 '{"order": "3", "text": "cut', '{"id":"1","score":"2","summary":"","text":"é ✓",'
                 '"order":"1"}', '{"score": true, "order": null}']
@@ -33,6 +34,7 @@ def test_decode_payload_kinds(spark):
 
 
 def test_malformed_quarantine(spark):
+    # Deliberately broken payloads, made up for the test.
     payloads = ['{"a":1}', "{bad", "[]", "", "null", '{"x": "cut', '{"text": {"a": [1]}}']
     got = {r["offset"]: r["payload"] for r in msg.malformed(_messages(spark, payloads)).collect()}
     assert got == {1: "{bad", 2: "[]", 3: "", 4: "null", 5: '{"x": "cut'}

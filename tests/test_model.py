@@ -53,6 +53,7 @@ def test_reloaded_model_scores_the_same(spark, trained):
 
 
 def test_raw_text_is_cleaned_inside_the_model(spark, trained):
+    # Review text made up for the test.
     _, model, _ = trained
     df = spark.createDataFrame([("1", "Great TASTE!! <br />Would buy."),
                                 ("2", "great taste br would buy")], "Id string, text string")

@@ -20,6 +20,8 @@ def py_clean(s):
     return "" if s is None else PY_RULE.sub("", s.lower())
 
 
+# Inputs made up for the test, with the cleaned text, tokens and filtered
+# tokens each must give.
 CLEAN_CASES = [
     (None, "", [""], [""]),
     ("12345", "", [""], [""]),
