@@ -2,8 +2,9 @@
 
 Derived data for one source folder lives under
 ``<spark.checkpoint.dir>/revlens/<source key>/``; the key is a digest of the
-source path and of the library's own code, so a changed library never
-reuses a model or table that older code wrote.
+source path, a signature of its data (bytes, file count, newest change)
+and the library's own code.  New or changed source files, or a changed
+library, therefore never reuse a model or table derived from older data.
 """
 
 from __future__ import annotations
@@ -47,9 +48,26 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
+def data_signature(spark: SparkSession, source_dir: str) -> str:
+    """Total bytes, file count and newest modification time under a folder.
+
+    One summary call plus one listing of the top-level entries; no file is
+    read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return "missing"
+    summary = fs.getContentSummary(root)
+    newest = max([int(st.getModificationTime()) for st in fs.listStatus(root)] or [0])
+    return f"{summary.getLength()}:{summary.getFileCount()}:{newest}"
+
+
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
     ensure_checkpoint_dir(spark)
-    key = source_key(f"{source_dir}|{code_fingerprint()}")
+    base = source_dir.split("#", 1)[0]
+    key = source_key(f"{source_dir}|{data_signature(spark, base)}|{code_fingerprint()}")
     return Workspace(f"{work_dir(spark)}/revlens/{key}")
 
 

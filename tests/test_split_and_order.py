@@ -69,3 +69,14 @@ def test_replay_numbering_ignores_partitioning_and_cap_only_adds(spark):
     small = {r["order"] for r in res.capped(replay, 50).collect()}
     large = {r["order"] for r in res.capped(replay, 120).collect()}
     assert small == set(range(50)) and small < large
+
+
+def test_workspace_changes_when_source_data_changes(spark, scratch_dir):
+    import os
+    from revlens.plans.workspace import workspace
+    source = os.path.join(scratch_dir, "src")
+    spark.range(3).write.parquet(os.path.join(source, "reviews.parquet"))
+    first = workspace(spark, source).root
+    assert workspace(spark, source).root == first
+    spark.range(5).write.mode("append").parquet(os.path.join(source, "reviews.parquet"))
+    assert workspace(spark, source).root != first
