@@ -88,17 +88,21 @@ def text_prefix(c: Column | str, n: int, null_as_empty: bool = True) -> Column:
 def int_or_zero(c: Column | str) -> Column:
     """An optionally signed decimal integer within 64 bits, else 0.
 
-    Surrounding white space is allowed; null, "", fractions and words give 0.
+    Surrounding white space (the cleaning rule's set: ASCII controls,
+    U+001C-U+001F, U+0085 and Unicode separators) is allowed; null, "",
+    fractions, words and values beyond 64 bits give 0.
     """
-    text = F.trim(_col(c).cast("string"))
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    space = r"[\t-\r\x1c-\x1f\x85\p{Z}]*"
+    digits = F.regexp_extract(_col(c).cast("string"), f"^{space}([+-]?[0-9]+){space}\\z", 1)
+    parsed = F.when(digits != "", digits.try_cast("bigint"))
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
 def epoch_seconds_or_null(c: Column | str) -> Column:
     """A Time string of 1 to 10 decimal digits as epoch seconds, else null."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{1,10}$"), text.try_cast("bigint"))
+    # \z, unlike $, does not match before a final line break.
+    return F.when(text.rlike(r"^[0-9]{1,10}\z"), text.try_cast("bigint"))
 
 
 def code_to_string(c: Column | str, default: int = 0) -> Column:

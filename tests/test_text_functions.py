@@ -97,7 +97,8 @@ def test_binary_label_compares_strings(spark):
 def test_int_or_zero(spark):
     cases = {"7": 7, " 42 ": 42, "-3": -3, "+5": 5, "": 0, None: 0, "n/a": 0, "1.5": 0,
              "9223372036854775807": 9223372036854775807, "9223372036854775808": 0,
-             "1300000000000": 1300000000000}
+             "1300000000000": 1300000000000, "\t42\n": 42, "\u00a0-7 ": -7, "4 2": 0,
+             "007": 7}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["n"] for r in df.select("s", tx.int_or_zero("s").alias("n")).collect()}
     assert got == cases
