@@ -57,13 +57,25 @@ def read_appended(spark: SparkSession, output: str, schema=None,
     return df.drop(BATCH_COL)
 
 
+def is_committed(spark: SparkSession, output: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(batch_path(output, batch_id) + "/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def read_latest_snapshot(spark: SparkSession, output: str, below: int | None = None,
                          schema=None) -> DataFrame | None:
-    """The newest snapshot folder (optionally with batch id below ``below``)."""
+    """The newest snapshot folder (optionally with batch id below ``below``).
+
+    Batch N runs only after batch N-1 committed, so the snapshot below N is
+    normally N-1 and is found without listing the folder.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if below is not None and below > 0 and is_committed(spark, output, below - 1):
+        return reader.parquet(batch_path(output, below - 1))
     ids = [i for i in batch_ids(spark, output) if below is None or i < below]
     if not ids:
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(batch_path(output, ids[-1]))
 
 
