@@ -67,12 +67,15 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
             if rows == 0:
                 return
             preds = score_messages(model, batch)
+            if feed:
+                preds = preds.persist()  # written twice: table and feed
             write_batch(preds, output, batch_id)
             if feed:
                 body = F.struct("order", "text", "score", "predicted_sentiment",
                                 "sentiment_value")
                 write_batch(preds.select(F.to_json(body, {"ignoreNullFields": "false"})
                                          .alias("value")), feed, batch_id, fmt="text")
+                preds.unpersist()
             if batch_counts:
                 spark = batch.sparkSession
                 write_batch(spark.createDataFrame([(rows,)], "rows bigint"),
