@@ -10,7 +10,7 @@ from revlens.plans.preparation import prepared, split_table
 
 
 def _tokenized(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.tokenize(prepared(spark, source_dir))
+    return fe.tokenize(prepared(spark, source_dir, text_work=True))
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,16 +18,16 @@ def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.hashed_term_counts(prepared(spark, source_dir))
+    return fe.hashed_term_counts(prepared(spark, source_dir, text_work=True))
 
 
 def idf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    train = split_table(spark, source_dir).where(F.col("split") == "train")
+    train = split_table(spark, source_dir, text_work=True).where(F.col("split") == "train")
     return fe.idf_weights(train)
 
 
 def tfidf_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    counts = fe.hashed_term_counts(prepared(spark, source_dir))
+    counts = fe.hashed_term_counts(prepared(spark, source_dir, text_work=True))
     return fe.tfidf_vectors(counts, idf_weights(spark, source_dir))
 
 

@@ -11,25 +11,31 @@ from revlens.plans.workspace import workspace
 from revlens.sources.tables import read_table, replace_table
 
 
-def reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed reviews, spread over the cores for the text work that follows."""
-    return read_table(spark, source_dir, "reviews", spread=True)
+def reviews(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
+    """The landed reviews.
 
+    ``text_work`` marks callers that clean, tokenise or score the text: for
+    them a scan with fewer splits than cores is spread over the cores.
+    Jobs that only count never compute the text (it is pruned), so they
+    skip that shuffle.
+    """
+    return read_table(spark, source_dir, "reviews", spread=text_work)
 
-def prepared(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prep.prepare(reviews(spark, source_dir))
+
+def prepared(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
+    return prep.prepare(reviews(spark, source_dir, text_work))
 
 
 def clean_review_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every review body in the cleaned form training and scoring share."""
-    return prep.clean_all(reviews(spark, source_dir))
+    return prep.clean_all(reviews(spark, source_dir, text_work=True))
 
 
 def prepare_reviews(spark: SparkSession, source_dir: str,
                     output_path: str | None = None) -> DataFrame:
     """Validate, label and clean reviews; write and return the prepared table."""
     path = output_path or workspace(spark, source_dir).table("prepared_reviews")
-    replace_table(prepared(spark, source_dir), path)
+    replace_table(prepared(spark, source_dir, text_work=True), path)
     return spark.read.parquet(path)
 
 
@@ -42,19 +48,19 @@ def review_rejects(spark: SparkSession, source_dir: str,
 
 
 def preparation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prep.audit(reviews(spark, source_dir))
+    return prep.audit(reviews(spark, source_dir, text_work=True))
 
 
-def split_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_table(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
     """Prepared reviews tagged with their split (not persisted)."""
-    return sp.tag_split(prepared(spark, source_dir))
+    return sp.tag_split(prepared(spark, source_dir, text_work))
 
 
 def split_prepared_reviews(spark: SparkSession, source_dir: str,
                            output_path: str | None = None) -> DataFrame:
     """Tag the split and persist the table for training and evaluation."""
     path = output_path or workspace(spark, source_dir).table("split_reviews")
-    replace_table(split_table(spark, source_dir), path)
+    replace_table(split_table(spark, source_dir, text_work=True), path)
     return spark.read.parquet(path)
 
 
@@ -90,4 +96,4 @@ def cross_listed_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rows whose cleaned text also occurs in the training split."""
-    return sp.split_leakage(split_table(spark, source_dir))
+    return sp.split_leakage(split_table(spark, source_dir, text_work=True))

@@ -1,5 +1,5 @@
 SELECT count(*)::BIGINT AS total,
        count(*) FILTER (WHERE correct)::BIGINT AS correct,
-       100.0 * count(*) FILTER (WHERE correct) / count(*) AS accuracy_pct
+       (count(*) FILTER (WHERE correct))::DOUBLE * 100.0::DOUBLE / (count(*))::DOUBLE AS accuracy_pct
 FROM holdout_predictions
 HAVING count(*) > 0

@@ -118,7 +118,7 @@ def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
 def fit_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the training split; one row per class with weights and intercept."""
     from revlens.plans.preparation import split_table
-    train_rows = split_table(spark, source_dir).where(F.col("split") == "train")
+    train_rows = split_table(spark, source_dir, text_work=True).where(F.col("split") == "train")
     return mdl.coefficients(mdl.fit(train_rows))
 
 
