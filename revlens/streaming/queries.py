@@ -133,12 +133,15 @@ def start_prediction_feed(log: DataFrame, output: str, checkpoint: str, fmt: str
 
     ``fmt="parquet"`` (or ``"json"``) uses the file sink, whose commit log in
     the output folder makes the output exactly-once across restarts;
-    ``fmt="kafka"`` writes ``_id`` as key and the JSON as value.
+    ``fmt="text"`` writes the JSON lines alone; ``fmt="kafka"`` writes
+    ``_id`` as key and the JSON as value.
     """
     out = msg.prediction_json(log)
     if fmt == "kafka":
         writer = (out.select(F.col("_id").alias("key"), "value")
                   .writeStream.format("kafka").options(**(options or {})))
+    elif fmt == "text":
+        writer = out.select("value").writeStream.format("text").option("path", output)
     else:
         writer = out.writeStream.format(fmt).option("path", output)
     return _start(writer, checkpoint, processing_time)

@@ -132,3 +132,16 @@ def test_staged_fit_equals_plain_pipeline_fit(spark, trained):
     assert np.allclose(a.coefficientMatrix.toArray(), b.coefficientMatrix.toArray(), atol=1e-9)
     assert np.allclose(a.interceptVector.toArray(), b.interceptVector.toArray(), atol=1e-9)
     assert np.array_equal(model.stages[4].idf.toArray(), plain.stages[4].idf.toArray())
+
+
+def test_split_accuracy_equals_mllib_evaluator(spark, trained):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    split_rows, model, _ = trained
+    scored = mdl.score(model, split_rows, keep=["split", "label"]).persist()
+    ours = {r["split"]: r["accuracy"] for r in mdl.split_accuracy(scored).collect()}
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                                  metricName="accuracy")
+    for name, value in ours.items():
+        assert value == pytest.approx(evaluator.evaluate(scored.where(F.col("split") == name)),
+                                      abs=1e-12)
+    scored.unpersist()

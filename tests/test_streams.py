@@ -141,3 +141,20 @@ def test_live_report_from_running_tables(spark, scratch_dir):
     assert tuple(got)[:4] == tuple(want)[:4]
     assert got["latest"] == want["latest"]
     assert [r["order"] for r in got["recent"]] == [r["order"] for r in want["recent"]]
+
+
+def test_prediction_feed_text_sink_emits_each_row_once(spark, scratch_dir):
+    import json
+    from revlens.schemas import PREDICTION_LOG
+    from revlens.streaming.queries import run_to_end, start_prediction_feed
+    from revlens.streaming.sources import file_stream
+    source = os.path.join(scratch_dir, "log")
+    log = read_table(spark, data_dir("sf0.001"), "prediction_log")
+    _write_parts(log, source, 2, "order")
+    out, ck = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "ck")
+    for _ in range(2):  # a second run over the same checkpoint emits nothing new
+        run_to_end(start_prediction_feed(file_stream(spark, source, PREDICTION_LOG), out, ck,
+                                         fmt="text"))
+    values = [json.loads(r["value"]) for r in spark.read.text(out).collect()]
+    assert len(values) == log.count()
+    assert sorted(v["order"] for v in values) == sorted(r["order"] for r in log.collect())
