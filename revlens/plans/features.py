@@ -1,4 +1,10 @@
-"""Feature tables over the prepared reviews: tokens, buckets, TF-IDF, terms."""
+"""Feature tables over the prepared reviews: tokens, buckets, TF-IDF, terms.
+
+The reports share one materialised table of token features per source
+(tokens after stop words and their hashed counts), written once under the
+workspace like the split table, so the text is cleaned and tokenised once
+rather than once per report.
+"""
 
 from __future__ import annotations
 
@@ -7,41 +13,49 @@ from pyspark.sql import functions as F
 
 from revlens.operators import features as fe
 from revlens.plans.preparation import prepared, split_table
+from revlens.plans.workspace import workspace
+from revlens.session import path_exists
+from revlens.sources.tables import replace_table
 
 
-def _tokenized(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.tokenize(prepared(spark, source_dir, text_work=True))
+def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(Id, split, label, filtered, rawFeatures), built on first use."""
+    path = workspace(spark, source_dir).table("token_features")
+    if not path_exists(spark, path + "/_SUCCESS"):
+        replace_table(fe.token_features(split_table(spark, source_dir, text_work=True)), path)
+    return spark.read.parquet(path)
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tokenized(spark, source_dir).select("Id", "words", "filtered")
+    tokenized = fe.tokenize(prepared(spark, source_dir, text_work=True))
+    return tokenized.select("Id", "words", "filtered")
 
 
 def hashed_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.hashed_term_counts(prepared(spark, source_dir, text_work=True))
+    return fe.counts_from_vectors(token_features(spark, source_dir))
 
 
 def idf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    train = split_table(spark, source_dir, text_work=True).where(F.col("split") == "train")
-    return fe.idf_weights(train)
+    train = token_features(spark, source_dir).where(F.col("split") == "train")
+    return fe.idf_from_vectors(train)
 
 
 def tfidf_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    counts = fe.hashed_term_counts(prepared(spark, source_dir, text_work=True))
-    return fe.tfidf_vectors(counts, idf_weights(spark, source_dir))
+    return fe.tfidf_vectors(hashed_term_counts(spark, source_dir),
+                            idf_weights(spark, source_dir))
 
 
 def bucket_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.bucket_collisions(_tokenized(spark, source_dir))
+    return fe.bucket_collisions(token_features(spark, source_dir))
 
 
 def top_terms_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return fe.top_terms(_tokenized(spark, source_dir), k)
+    return fe.top_terms(token_features(spark, source_dir), k)
 
 
 def approx_distinct_terms_per_class(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.approx_distinct_terms(_tokenized(spark, source_dir))
+    return fe.approx_distinct_terms(token_features(spark, source_dir))
 
 
 def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.approx_length_quantiles(_tokenized(spark, source_dir))
+    return fe.approx_length_quantiles(token_features(spark, source_dir))

@@ -119,3 +119,25 @@ def test_approximate_statistics_within_bounds(spark):
             lo = sum(v < got for v in values)
             hi = sum(v <= got for v in values)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_feature_reports_equal_direct_recomputation(spark):
+    from revlens.plans import features as jobs
+    from revlens.plans import preparation
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+    source = data_dir("sf0.01")
+    prepared_rows = preparation.prepared(spark, source)
+    split_rows = preparation.split_table(spark, source)
+    tokenized = fe.tokenize(prepared_rows)
+    train = split_rows.where(F.col("split") == "train")
+    pairs = [
+        (jobs.hashed_term_counts(spark, source), fe.hashed_term_counts(prepared_rows)),
+        (jobs.idf_weights(spark, source), fe.idf_weights(train)),
+        (jobs.tfidf_vectors(spark, source),
+         fe.tfidf_vectors(fe.hashed_term_counts(prepared_rows), fe.idf_weights(train))),
+        (jobs.bucket_collisions(spark, source), fe.bucket_collisions(tokenized)),
+        (jobs.top_terms_per_class(spark, source), fe.top_terms(tokenized)),
+    ]
+    for got, want in pairs:
+        assert rows_of_spark(got) == rows_of_spark(want)

@@ -32,8 +32,11 @@ def test_text_work_runs_in_the_jvm(spark):
 
 
 def test_tokenizer_runs_once_per_row(spark):
-    plan = _plan(features.bucket_collisions(spark, data_dir("sf0.001")))
-    assert "size(UDF" not in plan
+    from revlens.operators import features as fe
+    tokenized = fe.tokenize(preparation.prepared(spark, data_dir("sf0.001")))
+    for df in (fe.bucket_collisions(tokenized), fe.top_terms(tokenized),
+               fe.approx_distinct_terms(tokenized)):
+        assert "size(UDF" not in _plan(df)
 
 
 def test_numbering_window_sees_only_partition_counts(spark):
