@@ -86,11 +86,16 @@ def vector_entries(vector: Column | str) -> Column:
                       lambda i, x: F.struct(i.alias("bucket"), x.alias("value")))
 
 
-def term_entries(vectors: DataFrame, key_cols: list[str],
-                 vector_col: str = "rawFeatures") -> DataFrame:
-    """(key..., bucket, count): one row per row and non-empty bucket."""
-    return (vectors
-            .select(*key_cols, F.explode_outer(vector_entries(vector_col)).alias("e"))
+def term_entries(rows: DataFrame, key_cols: list[str],
+                 terms: Column | None = None) -> DataFrame:
+    """(key..., bucket, count): one row per row and non-empty bucket.
+
+    ``terms`` is an array<struct<bucket, value>> column; by default the
+    entries of the ``rawFeatures`` vector.
+    """
+    terms = vector_entries("rawFeatures") if terms is None else terms
+    return (rows
+            .select(*key_cols, F.explode_outer(terms).alias("e"))
             .where(F.col("e").isNotNull())
             .select(*key_cols, F.col("e.bucket").alias("bucket"),
                     F.col("e.value").alias("count")))
@@ -107,24 +112,26 @@ def term_counts(prepared: DataFrame, key_cols: list[str],
 
 def token_features(split_rows: DataFrame, num_features: int = NUM_FEATURES,
                    stop_words: list[str] | None = None) -> DataFrame:
-    """(Id, split, label, filtered, rawFeatures) of every prepared row.
+    """(Id, split, label, filtered, terms) of every prepared row.
 
     The shared input of the feature reports: tokens after stop words and
-    their hashed counts, computed once per row.
+    their hashed counts as array<struct<bucket, value>>, computed once per
+    row (the vector is unpacked here, not in every report).
     """
     return (token_model(stop_words, num_features)
             .transform(split_rows.select("Id", "split", "label", "clean_text"))
-            .select("Id", "split", "label", "filtered", "rawFeatures"))
+            .select("Id", "split", "label", "filtered",
+                    vector_entries("rawFeatures").alias("terms")))
 
 
-def counts_from_vectors(vectors: DataFrame) -> DataFrame:
-    """(Id, bucket, count) per distinct Id from rows with ``rawFeatures``.
+def counts_from_terms(features: DataFrame) -> DataFrame:
+    """(Id, bucket, count) per distinct Id from rows with a ``terms`` column.
 
     Rows with equal Id are identical copies, so their entries are equal and
     ``distinct`` keeps one of each; it is a hash aggregate on primitive
     columns, partial before the shuffle.
     """
-    return term_entries(vectors, ["Id"]).distinct()
+    return term_entries(features, ["Id"], F.col("terms")).distinct()
 
 
 def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES,
@@ -140,18 +147,19 @@ def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES,
     return term_counts(distinct_rows, ["Id"], num_features, stop_words)
 
 
-def idf_from_vectors(train_vectors: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """(bucket, doc_freq, idf) for every bucket from training rows' vectors.
+def idf_from_terms(train: DataFrame, num_features: int = NUM_FEATURES,
+                   terms: Column | None = None) -> DataFrame:
+    """(bucket, doc_freq, idf) for every bucket from training rows' terms.
 
     idf = ln((N + 1) / (doc_freq + 1)), N = training rows counted with
     repeats; the same formula MLlib's ``IDF`` uses with minDocFreq 0.  A
-    row's sparse vector lists each of its buckets once, so counting entries
-    per bucket counts rows.
+    row lists each of its buckets once, so counting entries per bucket
+    counts rows.
     """
-    spark = train_vectors.sparkSession
-    doc_freq = (term_entries(train_vectors, [])
+    spark = train.sparkSession
+    doc_freq = (term_entries(train, [], F.col("terms") if terms is None else terms)
                 .groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")))
-    n_rows = train_vectors.agg(F.count(F.lit(1)).alias("n"))
+    n_rows = train.agg(F.count(F.lit(1)).alias("n"))
     # Both sides are bounded by num_features rows, never by the data.
     return (spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
             .join(F.broadcast(doc_freq), "bucket", "left")
@@ -166,7 +174,7 @@ def idf_weights(train: DataFrame, num_features: int = NUM_FEATURES,
                 stop_words: list[str] | None = None) -> DataFrame:
     """(bucket, doc_freq, idf) for every bucket, from training rows' clean text."""
     vectors = token_model(stop_words, num_features).transform(train.select("clean_text"))
-    return idf_from_vectors(vectors, num_features)
+    return idf_from_terms(vectors, num_features, vector_entries("rawFeatures"))
 
 
 def tfidf_vectors(counts: DataFrame, idf: DataFrame) -> DataFrame:

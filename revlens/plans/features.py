@@ -19,7 +19,7 @@ from revlens.sources.tables import replace_table
 
 
 def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """(Id, split, label, filtered, rawFeatures), built on first use."""
+    """(Id, split, label, filtered, terms), built on first use."""
     path = workspace(spark, source_dir).table("token_features")
     if not path_exists(spark, path + "/_SUCCESS"):
         replace_table(fe.token_features(split_table(spark, source_dir, text_work=True)), path)
@@ -32,12 +32,12 @@ def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fe.counts_from_vectors(token_features(spark, source_dir))
+    return fe.counts_from_terms(token_features(spark, source_dir))
 
 
 def idf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     train = token_features(spark, source_dir).where(F.col("split") == "train")
-    return fe.idf_from_vectors(train)
+    return fe.idf_from_terms(train)
 
 
 def tfidf_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
