@@ -74,12 +74,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+_WRITE_ARTIFACTS = ("part-", "_", ".")
+_MODEL_PARTS = ("metadata", "stages", "data")
+
+
 def assert_replaceable(spark: SparkSession, path: str, marker: str) -> None:
     """Refuse to replace an existing folder that this kind of write did not make.
 
     A table written by Spark holds a ``_SUCCESS`` file and a saved model a
-    ``metadata`` folder; any other existing, non-empty folder is left alone
-    so that a mistaken output argument cannot wipe unrelated data.
+    ``metadata`` folder.  A write that died half way leaves only Spark's
+    own artifacts (``part-*``, ``_temporary``, hidden checksum files, model
+    parts), and such a folder may be replaced by the re-run.  Any other
+    existing, non-empty folder is left alone so that a mistaken output
+    argument cannot wipe unrelated data.
     """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -88,7 +95,11 @@ def assert_replaceable(spark: SparkSession, path: str, marker: str) -> None:
         return
     if not fs.getFileStatus(jpath).isDirectory():
         raise FileExistsError(f"{path} is a file; refusing to replace it")
-    if len(fs.listStatus(jpath)) == 0:
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, marker)):
         return
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, marker)):
-        raise FileExistsError(f"{path} exists and holds no {marker}; refusing to replace it")
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    foreign = [n for n in names
+               if not n.startswith(_WRITE_ARTIFACTS) and n not in _MODEL_PARTS]
+    if foreign:
+        raise FileExistsError(
+            f"{path} holds {foreign[:3]} and no {marker}; refusing to replace it")

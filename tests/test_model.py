@@ -145,3 +145,15 @@ def test_split_accuracy_equals_mllib_evaluator(spark, trained):
         assert value == pytest.approx(evaluator.evaluate(scored.where(F.col("split") == name)),
                                       abs=1e-12)
     scored.unpersist()
+
+
+def test_half_written_output_can_be_replaced(spark, scratch_dir):
+    import os
+    from revlens.sources.tables import replace_table
+    broken = os.path.join(scratch_dir, "table")
+    os.makedirs(os.path.join(broken, "_temporary", "0"))
+    # A made-up leftover part file standing for a write that died half way.
+    with open(os.path.join(broken, "part-00000-x.parquet"), "w") as f:
+        f.write("partial")
+    replace_table(spark.range(3), broken)
+    assert spark.read.parquet(broken).count() == 3
