@@ -61,7 +61,9 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
     ``feed`` optionally receives each prediction as a JSON message.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Only the payload is used; caching the other topic columns would
+        # cost memory for nothing.
+        batch = batch.select("value").persist()
         try:
             rows = batch.count()
             if rows == 0:
