@@ -138,15 +138,30 @@ def load(path: str) -> PipelineModel:
     return _LOADED[key]
 
 
+def _staged(model: PipelineModel, rows: DataFrame, text_col: str, keep: list[str],
+            text_is_clean: bool) -> DataFrame:
+    """Run the model on ``text_col``; clean text may skip the cleaning stage.
+
+    Cleaning is idempotent, so starting after it gives the same result for
+    text that is already clean and saves a regular-expression pass.
+    """
+    if text_is_clean:
+        staged = rows.select(*keep, F.col(text_col).alias("rv_clean"))
+        return PipelineModel(stages=model.stages[1:]).transform(staged)
+    staged = rows.select(*keep, F.col(text_col).alias(TEXT_COL))
+    return model.transform(staged)
+
+
 def score(model: PipelineModel, rows: DataFrame, text_col: str = "clean_text",
-          keep: list[str] | None = None) -> DataFrame:
+          keep: list[str] | None = None, text_is_clean: bool | None = None) -> DataFrame:
     """Adds p_negatif, p_neutre, p_positif and prediction to ``keep`` columns.
 
     The prediction is the most probable class, ties to the lower code.
+    ``text_is_clean`` defaults to true for a ``clean_text`` column.
     """
-    keep = [c for c in (keep or rows.columns) if c != TEXT_COL]
-    staged = rows.select(*keep, F.col(text_col).alias(TEXT_COL))
-    scored = model.transform(staged)
+    keep = [c for c in (keep or rows.columns) if c not in (TEXT_COL, "rv_clean")]
+    clean = text_col == "clean_text" if text_is_clean is None else text_is_clean
+    scored = _staged(model, rows, text_col, keep, clean)
     p = vector_to_array("rv_probability")
     return scored.select(*keep,
                          p[0].alias("p_negatif"), p[1].alias("p_neutre"),
@@ -154,11 +169,14 @@ def score(model: PipelineModel, rows: DataFrame, text_col: str = "clean_text",
 
 
 def predict(model: PipelineModel, rows: DataFrame, text_col: str = "text",
-            keep: list[str] | None = None) -> DataFrame:
-    """Adds only ``prediction`` (a class code double) to ``keep`` columns."""
-    keep = [c for c in (keep or rows.columns) if c != TEXT_COL]
-    staged = rows.select(*keep, F.col(text_col).alias(TEXT_COL))
-    return model.transform(staged).select(*keep, "prediction")
+            keep: list[str] | None = None, text_is_clean: bool | None = None) -> DataFrame:
+    """Adds only ``prediction`` (a class code double) to ``keep`` columns.
+
+    ``text_is_clean`` defaults to true for a ``clean_text`` column.
+    """
+    keep = [c for c in (keep or rows.columns) if c not in (TEXT_COL, "rv_clean")]
+    clean = text_col == "clean_text" if text_is_clean is None else text_is_clean
+    return _staged(model, rows, text_col, keep, clean).select(*keep, "prediction")
 
 
 def split_accuracy(scored: DataFrame) -> DataFrame:

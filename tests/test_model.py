@@ -157,3 +157,11 @@ def test_half_written_output_can_be_replaced(spark, scratch_dir):
         f.write("partial")
     replace_table(spark.range(3), broken)
     assert spark.read.parquet(broken).count() == 3
+
+
+def test_skipping_the_cleaner_on_clean_text_changes_nothing(spark, trained):
+    split_rows, model, _ = trained
+    sample = split_rows.where(F.col("split") != "train")
+    fast = mdl.score(model, sample, keep=["Id", "split"])
+    full = mdl.score(model, sample, keep=["Id", "split"], text_is_clean=False)
+    assert sorted(fast.collect()) == sorted(full.collect())
