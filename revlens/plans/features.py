@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import features as fe
 from revlens.plans.preparation import prepared, split_table
-from revlens.plans.workspace import workspace
+from revlens.plans.workspace import build_lock, workspace
 from revlens.session import path_exists
 from revlens.sources.tables import replace_table
 
@@ -21,8 +21,10 @@ from revlens.sources.tables import replace_table
 def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """(Id, split, label, filtered, terms), built on first use."""
     path = workspace(spark, source_dir).table("token_features")
-    if not path_exists(spark, path + "/_SUCCESS"):
-        replace_table(fe.token_features(split_table(spark, source_dir, text_work=True)), path)
+    with build_lock(path):
+        if not path_exists(spark, path + "/_SUCCESS"):
+            replace_table(fe.token_features(split_table(spark, source_dir, text_work=True)),
+                          path)
     return spark.read.parquet(path)
 
 

@@ -20,7 +20,7 @@ from revlens.operators import model as mdl
 from revlens.operators import prepare as prep
 from revlens.operators import results as res
 from revlens.operators import split as sp
-from revlens.plans.workspace import Workspace, workspace
+from revlens.plans.workspace import Workspace, build_lock, workspace
 from revlens.session import path_exists
 from revlens.sources.tables import read_table, replace_table, result_scan
 
@@ -106,8 +106,9 @@ def train_sentiment_model(spark: SparkSession, source_dir: str,
 def trained(spark: SparkSession, source_dir: str) -> TrainingOutputs:
     """The outputs of the training job for ``source_dir``, training if needed."""
     out = TrainingOutputs.under(workspace(spark, source_dir))
-    if not path_exists(spark, out.ready + "/_SUCCESS"):
-        train_sentiment_model(spark, source_dir)
+    with build_lock(out.ready):
+        if not path_exists(spark, out.ready + "/_SUCCESS"):
+            train_sentiment_model(spark, source_dir)
     return out
 
 

@@ -10,6 +10,8 @@ library, therefore never reuse a model or table derived from older data.
 from __future__ import annotations
 
 import hashlib
+import threading
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -75,3 +77,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a stream or a landing job."""
     ensure_checkpoint_dir(spark)
     return new_run_dir(spark, purpose)
+
+
+_BUILD_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+_LOCKS_GUARD = threading.Lock()
+
+
+def build_lock(path: str) -> threading.Lock:
+    """One lock per derived output, so threads of one process build it once."""
+    with _LOCKS_GUARD:
+        return _BUILD_LOCKS[path]
