@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import messages as msg
 from revlens.operators import model as mdl
-from revlens.streaming.sinks import read_latest_snapshot, write_batch
+from revlens.streaming.sinks import SnapshotRetention, read_latest_snapshot, write_batch
 
 
 def _start(writer, checkpoint: str, processing_time: str | None,
@@ -94,13 +94,17 @@ def start_running_totals(log: DataFrame, output: str, checkpoint: str,
 
     A global streaming aggregate keeps one row of state in the checkpoint;
     each micro-batch writes the updated row as snapshot ``batch_id=N``.
+    Older snapshots written by this run are pruned (the newest two stay).
     """
     totals = log.agg(F.count(F.lit(1)).alias("total"),
                      *[F.count_if(F.col("predicted_sentiment") == F.lit(c)).alias(c)
                        for c in ("positif", "neutre", "negatif")])
 
+    retention = SnapshotRetention(output)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.coalesce(1), output, batch_id)
+        retention.written_batch(batch.sparkSession, batch_id)
 
     return _start(totals.writeStream.outputMode("complete").foreachBatch(handle),
                   checkpoint, processing_time)
@@ -113,9 +117,11 @@ def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int =
     Snapshot N is built from the newest committed snapshot below N and the
     rows of batch N, so a retried batch produces the same snapshot.  Both
     inputs are cut to n rows by a top-k, so the work per batch is bounded
-    by the batch size plus n.
+    by the batch size plus n.  Older snapshots written by this run are
+    pruned (the newest two stay).
     """
     schema = log.schema
+    retention = SnapshotRetention(output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,6 +130,7 @@ def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int =
         merged = current if previous is None else previous.unionByName(current)
         top = merged.orderBy(F.desc("order"), F.desc("_id")).limit(n)
         write_batch(top.coalesce(1), output, batch_id)
+        retention.written_batch(spark, batch_id)
 
     return _start(log.writeStream.foreachBatch(handle), checkpoint, processing_time)
 

@@ -17,6 +17,32 @@ def write_batch(df: DataFrame, output: str, batch_id: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(batch_path(output, batch_id))
 
 
+class SnapshotRetention:
+    """Deletes older snapshot folders that this process wrote itself.
+
+    A snapshot stream writes one small folder per micro-batch; without
+    pruning a long-running query accumulates them.  Only folders written in
+    this run are removed, and the newest ``keep`` always stay, so a reader
+    that just picked the latest snapshot still finds it.
+    """
+
+    def __init__(self, output: str, keep: int = 2):
+        self.output = output
+        self.keep = max(keep, 2)
+        self.written: list[int] = []
+
+    def written_batch(self, spark: SparkSession, batch_id: int) -> None:
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        self.written.sort()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            path = jvm.org.apache.hadoop.fs.Path(batch_path(self.output, old))
+            path.getFileSystem(conf).delete(path, True)
+
+
 def batch_ids(spark: SparkSession, output: str) -> list[int]:
     """Committed batch ids under ``output`` (folders with a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm

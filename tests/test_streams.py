@@ -158,3 +158,20 @@ def test_prediction_feed_text_sink_emits_each_row_once(spark, scratch_dir):
     values = [json.loads(r["value"]) for r in spark.read.text(out).collect()]
     assert len(values) == log.count()
     assert sorted(v["order"] for v in values) == sorted(r["order"] for r in log.collect())
+
+
+def test_snapshot_streams_prune_their_own_old_snapshots(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "src")
+    table = os.path.join(source, "prediction_log.parquet")
+    log = read_table(spark, data_dir("sf0.001"), "prediction_log")
+    _write_parts(log, table, 4, "order")
+    out = os.path.join(scratch_dir, "t")
+    from revlens.streaming.queries import run_to_end, start_running_totals
+    from revlens.streaming.sources import file_stream
+    from revlens.schemas import PREDICTION_LOG
+    stream = file_stream(spark, table, PREDICTION_LOG, max_files_per_trigger=1)
+    run_to_end(start_running_totals(stream, out, os.path.join(scratch_dir, "ck")))
+    kept = sorted(n for n in os.listdir(out) if n.startswith("batch_id="))
+    assert kept == ["batch_id=2", "batch_id=3"]
+    got = streams.running_sentiment_totals(spark, source, out, os.path.join(scratch_dir, "ck"))
+    assert rows_of_spark(got) == rows_of_spark(rp.sentiment_totals(log))
