@@ -78,3 +78,24 @@ def test_spark_csv_reader_modes(spark, scratch_dir):
     assert legacy_rows["3"]["Text"] == "two"
     assert legacy_rows["2"]["Text"] != 'said "wow", twice'
     assert prepare(read_review_csv(spark, path)).count() == 4
+
+
+def test_landing_a_folder_of_files_matches_landing_the_table(spark, scratch_dir):
+    import os
+    from collections import Counter
+    from revlens.plans import exports
+    from revlens.sources.tables import read_table
+    from tests.conftest import data_dir
+    table = read_table(spark, data_dir("sf0.01"), "review_exports")
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    for r in table.collect():
+        with open(os.path.join(folder, f"export-{r['export_id']}.csv"), "w",
+                  encoding="utf-8", newline="") as f:
+            f.write(r["body"])
+    from_files = exports.land_export_folder(spark, folder, os.path.join(scratch_dir, "out"))
+    from_table = cx.landed(cx.parse_exports(table))
+    strip = [c for c in from_table.columns if c != "export_id"]
+    assert Counter(tuple(r) for r in from_files.select(strip).collect()) == \
+        Counter(tuple(r) for r in from_table.select(strip).collect())
+    assert from_files.select("export_id").distinct().count() == table.count()

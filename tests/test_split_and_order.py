@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revlens.operators import results as res
@@ -80,3 +82,15 @@ def test_workspace_changes_when_source_data_changes(spark, scratch_dir):
     assert workspace(spark, source).root == first
     spark.range(5).write.mode("append").parquet(os.path.join(source, "reviews.parquet"))
     assert workspace(spark, source).root != first
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(keys=st.lists(st.integers(min_value=0, max_value=20), min_size=0, max_size=300),
+       parts=st.integers(min_value=1, max_value=9))
+def test_assign_order_property(spark, keys, parts):
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int")
+    rows = assign_order(df.repartition(parts), [F.col("k")], num_partitions=parts).collect()
+    assert sorted(r["order"] for r in rows) == list(range(len(keys)))
+    by_order = [r["k"] for r in sorted(rows, key=lambda r: r["order"])]
+    assert by_order == sorted(keys)
