@@ -62,3 +62,21 @@ def test_stream_sentiment_per_minute_equals_batch(spark):
     per_minute = rows_of_spark(streamed.groupBy("minute_start").agg(
         F.sum("messages").cast("bigint").alias("messages")))
     assert per_minute == rows_of_spark(msg.rate_per_minute(messages))
+
+
+def test_training_from_files_equals_training_from_the_table(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    table = read_table(spark, source, "review_exports")
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    for r in table.collect():
+        with open(os.path.join(folder, f"export-{r['export_id']}.csv"), "w",
+                  encoding="utf-8", newline="") as f:
+            f.write(r["body"])
+    from_files = exports.train_from_export_folder(
+        spark, folder, f"{scratch_dir}/m1", f"{scratch_dir}/o1").first()
+    from_table = exports.train_from_csv_exports(
+        spark, source, f"{scratch_dir}/m2", f"{scratch_dir}/o2").first()
+    assert from_files == from_table
+    assert from_table["train_size"] + from_table["val_size"] + from_table["test_size"] == \
+        spark.read.parquet(f"{scratch_dir}/o2/split_reviews").count()
