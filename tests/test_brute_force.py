@@ -164,3 +164,65 @@ def test_published_messages_decode_to_the_replay_rows(spark):
     for r in published.collect():
         counts[r["order"]] += 1
     assert set(counts.values()) == {1}
+
+
+def _filtered_by_row(spark, source):
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    rows = preparation.split_table(spark, source).collect()
+    return [(r["label"], [w for w in py_tokens(r["clean_text"]) if w.lower() not in stop])
+            for r in rows]
+
+
+def test_term_reports_match_python(spark):
+    source = data_dir("sf0.01")
+    rows = _filtered_by_row(spark, source)
+    doc_count = defaultdict(Counter)
+    vocab = defaultdict(set)
+    occurrences = Counter()
+    for label, toks in rows:
+        doc_count[label].update(set(toks))
+        vocab[label].update(toks)
+        occurrences.update(toks)
+    want_top = []
+    for label in sorted(doc_count):
+        ranked = sorted(doc_count[label].items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        want_top += [(label, i + 1, t, n) for i, (t, n) in enumerate(ranked)]
+    got_top = sorted(tuple(r) for r in features.top_terms_per_class(spark, source).collect())
+    assert got_top == sorted(want_top)
+
+    per_bucket = defaultdict(lambda: [set(), 0])
+    for t, n in occurrences.items():
+        per_bucket[bucket(t)][0].add(t)
+        per_bucket[bucket(t)][1] += n
+    want_coll = {b: (len(s), n) for b, (s, n) in per_bucket.items() if len(s) >= 2}
+    got_coll = {r["bucket"]: (r["distinct_tokens"], r["occurrences"])
+                for r in features.bucket_collisions(spark, source).collect()}
+    assert got_coll == want_coll
+
+    for r in features.approx_distinct_terms_per_class(spark, source).collect():
+        exact = len(vocab[r["label"]])
+        assert abs(r["distinct_terms"] - exact) <= 0.05 * exact
+
+
+def test_length_quantiles_and_reviewers_within_bounds(spark):
+    source = data_dir("sf0.01")
+    lengths = defaultdict(list)
+    for label, toks in _filtered_by_row(spark, source):
+        lengths[label].append(len(toks))
+    for r in features.approx_review_length_quantiles(spark, source).collect():
+        values = sorted(lengths[r["label"]])
+        n = len(values)
+        assert r["rows"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            lo = sum(v < got for v in values)
+            hi = sum(v <= got for v in values)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    reviewers = defaultdict(set)
+    for r in read_table(spark, source, "reviews").collect():
+        if r["ProductId"] is not None and r["UserId"] is not None:
+            reviewers[r["ProductId"]].add(r["UserId"])
+    got = {r["ProductId"]: r["reviewers"]
+           for r in preparation.approx_distinct_reviewers_per_product(spark, source).collect()}
+    assert set(got) == set(reviewers)
+    for product, users in reviewers.items():
+        assert abs(got[product] - len(users)) <= 0.05 * len(users)
