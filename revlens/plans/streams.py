@@ -92,9 +92,11 @@ def running_sentiment_totals(spark: SparkSession, source_dir: str,
 
 def running_latest_predictions(spark: SparkSession, source_dir: str, n: int = 100,
                                output: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None,
+                               recent_output: str | None = None) -> DataFrame:
     out, ckpt = _folders(spark, "running_latest_predictions", output, checkpoint)
-    sq.run_to_end(sq.start_running_latest(_log_stream(spark, source_dir), out, ckpt, n))
+    sq.run_to_end(sq.start_running_latest(_log_stream(spark, source_dir), out, ckpt, n,
+                                          recent_output=recent_output))
     latest = read_latest_snapshot(spark, out, schema=PREDICTION_LOG)
     return latest if latest is not None else spark.createDataFrame([], PREDICTION_LOG)
 
@@ -153,16 +155,19 @@ def stream_land_review_exports(spark: SparkSession, source_dir: str,
 
 
 def live_report_from_running(spark: SparkSession, totals_output: str,
-                             latest_output: str, recent_n: int = 100,
-                             latest_n: int = 10) -> DataFrame:
+                             latest_output: str, recent_output: str | None = None,
+                             recent_n: int = 100, latest_n: int = 10) -> DataFrame:
     """The live report read from the running tables while the streams run.
 
-    Totals come from the newest totals snapshot and both lists from the
-    newest snapshot of the latest predictions (at least ``recent_n`` rows),
-    so a refresh reads a few hundred rows, never the prediction log.  The
-    recent trace ranks ties on ``order`` by class code; rows tied with the
-    snapshot's last ordinal but outside it can differ from a full recount.
+    Totals come from the newest totals snapshot, the newest predictions from
+    the latest snapshot and the recent trace from the recent snapshot, so a
+    refresh reads a few hundred rows, never the prediction log.  Without a
+    recent snapshot the trace is taken from the latest snapshot; it then
+    differs from a recount only when rows tied on ``order`` straddle its
+    cut-off.
     """
+    from pyspark.sql import functions as F
+
     from revlens.operators import reports as rp
     totals = read_latest_snapshot(spark, totals_output)
     if totals is None:
@@ -172,4 +177,13 @@ def live_report_from_running(spark: SparkSession, totals_output: str,
     if latest is None:
         latest = spark.createDataFrame([], PREDICTION_LOG)
     lists = rp.live_report(latest, recent_n, latest_n).select("recent", "latest")
+    if recent_output:
+        recent = read_latest_snapshot(spark, recent_output,
+                                      schema="order bigint, sentiment_value int")
+        if recent is None:
+            recent = spark.createDataFrame([], "order bigint, sentiment_value int")
+        trace = (recent.orderBy(F.desc("order"), F.asc("sentiment_value")).limit(recent_n)
+                 .agg(F.sort_array(F.collect_list(F.struct("order", "sentiment_value")))
+                      .alias("recent")))
+        lists = lists.select("latest").crossJoin(trace).select("recent", "latest")
     return totals.select("total", "positif", "neutre", "negatif").crossJoin(lists)

@@ -111,7 +111,8 @@ def start_running_totals(log: DataFrame, output: str, checkpoint: str,
 
 
 def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int = 100,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None,
+                         recent_output: str | None = None) -> StreamingQuery:
     """Keep the n highest-ordinal predictions as a small snapshot table.
 
     Snapshot N is built from the newest committed snapshot below N and the
@@ -119,18 +120,29 @@ def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int =
     inputs are cut to n rows by a top-k, so the work per batch is bounded
     by the batch size plus n.  Older snapshots written by this run are
     pruned (the newest two stay).
+
+    ``output`` ranks ties on ``order`` by ``_id`` (the newest-predictions
+    table).  ``recent_output`` optionally keeps a second snapshot of
+    (order, sentiment_value) ranked with ties by class code, the recent
+    trace's own order, so both live lists stay exact.
     """
     schema = log.schema
-    retention = SnapshotRetention(output)
+    rankings = [(output, log.columns, [F.desc("order"), F.desc("_id")],
+                 SnapshotRetention(output), schema)]
+    if recent_output:
+        rankings.append((recent_output, ["order", "sentiment_value"],
+                         [F.desc("order"), F.asc("sentiment_value")],
+                         SnapshotRetention(recent_output),
+                         "order bigint, sentiment_value int"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = batch.orderBy(F.desc("order"), F.desc("_id")).limit(n)
-        previous = read_latest_snapshot(spark, output, below=batch_id, schema=schema)
-        merged = current if previous is None else previous.unionByName(current)
-        top = merged.orderBy(F.desc("order"), F.desc("_id")).limit(n)
-        write_batch(top.coalesce(1), output, batch_id)
-        retention.written_batch(spark, batch_id)
+        for out, cols, ranking, retention, snap_schema in rankings:
+            current = batch.select(*cols).orderBy(*ranking).limit(n)
+            previous = read_latest_snapshot(spark, out, below=batch_id, schema=snap_schema)
+            merged = current if previous is None else previous.unionByName(current)
+            write_batch(merged.orderBy(*ranking).limit(n).coalesce(1), out, batch_id)
+            retention.written_batch(spark, batch_id)
 
     return _start(log.writeStream.foreachBatch(handle), checkpoint, processing_time)
 

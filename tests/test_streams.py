@@ -134,13 +134,13 @@ def test_live_report_from_running_tables(spark, scratch_dir):
     log = read_table(spark, data_dir("sf0.01"), "prediction_log")
     _write_parts(log, table, 3, "order")
     t_out, l_out = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "l")
+    r_out = os.path.join(scratch_dir, "r")
     streams.running_sentiment_totals(spark, source, t_out, os.path.join(scratch_dir, "tc"))
-    streams.running_latest_predictions(spark, source, 100, l_out, os.path.join(scratch_dir, "lc"))
-    got = streams.live_report_from_running(spark, t_out, l_out).first()
+    streams.running_latest_predictions(spark, source, 100, l_out, os.path.join(scratch_dir, "lc"),
+                                       recent_output=r_out)
+    got = streams.live_report_from_running(spark, t_out, l_out, r_out).first()
     want = rp.live_report(log).first()
-    assert tuple(got)[:4] == tuple(want)[:4]
-    assert got["latest"] == want["latest"]
-    assert [r["order"] for r in got["recent"]] == [r["order"] for r in want["recent"]]
+    assert tuple(got) == tuple(want)
 
 
 def test_prediction_feed_text_sink_emits_each_row_once(spark, scratch_dir):
@@ -175,3 +175,24 @@ def test_snapshot_streams_prune_their_own_old_snapshots(spark, scratch_dir):
     assert kept == ["batch_id=2", "batch_id=3"]
     got = streams.running_sentiment_totals(spark, source, out, os.path.join(scratch_dir, "ck"))
     assert rows_of_spark(got) == rows_of_spark(rp.sentiment_totals(log))
+
+
+def test_live_lists_exact_when_ties_straddle_the_cut_off(spark, scratch_dir):
+    from revlens.schemas import PREDICTION_LOG
+    # Made-up predictions: three rows share the top ordinal, so the two
+    # rankings pick different rows for a cut-off of two.
+    rows = [("a", 5, "x", "2", "positif", 2), ("c", 5, "y", "0", "negatif", 0),
+            ("b", 5, "z", "1", "neutre", 1), ("d", 4, "w", "2", "positif", 2)]
+    source = os.path.join(scratch_dir, "src")
+    table = os.path.join(source, "prediction_log.parquet")
+    for row in rows:
+        spark.createDataFrame([row], PREDICTION_LOG).write.mode("append").parquet(table)
+    outs = {k: os.path.join(scratch_dir, k) for k in ("t", "l", "r", "tc", "lc")}
+    streams.running_sentiment_totals(spark, source, outs["t"], outs["tc"])
+    streams.running_latest_predictions(spark, source, 2, outs["l"], outs["lc"],
+                                       recent_output=outs["r"])
+    got = streams.live_report_from_running(spark, outs["t"], outs["l"], outs["r"],
+                                           recent_n=2, latest_n=2).first()
+    want = rp.live_report(spark.createDataFrame(rows, PREDICTION_LOG), 2, 2).first()
+    assert tuple(got) == tuple(want)
+    assert [r["sentiment_value"] for r in got["recent"]] == [0, 1]
