@@ -1,0 +1,91 @@
+-- Tokens as the classifier sees them, then each distinct token's bucket:
+-- MurmurHash3 x86 32-bit (seed 42) of its UTF-8 bytes, signed, modulo 10000.
+WITH stop AS (
+  -- Spark's default English stop-word list (181 words, in its own order).
+  SELECT [
+    'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
+    'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',
+    'it', 'its', 'itself', 'they', 'them', 'their', 'theirs', 'themselves', 'what', 'which',
+    'who', 'whom', 'this', 'that', 'these', 'those', 'am', 'is', 'are', 'was', 'were', 'be',
+    'been', 'being', 'have', 'has', 'had', 'having', 'do', 'does', 'did', 'doing', 'a', 'an',
+    'the', 'and', 'but', 'if', 'or', 'because', 'as', 'until', 'while', 'of', 'at', 'by',
+    'for', 'with', 'about', 'against', 'between', 'into', 'through', 'during', 'before',
+    'after', 'above', 'below', 'to', 'from', 'up', 'down', 'in', 'out', 'on', 'off', 'over',
+    'under', 'again', 'further', 'then', 'once', 'here', 'there', 'when', 'where', 'why',
+    'how', 'all', 'any', 'both', 'each', 'few', 'more', 'most', 'other', 'some', 'such', 'no',
+    'nor', 'not', 'only', 'own', 'same', 'so', 'than', 'too', 'very', 's', 't', 'can', 'will',
+    'just', 'don', 'should', 'now', 'i''ll', 'you''ll', 'he''ll', 'she''ll', 'we''ll',
+    'they''ll', 'i''d', 'you''d', 'he''d', 'she''d', 'we''d', 'they''d', 'i''m', 'you''re',
+    'he''s', 'she''s', 'it''s', 'we''re', 'they''re', 'i''ve', 'we''ve', 'you''ve', 'they''ve',
+    'isn''t', 'aren''t', 'wasn''t', 'weren''t', 'haven''t', 'hasn''t', 'hadn''t', 'don''t',
+    'doesn''t', 'didn''t', 'won''t', 'wouldn''t', 'shan''t', 'shouldn''t', 'mustn''t',
+    'can''t', 'couldn''t', 'cannot', 'could', 'here''s', 'how''s', 'let''s', 'ought',
+    'that''s', 'there''s', 'what''s', 'when''s', 'where''s', 'who''s', 'why''s', 'would'
+  ] AS stop_words),
+p AS (
+  SELECT Id,
+         CASE WHEN ('0x' || substr(md5('42:' || Id), 1, 8))::BIGINT % 100 < 80 THEN 'train'
+              WHEN ('0x' || substr(md5('42:' || Id), 1, 8))::BIGINT % 100 < 90 THEN 'validation'
+              ELSE 'test' END AS split,
+         regexp_replace(lower(coalesce(Text, '')), '[^a-z\t-\r\x1c-\x1f\x85\p{Z}]', '', 'g') AS c
+  FROM reviews
+  WHERE Score IN ('1', '2', '3', '4', '5') AND ProductId IS NOT NULL AND Time IS NOT NULL),
+w AS (
+  SELECT Id, split,
+         CASE WHEN c = '' THEN ['']
+              WHEN regexp_full_match(c, '[\t-\r ]+') THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(c, '[\t-\r ]+$', ''), '[\t-\r ]') END AS words
+  FROM p),
+f AS (
+  SELECT Id, split, list_filter(words, lambda x: NOT list_contains(stop_words, lower(x))) AS filtered
+  FROM w CROSS JOIN stop),
+vocab AS (SELECT DISTINCT unnest(filtered) AS token FROM f),
+b AS (
+  SELECT token,
+         list_transform(range(octet_length(encode(token))),
+                        lambda i: ('0x' || substr(hex(encode(token)), 2 * i + 1, 2))::UBIGINT) AS bytes
+  FROM vocab),
+blocks AS (
+  SELECT token, len(bytes) AS n,
+         list_transform(range(len(bytes) // 4),
+                        lambda j: bytes[4 * j + 1] | (bytes[4 * j + 2] << 8)
+                                  | (bytes[4 * j + 3] << 16) | (bytes[4 * j + 4] << 24)) AS words,
+         list_reduce(list_transform(range(len(bytes) % 4),
+                                    lambda t: bytes[len(bytes) - len(bytes) % 4 + t + 1] << (8 * t)),
+                     lambda a, x: a | x, 0::UBIGINT) AS tail
+  FROM b),
+mixed AS (
+  SELECT token, n, tail,
+         list_transform(words, lambda k: ((((((k * 3432918353) % 4294967296) << 15)
+                                            | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296)
+                                          * 461845907) % 4294967296) AS ks
+  FROM blocks),
+folded AS (
+  SELECT token, n, tail,
+         list_reduce(ks, lambda h, k: ((((((xor(h, k) << 13) | (xor(h, k) >> 19)) % 4294967296) * 5)
+                                       + 3864292196) % 4294967296), 42::UBIGINT) AS h
+  FROM mixed),
+tailed AS (
+  SELECT token, n,
+         CASE WHEN n % 4 = 0 THEN h
+              ELSE xor(h, ((((((tail * 3432918353) % 4294967296) << 15)
+                            | (((tail * 3432918353) % 4294967296) >> 17)) % 4294967296)
+                          * 461845907) % 4294967296) END AS h
+  FROM folded),
+f1 AS (SELECT token, xor(h, n::UBIGINT) AS h FROM tailed),
+f2 AS (SELECT token, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
+f3 AS (SELECT token, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
+f4 AS (SELECT token, xor(h, h >> 16) AS h FROM f3),
+hb AS (
+  SELECT token,
+         ((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 10000)
+           + 10000) % 10000)::INTEGER AS bucket
+  FROM f4),
+occ AS (
+  SELECT token, count(*)::BIGINT AS occurrences
+  FROM (SELECT unnest(filtered) AS token FROM f)
+  GROUP BY token)
+SELECT hb.bucket, count(*)::BIGINT AS distinct_tokens, sum(occ.occurrences)::BIGINT AS occurrences
+FROM occ JOIN hb USING (token)
+GROUP BY hb.bucket
+HAVING count(*) >= 2
