@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run one job; returns the exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"revlens-{args.command}")
     from revlens.plans import exports, messages, preparation, reports, training

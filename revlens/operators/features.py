@@ -33,6 +33,7 @@ def tokenizer_stage(input_col: str = "clean_text", output_col: str = "words") ->
 
 def stop_words_stage(input_col: str = "words", output_col: str = "filtered",
                      stop_words: list[str] | None = None) -> StopWordsRemover:
+    """Removes Spark's English stop words, ignoring case; order and repeats kept."""
     return StopWordsRemover(inputCol=input_col, outputCol=output_col,
                             stopWords=stop_words or default_stop_words(),
                             caseSensitive=False, locale=STOP_WORD_LOCALE)

@@ -53,6 +53,7 @@ def malformed(messages: DataFrame) -> DataFrame:
 
 
 def binary_flags(decoded: DataFrame) -> DataFrame:
+    """(partition, offset, score, flag) of decoded messages."""
     return decoded.select("partition", "offset", "score", binary_label("score").alias("flag"))
 
 

@@ -82,6 +82,7 @@ def live_report(log: DataFrame, recent_n: int = 100, latest_n: int = 10) -> Data
 
 
 def stream_confusion(log: DataFrame) -> DataFrame:
+    """Rows per pair of carried score and predicted class."""
     return log.groupBy("score", "predicted_sentiment").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -145,6 +146,7 @@ def sample_accuracy(holdout: DataFrame) -> DataFrame:
 
 
 def product_counts(holdout: DataFrame) -> DataFrame:
+    """Rows per product."""
     return holdout.groupBy("ProductId").agg(F.count(F.lit(1)).alias("Count"))
 
 
@@ -160,10 +162,12 @@ def top_products(holdout: DataFrame, k: int = 10) -> DataFrame:
 
 
 def misclassified(holdout: DataFrame) -> DataFrame:
+    """Rows whose stored ``correct`` flag is false."""
     return match_filter(holdout, "correct", False)
 
 
 def confusion_matrix(holdout: DataFrame) -> DataFrame:
+    """Rows per pair of true and predicted class name."""
     return holdout.groupBy("true_label", "predicted_label").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -194,6 +198,7 @@ def class_metrics(holdout: DataFrame) -> DataFrame:
 
 
 def product_accuracy(holdout: DataFrame) -> DataFrame:
+    """Rows, correct rows and accuracy per product."""
     return (holdout.groupBy("ProductId")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("correct")).alias("correct"))

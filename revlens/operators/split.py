@@ -41,6 +41,7 @@ def split_name(id_col: str = "Id", seed: int = 42,
 
 def tag_split(prepared: DataFrame, id_col: str = "Id", seed: int = 42,
               weights: Sequence[int] = (80, 10, 10)) -> DataFrame:
+    """Adds the ``split`` column to prepared rows."""
     return prepared.withColumn("split", split_name(id_col, seed, weights))
 
 
@@ -60,6 +61,7 @@ def split_sizes(split: DataFrame) -> DataFrame:
 
 
 def split_label_counts(split: DataFrame) -> DataFrame:
+    """Rows per split and class that occur together."""
     return split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 

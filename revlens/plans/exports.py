@@ -11,6 +11,7 @@ from revlens.sources.tables import read_table, replace_table
 
 
 def exports_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw export files table of ``source_dir``."""
     return read_table(spark, source_dir, "review_exports", spread=True)
 
 
@@ -44,6 +45,7 @@ def land_export_folder(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def export_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file: records landed and records quarantined."""
     exports = exports_table(spark, source_dir)
     return cx.load_audit(exports, cx.parse_exports(exports))
 

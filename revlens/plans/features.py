@@ -29,35 +29,43 @@ def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word lists and stop-word-filtered lists of every prepared review."""
     tokenized = fe.tokenize(prepared(spark, source_dir, text_work=True))
     return tokenized.select("Id", "words", "filtered")
 
 
 def hashed_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(Id, bucket, count) per distinct review Id, from the token feature table."""
     return fe.counts_from_terms(token_features(spark, source_dir))
 
 
 def idf_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IDF of all 10,000 buckets, learned from the training split only."""
     train = token_features(spark, source_dir).where(F.col("split") == "train")
     return fe.idf_from_terms(train)
 
 
 def tfidf_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(Id, bucket, weight) of every prepared review."""
     return fe.tfidf_vectors(hashed_term_counts(spark, source_dir),
                             idf_weights(spark, source_dir))
 
 
 def bucket_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buckets shared by two or more distinct tokens."""
     return fe.bucket_collisions(token_features(spark, source_dir))
 
 
 def top_terms_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k tokens in most rows of each class, ranked."""
     return fe.top_terms(token_features(spark, source_dir), k)
 
 
 def approx_distinct_terms_per_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated vocabulary size of each class."""
     return fe.approx_distinct_terms(token_features(spark, source_dir))
 
 
 def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and approximate p50 / p90 / p99 token length per class."""
     return fe.approx_length_quantiles(token_features(spark, source_dir))

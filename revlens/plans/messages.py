@@ -16,6 +16,7 @@ def _messages(spark, d):
 
 
 def decode_review_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every message of the topic decoded into five string fields."""
     return msg.decode(_messages(spark, source_dir))
 
 
@@ -28,14 +29,17 @@ def malformed_messages(spark: SparkSession, source_dir: str,
 
 
 def message_binary_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scorer's legacy star flag of each message's score field."""
     return msg.binary_flags(decode_review_messages(spark, source_dir))
 
 
 def resent_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payloads delivered more than once."""
     return msg.resent(_messages(spark, source_dir))
 
 
 def message_offset_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic partition: count, offset range, gaps and time span."""
     return msg.offset_audit(_messages(spark, source_dir))
 
 

@@ -23,6 +23,7 @@ def reviews(spark: SparkSession, source_dir: str, text_work: bool = False) -> Da
 
 
 def prepared(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
+    """Validated, labelled and cleaned reviews (not persisted)."""
     return prep.prepare(reviews(spark, source_dir, text_work))
 
 
@@ -48,6 +49,7 @@ def review_rejects(spark: SparkSession, source_dir: str,
 
 
 def preparation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row counting the reviews that survive each preparation rule."""
     return prep.audit(reviews(spark, source_dir, text_work=True))
 
 
@@ -65,18 +67,22 @@ def split_prepared_reviews(spark: SparkSession, source_dir: str,
 
 
 def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in each of the three splits, zeros kept."""
     return sp.split_sizes(split_table(spark, source_dir))
 
 
 def split_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per split and class."""
     return sp.split_label_counts(split_table(spark, source_dir))
 
 
 def product_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: volume, class balance and active period."""
     return prep.product_summary(prepared(spark, source_dir))
 
 
 def monthly_review_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepared reviews per UTC month and class."""
     return prep.monthly_volume(prepared(spark, source_dir))
 
 

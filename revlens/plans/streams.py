@@ -81,6 +81,7 @@ def _log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger=None
 def running_sentiment_totals(spark: SparkSession, source_dir: str,
                              output: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
+    """Class totals kept current by a checkpointed stream; the final snapshot."""
     out, ckpt = _folders(spark, "running_sentiment_totals", output, checkpoint)
     sq.run_to_end(sq.start_running_totals(_log_stream(spark, source_dir), out, ckpt))
     latest = read_latest_snapshot(spark, out)
@@ -94,6 +95,7 @@ def running_latest_predictions(spark: SparkSession, source_dir: str, n: int = 10
                                output: str | None = None,
                                checkpoint: str | None = None,
                                recent_output: str | None = None) -> DataFrame:
+    """The n newest predictions kept current by a stream; the final snapshot."""
     out, ckpt = _folders(spark, "running_latest_predictions", output, checkpoint)
     sq.run_to_end(sq.start_running_latest(_log_stream(spark, source_dir), out, ckpt, n,
                                           recent_output=recent_output))
@@ -103,6 +105,7 @@ def running_latest_predictions(spark: SparkSession, source_dir: str, n: int = 10
 
 def prediction_feed_stream(spark: SparkSession, source_dir: str, output: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
+    """Each stored prediction emitted once as a JSON message."""
     out, ckpt = _folders(spark, "prediction_feed_stream", output, checkpoint)
     sq.run_to_end(sq.start_prediction_feed(_log_stream(spark, source_dir), out, ckpt))
     return spark.read.parquet(out)
@@ -110,6 +113,7 @@ def prediction_feed_stream(spark: SparkSession, source_dir: str, output: str | N
 
 def message_rate_per_minute(spark: SparkSession, source_dir: str, output: str | None = None,
                             checkpoint: str | None = None) -> DataFrame:
+    """Messages per UTC minute of producer time, late ones included."""
     out, ckpt = _folders(spark, "message_rate_per_minute", output, checkpoint)
     stream = message_stream(spark, table_path(source_dir, "review_messages"))
     sq.run_to_end(sq.start_minute_counts(stream.select("timestamp"), [], "messages", out, ckpt))
@@ -119,6 +123,7 @@ def message_rate_per_minute(spark: SparkSession, source_dir: str, output: str |
 def stream_sentiment_per_minute(spark: SparkSession, source_dir: str,
                                 output: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
+    """Predicted classes per UTC minute of the scored message stream."""
     out, ckpt = _folders(spark, "stream_sentiment_per_minute", output, checkpoint)
     model = mdl.load(training.trained(spark, source_dir).model)
     stream = message_stream(spark, table_path(source_dir, "review_messages"))

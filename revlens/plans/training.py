@@ -113,6 +113,7 @@ def trained(spark: SparkSession, source_dir: str) -> TrainingOutputs:
 
 
 def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+    """The saved model for ``source_dir``, training it first if needed."""
     return mdl.load(trained(spark, source_dir).model)
 
 
@@ -124,6 +125,7 @@ def fit_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_prepared_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class probabilities and prediction of every prepared review."""
     out = trained(spark, source_dir)
     split_rows = result_scan(spark, out.split, ["Id", "split", "label", "clean_text"])
     return mdl.score(mdl.load(out.model), split_rows, "clean_text",
@@ -131,10 +133,12 @@ def score_prepared_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_split_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, correct predictions and accuracy per split."""
     return mdl.split_accuracy(score_prepared_reviews(spark, source_dir))
 
 
 def build_holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every test row with true and predicted class, as stored by training."""
     return result_scan(spark, trained(spark, source_dir).holdout_predictions)
 
 

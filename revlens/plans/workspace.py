@@ -67,6 +67,7 @@ def data_signature(spark: SparkSession, source_dir: str) -> str:
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
+    """The workspace of ``source_dir`` for the current data and code."""
     ensure_checkpoint_dir(spark)
     base = source_dir.split("#", 1)[0]
     key = source_key(f"{source_dir}|{data_signature(spark, base)}|{code_fingerprint()}")

@@ -10,6 +10,7 @@ from revlens.session import assert_replaceable
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """``<source_dir>/<name>.parquet``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -9,6 +9,7 @@ BATCH_COL = "batch_id"
 
 
 def batch_path(output: str, batch_id: int) -> str:
+    """The folder of one micro-batch's output."""
     return f"{output.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
@@ -84,6 +85,7 @@ def read_appended(spark: SparkSession, output: str, schema=None,
 
 
 def is_committed(spark: SparkSession, output: str, batch_id: int) -> bool:
+    """True when batch ``batch_id`` finished writing (``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(batch_path(output, batch_id) + "/_SUCCESS")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
