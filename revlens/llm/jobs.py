@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (contamination, exact_copies, language_model, packing, quality, token_counts,
-                         toxicity)
+from revlens.llm import (contamination, exact_copies, language_model, near_duplicates, packing, quality,
+                         token_counts, toxicity)
 from revlens.llm.chat import ChatTemplate, format_conversations, learned_text, read_turns
 from revlens.llm.stored import stored
 
@@ -107,4 +107,5 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.find_near_copies(table(spark, source_dir, "documents"), shingle=3, percent=85)
