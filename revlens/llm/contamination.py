@@ -97,13 +97,12 @@ def search(queries: Queries, data: np.ndarray, offsets: np.ndarray):
     width = queries.windows.shape[1]
     # A zero ends each text, as does each word that no item has.
     text = np.insert(number, first[1:], 0)
-    places = np.flatnonzero(text)
+    order = sort_suffixes(text, width)
     text = np.append(text, np.zeros(width, text.dtype))
     hit = np.zeros(len(text) + 1, np.int64)
     pairs = np.zeros((0, 2), np.int64)
     begins = first + np.arange(len(first))
-    if len(places):
-        order = sort_suffixes(text, places, width)
+    if len(order):
         low, high = _bound(text, order, queries, False), _bound(text, order, queries, True)
         count = high - low
         window = np.repeat(np.arange(len(count)), count)

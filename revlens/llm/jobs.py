@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (contamination, exact_copies, language_model, near_duplicates, packing, quality,
+from revlens.llm import (contamination, exact_copies, language_model, near_duplicates, packing, quality, repeats,
                          token_counts, toxicity)
 from revlens.llm.chat import ChatTemplate, format_conversations, learned_text, read_turns
 from revlens.llm.stored import stored
@@ -103,7 +103,8 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of each document without passages that occurred before."""
+    return repeats.remove_repeats(table(spark, source_dir, "documents")).drop("kept")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def spanning(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.
     return root
 
 
-def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
     """Whole groups of rows, many at a time, from rows sorted by ``columns``."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -155,7 +155,7 @@ def _similar_sketches(least: int):
     """Links between members of a list whose sketches say they may be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, UNIT):
+        for table in whole_groups(batches, UNIT):
             bounds = _bounds(table, UNIT)
             lists = table.column("sketch").combine_chunks()
             sizes = np.diff(lists.offsets.to_numpy())
@@ -192,7 +192,7 @@ def _similar_sets(size: int, percent: int):
     """Links between members of a cluster whose full sets are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _groups(batches, UNIT):
+        for table in whole_groups(batches, UNIT):
             bounds = _bounds(table, UNIT)
             for low, high in zip(bounds, bounds[1:]):
                 if high - low < 2:

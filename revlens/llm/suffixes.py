@@ -10,13 +10,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def sort_suffixes(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` in the order of the suffixes that start there.
+def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The places of all suffixes of ``text`` in their order.
 
-    ``text`` holds integers from 0 on; 0 ends a suffix.  Suffixes are told apart
-    by their first ``depth`` symbols at least; those that agree in them may
-    keep any order.
+    ``text`` holds integers from 0 on; a 0 ends the suffixes before it and
+    starts none.  Suffixes are told apart by their first ``depth`` symbols at
+    least.  Equal ones keep the order of their places.
     """
+    places = np.flatnonzero(text)
+    if not len(places):
+        return places
     bits = max(int(text.max()).bit_length(), 1)
     width = max(1, min(62 // bits, depth))
     ranks = np.zeros(len(text) + depth * 2, np.int64)
@@ -27,19 +30,23 @@ def sort_suffixes(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarra
         symbol = np.where(alive, padded[places + k], 0)
         alive &= symbol > 0
         packed = packed << bits | symbol
-    order = np.argsort(packed)
+    ends = np.append(np.flatnonzero(text == 0), len(text))
+    order = np.argsort(packed, kind="stable")
     sorted_, packed = places[order], packed[order]
     new = np.append(True, packed[1:] != packed[:-1])
-    ended = packed & ((1 << bits) - 1) == 0
     group = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     ranks[sorted_] = group + 1
     length = width
-    # A suffix that ended within the sorted symbols needs no further sorting.
-    tied = np.flatnonzero(~(new & np.append(new[1:], True)) & ~ended)
-    while length < depth and len(tied):
+    tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+    left = np.zeros(len(text), np.int64)
+    left[places] = ends[np.searchsorted(ends, places)] - places
+    while length < depth:
+        tied = tied[left[sorted_[tied]] >= length]  # shorter ones are equal to their ends
+        if not len(tied):
+            break
         at, own = sorted_[tied], group[tied]
-        key = own * (len(ranks) + 1) + ranks[np.minimum(at + length, len(ranks) - 1)]
-        order = np.argsort(key)
+        key = own * (len(ranks) + 1) + ranks[at + length]
+        order = np.argsort(key, kind="stable")
         at, key, own = at[order], key[order], own[order]
         sorted_[tied] = at
         new = np.append(True, key[1:] != key[:-1])
@@ -48,3 +55,34 @@ def sort_suffixes(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarra
         tied = tied[~(new & np.append(new[1:], True))]
         length *= 2
     return sorted_
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray,
+                    counts: np.ndarray) -> np.ndarray:
+    """Length of what each suffix in ``order`` shares with the one before it.
+
+    ``text`` consists of runs of ``counts`` symbols from ``begins`` on, each
+    ended by a 0.  By Kasai's method, moving a suffix by one symbol loses at
+    most one of its common symbols.  All runs move along together.
+    """
+    before = np.full(len(text) + 1, -1, np.int64)
+    before[order[1:]] = order[:-1]
+    shared = np.zeros(len(text) + 1, np.int64)
+    runs = np.argsort(-counts, kind="stable")
+    begins, falling = begins[runs], -counts[runs]
+    known = np.zeros(len(runs), np.int64)
+    for step in range(int(counts.max()) if len(counts) else 0):
+        n = int(np.searchsorted(falling, -step))
+        at = begins[:n] + step
+        other = before[at]
+        known = np.maximum(known[:n] - 1, 0)
+        known[other < 0] = 0
+        going = np.flatnonzero(other >= 0)
+        while len(going):
+            far = known[going]
+            symbol = text[at[going] + far]
+            same = (symbol == text[other[going] + far]) & (symbol > 0)
+            going = going[same]
+            known[going] += 1
+        shared[at] = known
+    return shared[order]
