@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.near_duplicates import whole_groups
-from revlens.llm.stored import stored
+from revlens.llm.stored import stored, stored_by
 from revlens.llm.suffixes import common_prefixes, sort_suffixes
 from revlens.llm.texts import hashes, slices
 
@@ -72,15 +72,14 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray):
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in slices(batch):
-            text, start, count, anchor = anchored_runs(data, offsets)
+            text, _, _, anchor = anchored_runs(data, offsets)
             ends = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
             raw = data.tobytes()
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in
-                     (anchor.view(np.int64), start.astype(np.int32), count.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), pa.array(np.diff(offsets)),
-                 pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]), *lists],
-                ["key", "n", "sha256", "anchor", "start", "count"])
+                 pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(anchor.view(np.int64)))],
+                ["key", "n", "sha256", "anchors"])
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,21 +110,17 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each run.  Of contexts that repeat in a slice only the
-    earliest goes on; the others are known to be repeats and carry no bytes."""
+    earliest carries its bytes; the others are known to be repeats."""
     for batch in batches:
         for rows, data, offsets in slices(batch):
-            runs = rows.column("runs")
-            runs = runs.combine_chunks() if isinstance(runs, pa.ChunkedArray) else runs
-            text = np.repeat(np.arange(len(rows)), np.diff(runs.offsets.to_numpy()))
-            anchor, start, count = (runs.flatten().field(k).to_numpy() for k in range(3))
+            text, start, count, anchor = anchored_runs(data, offsets)
+            found = np.isin(anchor.view(np.int64), rows.column("anchors").flatten().to_numpy())
+            text, start, count, anchor = text[found], start[found], count[found], anchor[found]
             low = offsets[text] + start
             high = low + count + WINDOW - 1
-            fits = high <= offsets[text + 1]  # false only if a key has several texts
-            text, anchor, low, high, start, count = (v[fits] for v in (text, anchor, low, high, start, count))
-            order = np.argsort(low, kind="stable")
             same = np.empty(len(low), np.uint64)
-            for part in range(0, len(order), 1 << 14):
-                k = order[part:part + (1 << 14)]
+            for part in range(0, len(low), 1 << 14):
+                k = slice(part, part + (1 << 14))
                 same[k] = hashes(data, low[k], high[k])
             _, age = np.unique(rows.column("key").to_numpy(zero_copy_only=False), return_inverse=True)
             order = np.lexsort((start, age[text], same, anchor))
@@ -133,7 +128,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again[order[1:]] = (same[order[1:]] == same[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [rows.column("key").take(pa.array(text)), pa.array(start), pa.array(count), pa.array(anchor),
+                [rows.column("key").take(pa.array(text)), pa.array(start.astype(np.int32)),
+                 pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)),
                  pa.array(same.view(np.int64)),
                  pa.array([None if r else raw[a:b] for a, b, r in zip(low, high, again)], pa.binary())],
                 ["key", "start", "count", "anchor", "same", "bytes"])
@@ -165,6 +161,7 @@ def _repeats(table: pa.Table, outer: set[int]) -> Iterator[pa.RecordBatch]:
 
     again = np.zeros(len(table), bool)
     again[1:] = (same[1:] == same[:-1]) & (anchor[1:] == anchor[:-1])
+    again |= table.column("bytes").is_null().to_numpy()
     k = np.flatnonzero(again)  # contexts are sorted, the earliest of equal ones first
     yield rows(k, start[k], start[k] + count[k] + WINDOW - 1)
     own = np.flatnonzero(~again)
@@ -237,33 +234,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = docs.select(key).schema[0].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     anchors = stored(rows.mapInArrow(
-        _anchors, f"key {kind}, n bigint, sha256 string, anchor array<bigint>, start array<int>, "
-                  "count array<int>"), "repeats")
+        _anchors, f"key {kind}, n bigint, sha256 string, anchors array<bigint>"), "repeats")
     firsts = anchors.groupBy("sha256").agg(F.min("key").alias("first"))
     whole = anchors.select("key", "n", "sha256").join(firsts, "sha256").withColumn(
         "copy", (F.col("n") >= WINDOW) & F.coalesce(F.col("key") != F.col("first"), F.lit(False))).drop("first")
     whole = stored(whole, "repeats")
 
-    run = "anchor bigint, start int, count int"
-    again = (anchors.where("key is not null").select("key", F.explode(F.arrays_zip("anchor", "start", "count")).alias("run"))
-             .select("key", "run.*").repartitionByRange("anchor", "key").sortWithinPartitions("anchor")
-             .mapInArrow(_repeated_anchors, f"key {kind}, {run}"))
-    runs = (again.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-            .join(whole.where("copy").select("key"), "key", "left_anti"))
-    texts = stored(rows.join(runs, "key"), "repeats")
-    contexts = stored(texts.mapInArrow(
-        _contexts, f"key {kind}, start int, count int, anchor bigint, same bigint, bytes binary"), "repeats")
+    again = (anchors.where("key is not null").select("key", F.explode("anchors").alias("anchor"))
+             .repartitionByRange("anchor", "key").sortWithinPartitions("anchor")
+             .mapInArrow(_repeated_anchors, f"key {kind}, anchor bigint"))
+    found = (again.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+             .join(whole.where("copy").select("key"), "key", "left_anti"))
+    texts = stored_by(rows.join(found, "key"), "key", "repeats")
     order = ["anchor", "same", "key", "start"]
-    found = stored(contexts.where("bytes is not null").repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_shards, f"key {kind}, low bigint, high bigint, digest bigint"), "repeats")
-    merged = found.where("digest is not null").withColumn(
+    spans = stored(
+        texts.mapInArrow(_contexts, f"key {kind}, start int, count int, anchor bigint, same bigint, bytes binary")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_shards, f"key {kind}, low bigint, high bigint, digest bigint"), "repeats")
+    merged = spans.where("digest is not null").withColumn(
         "place", F.row_number().over(Window.partitionBy("digest").orderBy("key", "low"))).where("place > 1")
-    known = contexts.where("bytes is null").select(
-        "key", F.col("start").cast("bigint").alias("low"), (F.col("start") + F.col("count") + WINDOW - 1).cast("bigint").alias("high"))
-    spans = (found.where("digest is null").select("key", "low", "high").unionByName(known)
+    spans = (spans.where("digest is null").select("key", "low", "high")
              .unionByName(merged.select("key", "low", "high"))
              .groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans")))
-    cut = texts.drop("runs").join(spans, "key").mapInArrow(
+    cut = texts.drop("anchors").join(spans, "key").mapInArrow(
         _without, f"key {kind}, n_removed bigint, n_spans bigint, kept binary")
     copy = F.col("copy")
     return whole.join(cut, "key", "left").select(
