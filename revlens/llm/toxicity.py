@@ -37,6 +37,7 @@ NEAR_WORDS = 8
 QUOTE_REACH = 80
 QUOTED_SHARE = 0.25
 MOST_EVIDENCE = 12.0
+MISSPELLED_SHARE = 0.7
 QUOTES = (('"', '"'), ("“", "”"), ("„", "“"), ("«", "»"))
 
 
@@ -247,10 +248,11 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, key: st
     for row in hits:
         if not any(h.edits == 0 for h in row.hits):
             close[row.label].update({h.term for h in row.hits})
-    model.weights = np.array([
-        [math.log((t + 0.5) / (c + 0.5)) - odds,
-         math.log((close[1][k] + 1.0) / (close[0][k] + 0.5)) - (odds if close[1][k] else 0.0)]
-        for k, (_, t, c) in enumerate(terms)]).clip(0)
+    exact = np.array([math.log((t + 0.5) / (c + 0.5)) - odds for _, t, c in terms])
+    t, c = (np.array([counts[k] for k in range(len(terms))]) for counts in (close[1], close[0]))
+    # Misspelled terms count for less, until the labels say how much.
+    weak = (MISSPELLED_SHARE * exact * 2 + (np.log((t + 0.5) / (c + 0.5)) - odds) * (t + c)) / (2 + t + c)
+    model.weights = np.stack([exact, weak], axis=1).clip(0)
     seen = [(model.evidence([tuple(h) for h in row.hits]), row.label) for row in hits]
     silent = [toxic - sum(y for _, y in seen), clean - sum(1 - y for _, y in seen)]
     model.base, model.slope = fit_curve(seen, silent)
