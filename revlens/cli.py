@@ -65,11 +65,18 @@ def _parser() -> argparse.ArgumentParser:
     ss.add_argument("--topic")
     ss.add_argument("--trigger", help='processing-time trigger such as "5 seconds"')
     ss.add_argument("--batch-counts")
+    ss.add_argument("--feed", help="folder that gets each prediction as a JSON message")
     ss.add_argument("--max-per-trigger", type=int)
 
+    rt = sub.add_parser("running-tables", help="keep the live report's tables current")
+    rt.add_argument("--source", required=True)
+    rt.add_argument("--folder", required=True, help="tables and checkpoints; pass it to report live")
+    rt.add_argument("--trigger", help='processing-time trigger such as "5 seconds"')
+
     rp = sub.add_parser("report", help="compute a dashboard report")
     rp.add_argument("kind", choices=["offline", "live"])
-    rp.add_argument("--source", required=True)
+    rp.add_argument("--source", help="folder of tables")
+    rp.add_argument("--running", help="folder of running tables (live)")
     rp.add_argument("--output", help="write the report row as JSON here")
     return p
 
@@ -78,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     """Parse the arguments and run one job; returns the exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"revlens-{args.command}")
-    from revlens.plans import exports, messages, preparation, reports, training
+    from revlens.plans import exports, messages, preparation, reports, streams, training
 
     if args.command == "train":
         training.train_sentiment_model(spark, args.source, args.model, args.output).show()
@@ -102,10 +109,17 @@ def main(argv: list[str] | None = None) -> int:
             messages.publish_replay_messages(spark, args.source, args.destination)
     elif args.command == "score-stream":
         _score_stream(spark, args)
+    elif args.command == "running-tables":
+        for query in streams.start_running_tables(spark, args.source, args.folder,
+                                                  processing_time=args.trigger):
+            query.awaitTermination()
     elif args.command == "report":
-        job = (reports.offline_dashboard_report if args.kind == "offline"
-               else reports.live_dashboard_report)
-        report = job(spark, args.source)
+        if args.kind == "live" and args.running:
+            report = streams.live_report_from_running(
+                spark, *(f"{args.running}/{name}" for name in ("totals", "latest", "recent")))
+        else:
+            report = (reports.offline_dashboard_report if args.kind == "offline"
+                      else reports.live_dashboard_report)(spark, args.source)
         if args.output:
             from revlens.session import assert_replaceable
             assert_replaceable(spark, args.output, "_SUCCESS")
@@ -131,7 +145,8 @@ def _score_stream(spark, args) -> None:
         stream = message_stream(spark, table_path(args.source, "review_messages"),
                                 max_files_per_trigger=args.max_per_trigger)
     query = sq.start_scoring(stream, model, args.output, args.checkpoint,
-                             batch_counts=args.batch_counts, processing_time=args.trigger)
+                             batch_counts=args.batch_counts, processing_time=args.trigger,
+                             feed=args.feed)
     sq.run_to_end(query)
 
 

@@ -71,16 +71,13 @@ def explode_tokens(tokens: Column | str) -> Column:
     return F.explode_outer(F.col(tokens) if isinstance(tokens, str) else tokens)
 
 
-_SPARSE = "v struct<type:int,size:int,indices:array<int>,values:array<double>>"
-
-
 def vector_entries(vector: Column | str) -> Column:
     """array<struct<bucket:int, value:double>> of a vector's stored entries.
 
     Sparse vectors give their explicit entries; dense ones every position.
     """
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _SPARSE)["v"]
+    parsed = F.unwrap_udt(v)
     indices = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(
         F.sequence(F.lit(0), parsed["size"] - 1))
     return F.zip_with(indices, parsed["values"],
@@ -128,11 +125,10 @@ def token_features(split_rows: DataFrame, num_features: int = NUM_FEATURES,
 def counts_from_terms(features: DataFrame) -> DataFrame:
     """(Id, bucket, count) per distinct Id from rows with a ``terms`` column.
 
-    Rows with equal Id are identical copies, so their entries are equal and
-    ``distinct`` keeps one of each; it is a hash aggregate on primitive
-    columns, partial before the shuffle.
+    Rows with equal Id are identical copies; ``distinct`` keeps one of each
+    before its terms are unpacked, so a review is shuffled as one row.
     """
-    return term_entries(features, ["Id"], F.col("terms")).distinct()
+    return term_entries(features.select("Id", "terms").distinct(), ["Id"], F.col("terms"))
 
 
 def hashed_term_counts(prepared: DataFrame, num_features: int = NUM_FEATURES,

@@ -27,8 +27,18 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True only for a complete JSON object (not an array, scalar, or cut-off)."""
-    return F.json_object_keys(text).isNotNull()
+    """True only for one complete JSON object in UTF-8, with nothing after it.
+
+    Spark's JSON functions stop at the first value and take single quotes.  The
+    variant parser is strict, and inside an array or an object the payload
+    can't end early.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(
+        F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+        & F.try_parse_json(listed).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+        & (F.json_array_length(listed) == 1), F.lit(False))
 
 
 def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

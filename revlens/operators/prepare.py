@@ -124,16 +124,46 @@ def cross_listed(reviews: DataFrame) -> DataFrame:
 
     Such copies carry different Ids, so the Id-based split can put one copy
     in training and another in the test set.  One row per group that spans
-    two or more products.  Grouping is a partial aggregate before the
-    shuffle, so a very common group costs one partial row per task.
+    two or more products.  Texts are grouped by their SHA-256, so the shuffles
+    carry digests; only the few groups found fetch their text.
     """
     keyed = reviews.where(F.col("UserId").isNotNull() & F.col("Time").isNotNull()
                           & F.col("Text").isNotNull())
-    return (keyed.groupBy("UserId", "Time", "Text")
-            .agg(F.count_distinct("ProductId").alias("products"),
-                 F.count_distinct("Id").alias("reviews"),
-                 F.min("Id").alias("first_id"),
-                 F.max("Id").alias("last_id"))
-            .where(F.col("products") >= 2)
-            .select("UserId", "Time", F.substring("Text", 1, 80).alias("text_prefix"),
-                    "products", "reviews", "first_id", "last_id"))
+    group = ["UserId", "Time", "digest"]
+    per_product = (keyed.select("UserId", "Time", F.sha2("Text", 256).alias("digest"), "ProductId", "Id")
+                   .distinct().groupBy(*group, "ProductId")
+                   .agg(F.count("Id").alias("ids"), F.min("Id").alias("low"), F.max("Id").alias("high")))
+    groups = (per_product.groupBy(*group)
+              .agg(F.count("ProductId").alias("products"), F.sum("ids").alias("reviews"),
+                   F.min("low").alias("first_id"), F.max("high").alias("last_id"))
+              .where(F.col("products") >= 2))
+    texts = keyed.select(F.col("Id").alias("first_id"), "Text").distinct()
+    return groups.join(texts, "first_id").select(
+        "UserId", "Time", "Text", "products", "reviews", "first_id", "last_id")
+
+
+def helpfulness_votes(reviews: DataFrame) -> DataFrame:
+    """One row per review with a product: its votes, null if it has none.
+
+    Votes are 1 to 9 digits in both fields.  ``flagged`` marks reviews with more
+    helpful votes than votes.
+    """
+    columns = ["HelpfulnessNumerator", "HelpfulnessDenominator"]
+    voted = F.lit(True)
+    for c in columns:
+        voted = voted & F.coalesce(F.col(c).rlike(r"\A[0-9]{1,9}\z"), F.lit(False))
+    helpful, total = (F.when(voted, F.col(c).try_cast("bigint")) for c in columns)
+    return (reviews.where(F.col("ProductId").isNotNull()).select("Id", "ProductId", *columns).distinct()
+            .select("Id", "ProductId", helpful.alias("helpful"), total.alias("total"))
+            .withColumn("flagged", F.coalesce(F.col("helpful") > F.col("total"), F.lit(False))))
+
+
+def helpfulness(votes: DataFrame) -> DataFrame:
+    """Per product: reviews, flagged ones, and the votes of the others."""
+    counted = ~F.col("flagged")
+    return (votes.groupBy("ProductId")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("flagged").alias("flagged"),
+                 F.coalesce(F.sum(F.when(counted, F.col("helpful"))), F.lit(0)).alias("helpful_votes"),
+                 F.coalesce(F.sum(F.when(counted, F.col("total"))), F.lit(0)).alias("total_votes"))
+            .withColumn("helpful_share", F.when(F.col("total_votes") > 0,
+                                                F.col("helpful_votes") / F.col("total_votes"))))

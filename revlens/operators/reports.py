@@ -219,19 +219,17 @@ def accuracy_by_year(holdout: DataFrame) -> DataFrame:
 
 def order_alignment(holdout: DataFrame, replay: DataFrame) -> DataFrame:
     """One row comparing the ordinals of stored predictions and the replay set."""
-    h_orders = holdout.select("order").distinct().withColumn("_h", F.lit(True))
-    r_orders = replay.select("order").distinct().withColumn("_r", F.lit(True))
-    pairs = (holdout.select("order", "text").distinct()
-             .join(replay.where(F.col("text").isNotNull())
-                   .select("order", text_prefix("text", 100, False).alias("text"))
-                   .distinct(), ["order", "text"])
-             .select("order").distinct().withColumn("_m", F.lit(True)))
-    both = h_orders.join(r_orders, "order", "full").join(pairs, "order", "left")
-    h, r, m = (F.coalesce(F.col(c), F.lit(False)) for c in ("_h", "_r", "_m"))
-    return both.agg(F.count_if(h & r).alias("shared_orders"),
-                    F.count_if(h & r & m).alias("matching"),
-                    F.count_if(h & ~r).alias("holdout_only"),
-                    F.count_if(r & ~h).alias("replay_only"))
+    yes, no = F.lit(True), F.lit(False)
+    rows = (holdout.select("order", "text", yes.alias("h"), no.alias("r"))
+            .unionByName(replay.select("order", text_prefix("text", 100, False).alias("text"),
+                                       no.alias("h"), yes.alias("r"))))
+    pairs = rows.groupBy("order", "text").agg(F.bool_or("h").alias("h"), F.bool_or("r").alias("r"))
+    per_order = pairs.groupBy("order").agg(
+        F.bool_or("h").alias("h"), F.bool_or("r").alias("r"),
+        F.bool_or(F.col("h") & F.col("r") & F.col("text").isNotNull()).alias("m"))
+    h, r = F.col("h"), F.col("r")
+    return per_order.agg(F.count_if(h & r).alias("shared_orders"), F.count_if(F.col("m")).alias("matching"),
+                         F.count_if(h & ~r).alias("holdout_only"), F.count_if(r & ~h).alias("replay_only"))
 
 
 # ---- model runs ----------------------------------------------------------
@@ -274,3 +272,17 @@ def offline_report(runs: DataFrame, holdout: DataFrame, k: int = 10) -> DataFram
     row = counts.crossJoin(top).join(summary, F.lit(True), "left")
     return row.select("model", "val_accuracy_pct", "test_accuracy_pct", "total",
                       "positif", "neutre", "negatif", "accuracy_pct", "top_products")
+
+
+def score_latency(scored: DataFrame) -> DataFrame:
+    """Per UTC minute of producer time: messages, and seconds until each
+    message's prediction was first stored."""
+    seconds = (F.unix_micros("stored_at") - F.unix_micros("produced_at")) / 1e6
+    first = (scored.where(F.col("produced_at").isNotNull())
+             .groupBy("topic", "partition", "offset")
+             .agg(F.min(F.struct("stored_at", "_id", "produced_at")).alias("first")).select("first.*"))
+    return (first.groupBy(F.window("produced_at", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.avg(seconds).alias("avg_seconds"),
+                 F.median(seconds).alias("median_seconds"), F.max(seconds).alias("max_seconds"))
+            .select(F.col("w.start").alias("minute_start"), "messages", "avg_seconds", "median_seconds",
+                    "max_seconds"))

@@ -70,18 +70,18 @@ def split_leakage(split: DataFrame) -> DataFrame:
 
     Reviews repeated under another product get a new Id, so the Id-based
     split can place copies on both sides and inflate held-out accuracy.
-    Texts are compared exactly after cleaning; the empty text counts too.
-    Grouping by text is a partial aggregate, so a very common text costs
-    one partial row per task.
+    Texts are compared by their SHA-256 after cleaning; the empty text counts
+    too.  One partial aggregate finds all, so a very common text costs one
+    partial row per task.
     """
-    per_text = (split.groupBy("clean_text")
+    per_text = (split.groupBy(F.sha2("clean_text", 256).alias("digest"))
                 .agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                      F.count_if(F.col("split") == "validation").alias("validation_rows"),
-                     F.count_if(F.col("split") == "test").alias("test_rows"),
-                     F.count_distinct("split").alias("splits")))
+                     F.count_if(F.col("split") == "test").alias("test_rows")))
+    splits = sum((F.col(f"{name}_rows") > 0).cast("int") for name in SPLITS)
     in_train = F.col("train_rows") > 0
     return per_text.agg(
-        F.count_if(F.col("splits") >= 2).alias("shared_texts"),
+        F.count_if(splits >= 2).alias("shared_texts"),
         F.coalesce(F.sum("validation_rows"), F.lit(0)).cast("bigint").alias("validation_rows"),
         F.coalesce(F.sum(F.when(in_train, F.col("validation_rows"))), F.lit(0)).cast("bigint")
         .alias("validation_rows_in_train"),

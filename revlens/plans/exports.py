@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans.training import TrainingOutputs, train
+from revlens.plans.training import TrainingOutputs, run_id, train
 from revlens.plans.workspace import run_dir, workspace
 from revlens.sources import csv_exports as cx
 from revlens.sources.tables import read_table, replace_table
@@ -12,7 +12,7 @@ from revlens.sources.tables import read_table, replace_table
 
 def exports_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw export files table of ``source_dir``."""
-    return read_table(spark, source_dir, "review_exports", spread=True)
+    return read_table(spark, source_dir, "review_exports")
 
 
 def export_folder(spark: SparkSession, input_dir: str, pattern: str = "*.csv") -> DataFrame:
@@ -58,8 +58,8 @@ def train_from_csv_exports(spark: SparkSession, source_dir: str,
         out = TrainingOutputs.in_folders(model_path, output_dir)
         landing = f"{output_dir.rstrip('/')}/landing"
     else:
-        ws = workspace(spark, source_dir + "#exports")
-        out = TrainingOutputs.under(ws)
+        ws = workspace(spark, source_dir, "review_exports")
+        out = TrainingOutputs.of_run(ws, run_id())
         landing = ws.table("landing")
     reviews = land(spark, exports_table(spark, source_dir), landing).drop("export_id")
     return train(spark, reviews, out)

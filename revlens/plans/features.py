@@ -23,14 +23,14 @@ def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
     path = workspace(spark, source_dir).table("token_features")
     with build_lock(path):
         if not path_exists(spark, path + "/_SUCCESS"):
-            replace_table(fe.token_features(split_table(spark, source_dir, text_work=True)),
+            replace_table(fe.token_features(split_table(spark, source_dir)),
                           path)
     return spark.read.parquet(path)
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word lists and stop-word-filtered lists of every prepared review."""
-    tokenized = fe.tokenize(prepared(spark, source_dir, text_work=True))
+    tokenized = fe.tokenize(prepared(spark, source_dir))
     return tokenized.select("Id", "words", "filtered")
 
 

@@ -7,36 +7,30 @@ from pyspark.sql import functions as F
 
 from revlens.operators import prepare as prep
 from revlens.operators import split as sp
-from revlens.plans.workspace import workspace
+from revlens.plans.workspace import run_dir, workspace
 from revlens.sources.tables import read_table, replace_table
 
 
-def reviews(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
-    """The landed reviews.
-
-    ``text_work`` marks callers that clean, tokenise or score the text: for
-    them a scan with fewer splits than cores is spread over the cores.
-    Jobs that only count never compute the text (it is pruned), so they
-    skip that shuffle.
-    """
-    return read_table(spark, source_dir, "reviews", spread=text_work)
+def reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed reviews."""
+    return read_table(spark, source_dir, "reviews")
 
 
-def prepared(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
+def prepared(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, labelled and cleaned reviews (not persisted)."""
-    return prep.prepare(reviews(spark, source_dir, text_work))
+    return prep.prepare(reviews(spark, source_dir))
 
 
 def clean_review_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every review body in the cleaned form training and scoring share."""
-    return prep.clean_all(reviews(spark, source_dir, text_work=True))
+    return prep.clean_all(reviews(spark, source_dir))
 
 
 def prepare_reviews(spark: SparkSession, source_dir: str,
                     output_path: str | None = None) -> DataFrame:
     """Validate, label and clean reviews; write and return the prepared table."""
     path = output_path or workspace(spark, source_dir).table("prepared_reviews")
-    replace_table(prepared(spark, source_dir, text_work=True), path)
+    replace_table(prepared(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
@@ -50,19 +44,19 @@ def review_rejects(spark: SparkSession, source_dir: str,
 
 def preparation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row counting the reviews that survive each preparation rule."""
-    return prep.audit(reviews(spark, source_dir, text_work=True))
+    return prep.audit(reviews(spark, source_dir))
 
 
-def split_table(spark: SparkSession, source_dir: str, text_work: bool = False) -> DataFrame:
+def split_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prepared reviews tagged with their split (not persisted)."""
-    return sp.tag_split(prepared(spark, source_dir, text_work))
+    return sp.tag_split(prepared(spark, source_dir))
 
 
 def split_prepared_reviews(spark: SparkSession, source_dir: str,
                            output_path: str | None = None) -> DataFrame:
     """Tag the split and persist the table for training and evaluation."""
-    path = output_path or workspace(spark, source_dir).table("split_reviews")
-    replace_table(split_table(spark, source_dir, text_work=True), path)
+    path = output_path or run_dir(spark, "split_reviews")
+    replace_table(split_table(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
@@ -87,12 +81,16 @@ def monthly_review_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_product(spark: SparkSession, source_dir: str,
-                                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per product."""
+                                          log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per product.
+
+    A sketch of few reviewers is small, so rare products cost little.
+    """
     rows = reviews(spark, source_dir).where(
         F.col("ProductId").isNotNull() & F.col("UserId").isNotNull())
     return (rows.groupBy("ProductId")
-            .agg(F.approx_count_distinct("UserId", rsd).cast("double").alias("reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("UserId", F.lit(log2_registers)))
+                 .cast("double").alias("reviewers")))
 
 
 def cross_listed_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,4 +100,14 @@ def cross_listed_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rows whose cleaned text also occurs in the training split."""
-    return sp.split_leakage(split_table(spark, source_dir, text_work=True))
+    return sp.split_leakage(split_table(spark, source_dir))
+
+
+def helpfulness_summary(spark: SparkSession, source_dir: str,
+                        flagged_path: str | None = None) -> DataFrame:
+    """Helpfulness votes per product; reviews with more helpful votes than
+    votes are left out and written to a table for inspection."""
+    votes = prep.helpfulness_votes(reviews(spark, source_dir))
+    path = flagged_path or workspace(spark, source_dir).table("flagged_votes")
+    replace_table(votes.where("flagged"), path)
+    return prep.helpfulness(votes)

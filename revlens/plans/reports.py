@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import reports as rp
+from revlens.plans import streams
 from revlens.sources.tables import read_table
 
 
@@ -36,8 +37,16 @@ def latest_scored_reviews(spark: SparkSession, source_dir: str, n: int = 10) ->
 
 
 def live_dashboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Totals, recent trace and newest predictions in one row."""
-    return rp.live_report(_log(spark, source_dir))
+    """Totals, recent trace and newest predictions in one row.
+
+    Streams bring the running tables up to date, and the report reads those.
+    """
+    return streams.live_report(spark, source_dir)
+
+
+def score_latency_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds from a message's producer time to its stored prediction."""
+    return rp.score_latency(read_table(spark, source_dir, "scored_messages"))
 
 
 def stream_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT UserId, Time, substr(Text, 1, 80) AS text_prefix,
+SELECT UserId, Time, Text,
        count(DISTINCT ProductId)::BIGINT AS products,
        count(DISTINCT Id)::BIGINT AS reviews,
        min(Id) AS first_id, max(Id) AS last_id

@@ -10,8 +10,11 @@ processed twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import model as mdl
+from revlens.operators import reports as rp
 from revlens.plans import training
 from revlens.plans.workspace import run_dir
 from revlens.schemas import PREDICTION_LOG, REVIEW_EXPORTS
@@ -159,21 +162,38 @@ def stream_land_review_exports(spark: SparkSession, source_dir: str,
     return read_appended(spark, f"{out}/landed", schema=landed_ddl)
 
 
-def live_report_from_running(spark: SparkSession, totals_output: str,
-                             latest_output: str, recent_output: str | None = None,
-                             recent_n: int = 100, latest_n: int = 10) -> DataFrame:
-    """The live report read from the running tables while the streams run.
+def start_running_tables(spark: SparkSession, source_dir: str, folder: str, n: int = 100,
+                         processing_time: str | None = None) -> list[StreamingQuery]:
+    """Keep the tables of the live report current under ``folder``.
 
-    Totals come from the newest totals snapshot, the newest predictions from
-    the latest snapshot and the recent trace from the recent snapshot, so a
-    refresh reads a few hundred rows, never the prediction log.  Without a
-    recent snapshot the trace is taken from the latest snapshot; it then
-    differs from a recount only when rows tied on ``order`` straddle its
-    cut-off.
+    Without ``processing_time`` the streams end once all that is there is done.
+    Starting again with the same folder goes on where they stopped.
     """
-    from pyspark.sql import functions as F
+    return [sq.start_running_totals(_log_stream(spark, source_dir), f"{folder}/totals",
+                                    f"{folder}/checkpoints/totals", processing_time),
+            sq.start_running_latest(_log_stream(spark, source_dir), f"{folder}/latest",
+                                    f"{folder}/checkpoints/latest", n, processing_time,
+                                    recent_output=f"{folder}/recent")]
+
+
+def live_report(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the running tables up to date and report from them."""
+    folder = folder or run_dir(spark, "live_report")
+    for query in start_running_tables(spark, source_dir, folder):
+        sq.run_to_end(query)
+    return live_report_from_running(spark, f"{folder}/totals", f"{folder}/latest", f"{folder}/recent")
+
 
-    from revlens.operators import reports as rp
+def live_report_from_running(spark: SparkSession, totals_output: str, latest_output: str,
+                             recent_output: str, recent_n: int = 100, latest_n: int = 10,
+                             kept: int = 100) -> DataFrame:
+    """The live report read from the running tables while the streams run.
+
+    A refresh reads a few hundred rows, never the prediction log.  ``kept`` is
+    the number of predictions that the streams keep; asking for more fails.
+    """
+    if max(recent_n, latest_n) > kept:
+        raise ValueError(f"the running tables keep {kept} predictions; {max(recent_n, latest_n)} are asked for")
     totals = read_latest_snapshot(spark, totals_output)
     if totals is None:
         totals = spark.createDataFrame(
@@ -181,14 +201,10 @@ def live_report_from_running(spark: SparkSession, totals_output: str,
     latest = read_latest_snapshot(spark, latest_output, schema=PREDICTION_LOG)
     if latest is None:
         latest = spark.createDataFrame([], PREDICTION_LOG)
-    lists = rp.live_report(latest, recent_n, latest_n).select("recent", "latest")
-    if recent_output:
-        recent = read_latest_snapshot(spark, recent_output,
-                                      schema="order bigint, sentiment_value int")
-        if recent is None:
-            recent = spark.createDataFrame([], "order bigint, sentiment_value int")
-        trace = (recent.orderBy(F.desc("order"), F.asc("sentiment_value")).limit(recent_n)
-                 .agg(F.sort_array(F.collect_list(F.struct("order", "sentiment_value")))
-                      .alias("recent")))
-        lists = lists.select("latest").crossJoin(trace).select("recent", "latest")
+    recent = read_latest_snapshot(spark, recent_output, schema="order bigint, sentiment_value int")
+    if recent is None:
+        recent = spark.createDataFrame([], "order bigint, sentiment_value int")
+    trace = (recent.orderBy(F.desc("order"), F.asc("sentiment_value")).limit(recent_n)
+             .agg(F.sort_array(F.collect_list(F.struct("order", "sentiment_value"))).alias("recent")))
+    lists = trace.crossJoin(rp.live_report(latest, recent_n, latest_n).select("latest"))
     return totals.select("total", "positif", "neutre", "negatif").crossJoin(lists)

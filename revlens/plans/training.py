@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from revlens.operators import prepare as prep
 from revlens.operators import results as res
 from revlens.operators import split as sp
 from revlens.plans.workspace import Workspace, build_lock, workspace
-from revlens.session import path_exists
+from revlens.session import folder_names, path_exists
 from revlens.sources.tables import read_table, replace_table, result_scan
 
 REPLAY_CAP = 5000
@@ -45,13 +45,11 @@ class TrainingOutputs:
     model_runs: str = ""
 
     @staticmethod
-    def under(ws: Workspace) -> "TrainingOutputs":
-        return TrainingOutputs(model=ws.model, split=ws.table("split_reviews"),
-                               heldout_scored=ws.table("heldout_scored"),
-                               metrics=ws.table("model_metrics"),
-                               holdout_predictions=ws.table("test_predictions"),
-                               replay_set=ws.table("test_set"),
-                               ready=ws.model_ready, model_runs=ws.table("model_runs"))
+    def of_run(ws: Workspace, run: str) -> "TrainingOutputs":
+        """A run's own folder: no run changes what another has written."""
+        out = f"{ws.runs}/{run}"
+        return replace(TrainingOutputs.in_folders(f"{out}/model", out),
+                       model_runs=ws.table("model_runs"))
 
     @staticmethod
     def in_folders(model_path: str, output_dir: str) -> "TrainingOutputs":
@@ -67,7 +65,7 @@ class TrainingOutputs:
 def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
           replay_cap: int = REPLAY_CAP, max_iter: int = 10) -> DataFrame:
     """Train, evaluate, save and publish; returns the one-row metrics table."""
-    replace_table(sp.tag_split(prep.prepare(reviews)), out.split)
+    replace_table(sp.tag_split(prep.prepare(reviews)), out.split, partition_by=["split"])
     split_rows = spark.read.parquet(out.split)
 
     model = mdl.fit(split_rows.where(F.col("split") == "train"), max_iter=max_iter)
@@ -99,17 +97,31 @@ def train_sentiment_model(spark: SparkSession, source_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Train from ``<source_dir>/reviews.parquet``; returns the metrics row."""
     out = (TrainingOutputs.in_folders(model_path, output_dir)
-           if model_path and output_dir else TrainingOutputs.under(workspace(spark, source_dir)))
-    return train(spark, read_table(spark, source_dir, "reviews", spread=True), out)
+           if model_path and output_dir
+           else TrainingOutputs.of_run(workspace(spark, source_dir), run_id()))
+    return train(spark, read_table(spark, source_dir, "reviews"), out)
+
+
+def latest_run(spark: SparkSession, ws: Workspace) -> TrainingOutputs | None:
+    """The newest run that finished.  A run marks itself ready as its last step,
+    so one that failed leaves the model before it in use."""
+    for run in sorted(folder_names(spark, ws.runs), reverse=True):
+        out = TrainingOutputs.of_run(ws, run)
+        if path_exists(spark, out.ready + "/_SUCCESS"):
+            return out
+    return None
 
 
 def trained(spark: SparkSession, source_dir: str) -> TrainingOutputs:
-    """The outputs of the training job for ``source_dir``, training if needed."""
-    out = TrainingOutputs.under(workspace(spark, source_dir))
-    with build_lock(out.ready):
-        if not path_exists(spark, out.ready + "/_SUCCESS"):
+    """The outputs of the newest training run on these reviews; trains if none
+    has finished yet."""
+    ws = workspace(spark, source_dir)
+    with build_lock(ws.runs):
+        found = latest_run(spark, ws)
+        if found is None:
             train_sentiment_model(spark, source_dir)
-    return out
+            found = latest_run(spark, ws)
+    return found
 
 
 def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
@@ -120,7 +132,7 @@ def saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
 def fit_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the training split; one row per class with weights and intercept."""
     from revlens.plans.preparation import split_table
-    train_rows = split_table(spark, source_dir, text_work=True).where(F.col("split") == "train")
+    train_rows = split_table(spark, source_dir).where(F.col("split") == "train")
     return mdl.coefficients(mdl.fit(train_rows))
 
 
@@ -153,10 +165,10 @@ def build_replay_set(spark: SparkSession, source_dir: str,
 
 def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP,
                       output_path: str | None = None) -> DataFrame:
-    """The first n numbered test rows; replace the replay table with them."""
+    """The first n numbered test rows, stored as a replay table of their own."""
     out = trained(spark, source_dir)
-    path = output_path or out.replay_set
-    if path != out.replay_set or n != REPLAY_CAP:
+    path = output_path or (out.replay_set if n == REPLAY_CAP else f"{out.replay_set}_{n}")
+    if path != out.replay_set:
         numbered = res.numbered_test_rows(spark.read.parquet(out.split))
         replace_table(res.capped(res.replay_set(numbered), n), path)
     return spark.read.parquet(path)
@@ -165,7 +177,7 @@ def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP,
 def score_replay_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the stored replay reviews in one batch with the saved model."""
     model = saved_model(spark, source_dir)
-    replay = read_table(spark, source_dir, "replay_reviews", spread=True)
+    replay = read_table(spark, source_dir, "replay_reviews")
     scored = mdl.predict(model, replay, text_col="text", keep=["order", "label"])
     return scored.select("order", "label", "prediction",
                          (F.col("label") == F.col("prediction")).alias("correct"))

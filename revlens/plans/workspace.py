@@ -1,25 +1,25 @@
-"""Where jobs keep derived tables, the saved model and stream state.
+"""Where jobs keep derived tables, saved models and stream state.
 
-Derived data for one source folder lives under
-``<spark.checkpoint.dir>/revlens/<source key>/``; the key is a digest of the
-source path, a signature of its data (bytes, file count, newest change)
-and the library's own code.  New or changed source files, or a changed
-library, therefore never reuse a model or table derived from older data.
+Derived data for one source table lives under
+``<spark.checkpoint.dir>/revlens/<key>/``.  The key is a digest of the table's
+path, a signature of its data (bytes, file count, newest change) and the format
+of what is derived.  New reviews therefore never meet a model of older ones,
+while changes of other tables leave it in use.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-import revlens
 from revlens.session import ensure_checkpoint_dir, new_run_dir, source_key, work_dir
+from revlens.sources.tables import table_path
+
+#: Raise this when derived tables or models change their form or meaning.
+FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -27,37 +27,22 @@ class Workspace:
     root: str
 
     @property
-    def model(self) -> str:
-        return f"{self.root}/sentiment_model"
-
-    @property
-    def model_ready(self) -> str:
-        return f"{self.root}/sentiment_model_ready"
+    def runs(self) -> str:
+        """One folder per training run."""
+        return f"{self.root}/training_runs"
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A digest of the package's Python and SQL files."""
-    root = Path(revlens.__file__).parent
-    digest = hashlib.sha1(revlens.__version__.encode())
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(str(path.relative_to(root)).encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def data_signature(spark: SparkSession, source_dir: str) -> str:
-    """Total bytes, file count and newest modification time under a folder.
+def data_signature(spark: SparkSession, path: str) -> str:
+    """Total bytes, file count and newest modification time of a table.
 
     One summary call plus one listing of the top-level entries; no file is
     read.
     """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return "missing"
@@ -66,11 +51,11 @@ def data_signature(spark: SparkSession, source_dir: str) -> str:
     return f"{summary.getLength()}:{summary.getFileCount()}:{newest}"
 
 
-def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The workspace of ``source_dir`` for the current data and code."""
+def workspace(spark: SparkSession, source_dir: str, table: str = "reviews") -> Workspace:
+    """The workspace of what is derived from ``table`` as it is now."""
     ensure_checkpoint_dir(spark)
-    base = source_dir.split("#", 1)[0]
-    key = source_key(f"{source_dir}|{data_signature(spark, base)}|{code_fingerprint()}")
+    path = table_path(source_dir, table)
+    key = source_key(f"{path}|{data_signature(spark, path)}|{FORMAT}")
     return Workspace(f"{work_dir(spark)}/revlens/{key}")
 
 

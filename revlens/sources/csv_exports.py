@@ -68,6 +68,11 @@ def parse_body(body: str | None, columns: tuple[str, ...] = REVIEW_COLUMNS):
         yield record_no, len(fields), values, None
 
 
+#: Records per frame that a task hands on, so a large file needs no more memory.
+FRAME_RECORDS = 10_000
+PARSED_COLUMNS = ["export_id", "record_no", "field_count", *REVIEW_COLUMNS, "raw_fields"]
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
     for pdf in batches:
@@ -78,8 +83,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                        "raw_fields": fields}
                 row.update(values or {c: None for c in REVIEW_COLUMNS})
                 rows.append(row)
-        yield pd.DataFrame(rows, columns=["export_id", "record_no", "field_count",
-                                          *REVIEW_COLUMNS, "raw_fields"])
+                if len(rows) == FRAME_RECORDS:
+                    yield pd.DataFrame(rows, columns=PARSED_COLUMNS)
+                    rows = []
+        yield pd.DataFrame(rows, columns=PARSED_COLUMNS)
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:

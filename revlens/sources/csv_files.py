@@ -23,9 +23,13 @@ from revlens.schemas import REVIEW_COLUMNS
 
 def read_review_csv(spark: SparkSession, path: str | Sequence[str], rfc4180: bool = True,
                     columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
-    """Read CSV review files with a header; every column a string."""
+    """Read CSV review files with a header; every column a string.
+
+    All files of one call need the same header, in the same order; a file with
+    another one fails the read.  Read folders that differ one by one.
+    """
     reader = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("mode", "PERMISSIVE"))
+              .option("mode", "PERMISSIVE").option("enforceSchema", "false"))
     if rfc4180:
         reader = reader.option("escape", '"').option("multiLine", "true")
     df = reader.csv(path if isinstance(path, str) else list(path))

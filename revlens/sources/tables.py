@@ -15,33 +15,20 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
-               spread: bool = False) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet`` and bind it to the known schema.
 
     Columns are selected by name and cast to the declared types, so extra
-    columns are dropped and Parquet column pruning still applies.  With
-    ``spread`` the rows are balanced over the cores (see ``balanced``).
+    columns are dropped and Parquet column pruning still applies.
+    ``partitions`` deals the rows out anew, for a small file with work for many
+    cores; it costs a shuffle.
     """
     df = spark.read.parquet(table_path(source_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         df = df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                         for f in schema.fields])
-    return balanced(df) if spread else df
-
-
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan yields too few splits.
-
-    A small file with one row group is read by a single task, which leaves
-    text-heavy steps (cleaning, tokenising, fitting) on one core.  Large
-    inputs already have many more splits than cores, so for them this is a
-    no-op and adds no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def result_scan(spark: SparkSession, path: str,

@@ -8,13 +8,13 @@ pass ``processing_time="5 seconds"`` to keep a query running.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import messages as msg
 from revlens.operators import model as mdl
-from revlens.streaming.sinks import SnapshotRetention, read_latest_snapshot, write_batch
+from revlens.streaming.sinks import SnapshotRetention, batch_path, read_latest_snapshot, write_batch
 
 
 def _start(writer, checkpoint: str, processing_time: str | None,
@@ -55,35 +55,27 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
     """Score each message and append one prediction per message.
 
     The model is loaded by the caller once, before the stream starts.  Each
-    micro-batch is persisted, skipped when empty, scored once and written to
-    ``output/batch_id=N`` (and its size to ``batch_counts``); a retried batch
+    micro-batch is skipped when empty, else scored once, written to
+    ``output/batch_id=N`` and counted on the way (``batch_counts``); a retried batch
     overwrites its own folder, so a restart adds no rows and loses none.
     ``feed`` optionally receives each prediction as a JSON message.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Only the payload is used; caching the other topic columns would
-        # cost memory for nothing.
-        batch = batch.select("value").persist()
-        try:
-            rows = batch.count()
-            if rows == 0:
-                return
-            preds = score_messages(model, batch)
-            if feed:
-                preds = preds.persist()  # written twice: table and feed
-            write_batch(preds, output, batch_id)
-            if feed:
-                body = F.struct("order", "text", "score", "predicted_sentiment",
-                                "sentiment_value")
-                write_batch(preds.select(F.to_json(body, {"ignoreNullFields": "false"})
-                                         .alias("value")), feed, batch_id, fmt="text")
-                preds.unpersist()
-            if batch_counts:
-                spark = batch.sparkSession
-                write_batch(spark.createDataFrame([(rows,)], "rows bigint"),
-                            batch_counts, batch_id)
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        size = Observation()
+        preds = score_messages(model, batch.select("value")).observe(
+            size, F.count(F.lit(1)).alias("rows"))
+        write_batch(preds, output, batch_id)
+        if feed:  # from the stored predictions, so that nothing is scored twice
+            stored = spark.read.schema(preds.schema).parquet(batch_path(output, batch_id))
+            body = F.struct("order", "text", "score", "predicted_sentiment", "sentiment_value")
+            write_batch(stored.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value")),
+                        feed, batch_id, fmt="text")
+        if batch_counts:
+            write_batch(spark.createDataFrame([(size.get["rows"],)], "rows bigint"),
+                        batch_counts, batch_id)
 
     return _start(messages.writeStream.foreachBatch(handle), checkpoint, processing_time)
 

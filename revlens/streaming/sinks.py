@@ -46,18 +46,10 @@ class SnapshotRetention:
 
 def batch_ids(spark: SparkSession, output: str) -> list[int]:
     """Committed batch ids under ``output`` (folders with a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH_COL + "="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/{BATCH_COL}=*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(status.getPath().getParent().getName().split("=", 1)[1])
+                  for status in fs.globStatus(done) or [])
 
 
 def read_appended(spark: SparkSession, output: str, schema=None,
@@ -109,7 +101,7 @@ def read_latest_snapshot(spark: SparkSession, output: str, below: int | None = N
 
 def read_upserts(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """Latest value per key of an update-mode output written batch by batch."""
-    df = spark.read.parquet(output)
+    df = read_appended(spark, output, keep_batch_id=True)
     values = [c for c in df.columns if c not in keys and c != BATCH_COL]
     return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))

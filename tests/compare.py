@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("reviews", "review_exports", "review_messages", "replay_reviews",
-          "holdout_predictions", "prediction_log", "model_runs")
+          "holdout_predictions", "prediction_log", "model_runs", "scored_messages")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
