@@ -29,6 +29,9 @@ from revlens.llm.texts import ALPHANUMERIC, LOWER, hashes, slices, words
 LABELLED_ROWS = 20_000
 SHORTEST_TERM = 4
 LONGEST_TERM = 16
+#: Terms occur in at least this share of toxic documents.  Words that only some
+#: near copies of one toxic text have in common stay below it.
+LEAST_SHARE = 0.02
 #: Shorter terms are matched only as they are.
 SHORTEST_FUZZY = 5
 #: Words to each side in which other hits strengthen a hit.
@@ -207,7 +210,7 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> l
     for stem, t, c in found:
         share = t / (t + c)
         gain = t * math.log(share / rate) + (c and c * math.log((1 - share) / (1 - rate)))
-        if share > max(0.5, 2 * rate) and gain > math.log(20 * len(found)):
+        if t >= LEAST_SHARE * toxic and share > max(0.5, 2 * rate) and gain > math.log(20 * len(found)):
             sure.append((-round(share, 2), -t, -len(stem), stem, c))
     chosen: list[tuple[str, int, int]] = []
     for _, t, _, stem, c in sorted(sure):
@@ -222,14 +225,14 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, key: st
 
     ``labels`` has one row per ``key`` with ``label`` 0 or 1; others are
     ignored.  Of many labels about ``rows`` are used, chosen by a hash of the
-    key.  Without labels of both kinds the model has no terms.
+    key; copies of a text count once.  Without labels of both kinds the model has no terms.
     """
     known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label")).where(
         "key is not null and label in (0, 1)")
     share = max(1, -(-known.count() // rows))
     chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0)
     sample = stored(docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-                    .join(F.broadcast(chosen), "key"), "toxicity-sample")
+                    .join(F.broadcast(chosen), "key").dropDuplicates(["text", "label"]), "toxicity-sample")
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
