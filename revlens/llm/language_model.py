@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.stored import stored
+from revlens.llm.stored import stored, stored_by
 from revlens.llm.texts import LOWER, NOT_SPACE, hashes, mixed, slices, words
 
 BLOCK_BYTES = 8 << 20
@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
     kind = docs.select(key).schema[0].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
-    encoded = stored(rows.mapInArrow(_encode, ENCODED.format(key=kind)), "language-model")
+    encoded = stored_by(rows.mapInArrow(_encode, ENCODED.format(key=kind)), "block", "language-model")
     same = Window.partitionBy("hash")
     counted = (encoded.select("block", F.posexplode(F.arrays_zip("hashes", "counts")))
                .select("block", "pos", F.col("col.hashes").alias("hash"), F.col("col.counts").alias("count"))
