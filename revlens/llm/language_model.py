@@ -187,10 +187,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def first_guess(encoded: DataFrame) -> tuple[np.ndarray, HiddenMarkov]:
     """Frequent words and a first model, both from one block of the corpus."""
-    row = encoded.where(F.exists("learned", lambda x: x)).orderBy(F.xxhash64("block")).limit(1).toPandas()
-    if not len(row):
+    # The number comes first: sorting whole blocks would send one per task to the driver.
+    picked = encoded.where(F.exists("learned", lambda x: x)).select("block").orderBy(F.xxhash64("block")).first()
+    if picked is None:
         return np.zeros(0, np.int64), HiddenMarkov.guess()
-    row = row.iloc[0].to_dict()
+    row = encoded.where(F.col("block") == picked.block).toPandas().iloc[0].to_dict()
     counts, found = np.array(row["counts"]), np.array(row["hashes"], np.int64)
     top = np.argsort(-counts, kind="stable")[:FREQUENT]
     frequent = np.sort(found[top[counts[top] > 0]])
