@@ -1,6 +1,7 @@
 """Command-line entry points, for ``spark-submit -m``-style runs.
 
     python -m revlens train --source DIR --model PATH --output DIR
+    python -m revlens tune --source DIR --model PATH [--strengths 0 0.01 0.1]
     python -m revlens train-from-exports --source DIR --model PATH --output DIR
     python -m revlens land --source DIR --output DIR
     python -m revlens land-folder --input DIR --output DIR
@@ -32,6 +33,11 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--model", required=True)
     t.add_argument("--output", required=True)
 
+    tu = sub.add_parser("tune", help="choose the regularisation strength and save that model")
+    tu.add_argument("--source", required=True)
+    tu.add_argument("--model", required=True)
+    tu.add_argument("--strengths", type=float, nargs="+", default=[0.0, 0.001, 0.01, 0.1])
+
     te = sub.add_parser("train-from-exports", help="train straight from raw CSV exports")
     te.add_argument("--source", help="folder holding review_exports.parquet")
     te.add_argument("--input", help="folder of raw CSV export files")
@@ -89,6 +95,8 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "train":
         training.train_sentiment_model(spark, args.source, args.model, args.output).show()
+    elif args.command == "tune":
+        training.tune_sentiment_model(spark, args.source, args.strengths, args.model).show()
     elif args.command == "train-from-exports":
         if args.input:
             exports.train_from_export_folder(spark, args.input, args.model, args.output).show()

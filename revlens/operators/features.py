@@ -192,12 +192,17 @@ def token_buckets(tokens: DataFrame, token_col: str = "token",
     return hashed.withColumn("bucket", vector_entries("_vec")[0]["bucket"]).drop("_one", "_vec")
 
 
-def bucket_collisions(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Buckets shared by two or more distinct tokens, with total occurrences."""
+def token_occurrences(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """(token, occurrences, bucket) of every distinct token."""
     per_token = (tokenized.select(explode_tokens("filtered").alias("token"))
                  .where(F.col("token").isNotNull())
                  .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
-    return (token_buckets(per_token, "token", num_features)
+    return token_buckets(per_token, "token", num_features)
+
+
+def bucket_collisions(tokenized: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Buckets shared by two or more distinct tokens, with total occurrences."""
+    return (token_occurrences(tokenized, num_features)
             .groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("distinct_tokens"),
                  F.sum("occurrences").alias("occurrences"))

@@ -75,12 +75,20 @@ def check_classes(train: DataFrame, n_classes: int = len(CLASS_NAMES)) -> None:
 
 def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
         stop_words: list[str] | None = None) -> PipelineModel:
-    """Fit on rows with ``clean_text`` and ``label``; returns the full pipeline.
+    """Fit on rows with ``clean_text`` and ``label``; returns the full pipeline."""
+    return fit_each(train, [0.0], num_features, max_iter, stop_words)[0]
 
-    Training text is already clean, so the stateless token stages run once
-    on it and their output is persisted for the IDF pass; the weighted
-    vectors are then persisted for the regression's passes.  The returned model has the cleaner in
-    front, so it scores raw text exactly as it was trained.
+
+def fit_each(train: DataFrame, strengths: list[float], num_features: int = NUM_FEATURES,
+             max_iter: int = 10, stop_words: list[str] | None = None) -> list[PipelineModel]:
+    """Fit one pipeline per regularisation strength on the same features.
+
+    The penalty is ``strength / 2`` times the sum of squared weights of the
+    standardised features.  Training text is already clean, so the stateless
+    token stages run once on it and their output is persisted for the IDF pass;
+    the weighted vectors are then persisted for the passes of all regressions.
+    The returned models have the cleaner in front, so they score raw text
+    exactly as they were trained.
     """
     cleaner, tokens, idf, lr = _stages(num_features, max_iter, stop_words)
     rows = train.select(F.col("clean_text").alias("rv_clean"), "label")
@@ -96,12 +104,12 @@ def fit(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = 10,
         features = features.persist(StorageLevel.MEMORY_AND_DISK)
         features.count()
         tf.unpersist()
-        lr_model = lr.fit(features)
+        fitted = [lr.fit(features, {lr.regParam: strength}) for strength in strengths]
     finally:
         tf.unpersist()
         if features is not None:
             features.unpersist()
-    return PipelineModel(stages=[cleaner, *tokens, idf_model, lr_model])
+    return [PipelineModel(stages=[cleaner, *tokens, idf_model, lr_model]) for lr_model in fitted]
 
 
 def save(model: PipelineModel, path: str) -> None:
@@ -179,6 +187,23 @@ def predict(model: PipelineModel, rows: DataFrame, text_col: str = "text",
     return _staged(model, rows, text_col, keep, clean).select(*keep, "prediction")
 
 
+def accuracies(models: list[PipelineModel], rows: DataFrame) -> list[float | None]:
+    """The share of rows that each model classifies right, in one pass.
+
+    The models come from one ``fit_each``, so they share all stages but the
+    last.  ``rows`` has ``clean_text`` and ``label``; without rows the result
+    is None for each.
+    """
+    scored = PipelineModel(stages=models[0].stages[1:-1]).transform(
+        rows.select(F.col("clean_text").alias("rv_clean"), "label"))
+    for k, model in enumerate(models):
+        lr = model.stages[-1]
+        scored = lr.transform(scored, {lr.predictionCol: f"rv_class_{k}", lr.rawPredictionCol: "",
+                                       lr.probabilityCol: ""})
+    return list(scored.agg(*[F.avg((F.col(f"rv_class_{k}") == F.col("label")).cast("int"))
+                             for k in range(len(models))]).first())
+
+
 def split_accuracy(scored: DataFrame) -> DataFrame:
     """Per split: rows, correct predictions and accuracy."""
     return (scored.groupBy("split")
@@ -203,3 +228,17 @@ def coefficients(model: PipelineModel) -> DataFrame:
              [float(x) for x in matrix[c]]) for c in range(matrix.shape[0])]
     return spark.createDataFrame(
         rows, "label double, class string, intercept double, weights array<double>")
+
+
+def bucket_effects(model: PipelineModel) -> DataFrame:
+    """(bucket, w_negatif, w_neutre, w_positif) for every feature bucket.
+
+    What one occurrence of a term in the bucket adds to each class's linear
+    score, less the mean over the classes.  The size is the feature width.
+    """
+    from pyspark.sql import SparkSession
+    added = model.stages[-1].coefficientMatrix.toArray() * model.stages[-2].idf.toArray()
+    added = (added - added.mean(axis=0)).T.tolist()
+    names = ", ".join(f"w_{CLASS_NAMES[c]} double" for c in range(len(CLASS_NAMES)))
+    return SparkSession.getActiveSession().createDataFrame(
+        [(bucket, *weights) for bucket, weights in enumerate(added)], f"bucket int, {names}")

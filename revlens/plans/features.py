@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import features as fe
+from revlens.operators import model as mdl
 from revlens.plans.preparation import prepared, split_table
+from revlens.plans.training import saved_model
 from revlens.plans.workspace import build_lock, workspace
 from revlens.session import path_exists
 from revlens.sources.tables import replace_table
@@ -56,6 +58,18 @@ def bucket_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return fe.bucket_collisions(token_features(spark, source_dir))
 
 
+def term_sentiment_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each token pushes the saved classifier towards each class.
+
+    Tokens that share a bucket have equal weights.  The weights have one row
+    per bucket, a size fixed by the feature width, so they are broadcast.
+    """
+    effects = mdl.bucket_effects(saved_model(spark, source_dir))
+    tokens = fe.token_occurrences(token_features(spark, source_dir))
+    return (tokens.join(F.broadcast(effects), "bucket")
+            .select("token", "bucket", "occurrences", "w_negatif", "w_neutre", "w_positif"))
+
+
 def top_terms_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k tokens in most rows of each class, ranked."""
     return fe.top_terms(token_features(spark, source_dir), k)

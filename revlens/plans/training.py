@@ -20,7 +20,7 @@ from revlens.operators import model as mdl
 from revlens.operators import prepare as prep
 from revlens.operators import results as res
 from revlens.operators import split as sp
-from revlens.plans.workspace import Workspace, build_lock, workspace
+from revlens.plans.workspace import Workspace, build_lock, run_dir, workspace
 from revlens.session import folder_names, path_exists
 from revlens.sources.tables import read_table, replace_table, result_scan
 
@@ -136,6 +136,29 @@ def fit_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return mdl.coefficients(mdl.fit(train_rows))
 
 
+def tune_sentiment_model(spark: SparkSession, source_dir: str,
+                         strengths: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1),
+                         model_path: str | None = None) -> DataFrame:
+    """Choose the regularisation strength with the best validation accuracy.
+
+    One row per strength; ties go to the smallest.  Only the chosen model is
+    measured on the test rows.  It is saved to ``model_path``, by default to a
+    new folder, and doesn't replace the model in use.
+    """
+    from revlens.plans.preparation import split_prepared_reviews
+    strengths = sorted(set(map(float, strengths)))
+    split_rows = split_prepared_reviews(spark, source_dir)
+    models = mdl.fit_each(split_rows.where(F.col("split") == "train"), strengths)
+    found = mdl.accuracies(models, split_rows.where(F.col("split") == "validation"))
+    best = max(range(len(models)), key=lambda k: (found[k] or 0.0, -k))
+    mdl.save(models[best], model_path or run_dir(spark, "tuned_model"))
+    test = mdl.accuracies([models[best]], split_rows.where(F.col("split") == "test"))[0]
+    return spark.createDataFrame(
+        [(strength, found[k], k == best, test if k == best else None)
+         for k, strength in enumerate(strengths)],
+        "strength double, val_accuracy double, chosen boolean, test_accuracy double")
+
+
 def score_prepared_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class probabilities and prediction of every prepared review."""
     out = trained(spark, source_dir)

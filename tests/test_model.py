@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from revlens.operators import model as mdl
-from revlens.plans import preparation, training
+from revlens.plans import features, preparation, training
 from tests.conftest import data_dir
 
 
@@ -165,3 +165,33 @@ def test_skipping_the_cleaner_on_clean_text_changes_nothing(spark, trained):
     fast = mdl.score(model, sample, keep=["Id", "split"])
     full = mdl.score(model, sample, keep=["Id", "split"], text_is_clean=False)
     assert sorted(fast.collect()) == sorted(full.collect())
+
+
+def test_term_weights_explain_the_probabilities(spark):
+    source = data_dir("sf0.001")
+    weights = {r.token: r for r in features.term_sentiment_weights(spark, source).collect()}
+    assert all(abs(r.w_negatif + r.w_neutre + r.w_positif) < 1e-9 for r in weights.values())
+    lists = {r.Id: r.filtered for r in features.tokenize_reviews(spark, source).collect()}
+    assert sum(r.occurrences for r in weights.values()) == sum(
+        len(r.filtered) for r in features.tokenize_reviews(spark, source).collect())
+    constants = [np.log(r.p_positif / r.p_negatif)
+                 - sum(weights[t].w_positif - weights[t].w_negatif for t in lists[r.Id])
+                 for r in training.score_prepared_reviews(spark, source).collect()
+                 if r.p_positif > 1e-12 and r.p_negatif > 1e-12]
+    assert len(constants) > 100 and np.ptp(constants) < 1e-3
+
+
+def test_tuning_chooses_on_validation_rows_and_saves_that_model(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    path = f"{scratch_dir}/tuned"
+    rows = training.tune_sentiment_model(spark, source, (0.1, 0.0), path).collect()
+    assert [r.strength for r in rows] == [0.0, 0.1]
+    chosen, = [r for r in rows if r.chosen]
+    assert chosen.val_accuracy == max(r.val_accuracy for r in rows)
+    assert [r.test_accuracy is None for r in rows] == [not r.chosen for r in rows]
+    scored = mdl.score(mdl.load(path), preparation.split_table(spark, source), keep=["split", "label"])
+    again = {r.split: r.accuracy for r in mdl.split_accuracy(scored).collect()}
+    assert again["validation"] == pytest.approx(chosen.val_accuracy)
+    assert again["test"] == pytest.approx(chosen.test_accuracy)
+    plain = {r.split: r.accuracy for r in training.evaluate_split_accuracy(spark, source).collect()}
+    assert plain["validation"] == pytest.approx(rows[0].val_accuracy)
