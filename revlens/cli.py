@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     ss.add_argument("--trigger", help='processing-time trigger such as "5 seconds"')
     ss.add_argument("--batch-counts")
     ss.add_argument("--feed", help="folder that gets each prediction as a JSON message")
+    ss.add_argument("--running", help="folder of running tables to keep current; pass it to report live")
     ss.add_argument("--max-per-trigger", type=int)
 
     rt = sub.add_parser("running-tables", help="keep the live report's tables current")
@@ -154,7 +155,7 @@ def _score_stream(spark, args) -> None:
                                 max_files_per_trigger=args.max_per_trigger)
     query = sq.start_scoring(stream, model, args.output, args.checkpoint,
                              batch_counts=args.batch_counts, processing_time=args.trigger,
-                             feed=args.feed)
+                             feed=args.feed, running=args.running)
     sq.run_to_end(query)
 
 

@@ -54,6 +54,33 @@ def score_review_stream(spark: SparkSession, source_dir: str, output: str | None
     return read_appended(spark, out, schema=PREDICTION_DDL)
 
 
+def start_live_scoring(spark: SparkSession, source_dir: str, folder: str,
+                       model_path: str | None = None, processing_time: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Score the review topic and keep the live report current, in one stream.
+
+    ``folder`` gets ``predictions``, ``feed`` (each prediction as a JSON
+    message), the report's tables under ``running`` and the checkpoint.
+    Starting again with the same folder goes on where the stream stopped.
+    """
+    model = mdl.load(model_path or training.trained(spark, source_dir).model)
+    stream = message_stream(spark, table_path(source_dir, "review_messages"),
+                            max_files_per_trigger=max_files_per_trigger)
+    return sq.start_scoring(stream, model, f"{folder}/predictions", f"{folder}/checkpoint",
+                            processing_time=processing_time, feed=f"{folder}/feed",
+                            running=f"{folder}/running")
+
+
+def live_scoring_run(spark: SparkSession, source_dir: str, folder: str | None = None,
+                     model_path: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score all messages that are there; the live report over their predictions."""
+    folder = folder or run_dir(spark, "live_scoring")
+    sq.run_to_end(start_live_scoring(spark, source_dir, folder, model_path,
+                                     max_files_per_trigger=max_files_per_trigger))
+    return live_report_from_running(spark, *(f"{folder}/running/{t}" for t in ("totals", "latest", "recent")))
+
+
 def stream_batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages handled per micro-batch of the scoring stream, from its table."""
     base = run_dir(spark, "stream_batch_counts")

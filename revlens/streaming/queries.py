@@ -7,6 +7,10 @@ pass ``processing_time="5 seconds"`` to keep a query running.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,8 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revlens.operators import messages as msg
 from revlens.operators import model as mdl
+from revlens.operators import reports as rp
+from revlens.schemas import PREDICTION_LOG
 from revlens.streaming.sinks import SnapshotRetention, batch_path, read_latest_snapshot, write_batch
 
+TOTALS_DDL = "total bigint, positif bigint, neutre bigint, negatif bigint"
+TRACE_DDL = "order bigint, sentiment_value int"
+
 
 def _start(writer, checkpoint: str, processing_time: str | None,
            name: str | None = None) -> StreamingQuery:
@@ -51,15 +60,19 @@ def score_messages(model: PipelineModel, messages: DataFrame,
 
 def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkpoint: str,
                   batch_counts: str | None = None, processing_time: str | None = None,
-                  feed: str | None = None) -> StreamingQuery:
+                  feed: str | None = None, running: str | None = None) -> StreamingQuery:
     """Score each message and append one prediction per message.
 
     The model is loaded by the caller once, before the stream starts.  Each
     micro-batch is skipped when empty, else scored once, written to
     ``output/batch_id=N`` and counted on the way (``batch_counts``); a retried batch
     overwrites its own folder, so a restart adds no rows and loses none.
-    ``feed`` optionally receives each prediction as a JSON message.
+    ``feed`` optionally receives each prediction as a JSON message; a batch
+    that it can't take is logged and scoring goes on.  ``running`` optionally
+    names a folder whose live report tables follow every batch.
     """
+    tables = RunningReport(running) if running else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -68,11 +81,17 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
         preds = score_messages(model, batch.select("value")).observe(
             size, F.count(F.lit(1)).alias("rows"))
         write_batch(preds, output, batch_id)
-        if feed:  # from the stored predictions, so that nothing is scored twice
-            stored = spark.read.schema(preds.schema).parquet(batch_path(output, batch_id))
+        # What follows reads the stored predictions, so that nothing is scored twice.
+        stored = spark.read.schema(preds.schema).parquet(batch_path(output, batch_id))
+        if tables:
+            tables.update(stored, batch_id)
+        if feed:
             body = F.struct("order", "text", "score", "predicted_sentiment", "sentiment_value")
-            write_batch(stored.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value")),
-                        feed, batch_id, fmt="text")
+            try:
+                write_batch(stored.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value")),
+                            feed, batch_id, fmt="text")
+            except (PySparkException, Py4JError):
+                logging.getLogger(__name__).exception("batch %d did not reach the feed %s", batch_id, feed)
         if batch_counts:
             write_batch(spark.createDataFrame([(size.get["rows"],)], "rows bigint"),
                         batch_counts, batch_id)
@@ -80,6 +99,59 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
     return _start(messages.writeStream.foreachBatch(handle), checkpoint, processing_time)
 
 
+class NewestRows:
+    """A snapshot table of the ``n`` first rows by ``ranking``.
+
+    Snapshot N comes from the one before and the rows of batch N, so a retried
+    batch gives the same snapshot.  Older ones written by this run are pruned.
+    """
+
+    def __init__(self, output: str, columns: list[str], ranking: list, schema, n: int):
+        self.output, self.columns, self.ranking, self.schema, self.n = output, columns, ranking, schema, n
+        self.retention = SnapshotRetention(output)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*self.columns).orderBy(*self.ranking).limit(self.n)
+        previous = read_latest_snapshot(spark, self.output, below=batch_id, schema=self.schema)
+        if previous is not None:
+            rows = previous.unionByName(rows).orderBy(*self.ranking).limit(self.n)
+        write_batch(rows.coalesce(1), self.output, batch_id)
+        self.retention.written_batch(spark, batch_id)
+
+
+def _newest(output: str, columns: list[str], schema, n: int) -> NewestRows:
+    return NewestRows(output, columns, [F.desc("order"), F.desc("_id")], schema, n)
+
+
+def _trace(output: str, n: int) -> NewestRows:
+    return NewestRows(output, ["order", "sentiment_value"],
+                      [F.desc("order"), F.asc("sentiment_value")], TRACE_DDL, n)
+
+
+class RunningReport:
+    """The live report's ``totals``, ``latest`` and ``recent`` tables in a folder,
+    brought up to date from each batch of new predictions."""
+
+    def __init__(self, folder: str, n: int = 100):
+        self.totals = f"{folder}/totals"
+        self.retention = SnapshotRetention(self.totals)
+        self.lists = [_newest(f"{folder}/latest", PREDICTION_LOG.fieldNames(), PREDICTION_LOG, n),
+                      _trace(f"{folder}/recent", n)]
+
+    def update(self, predictions: DataFrame, batch_id: int) -> None:
+        # Predictions have no id yet; a digest of the whole row settles ties alike on every retry.
+        rows = predictions.withColumn("_id", F.md5(F.to_json(F.struct(*predictions.columns))))
+        for table in self.lists:
+            table.update(rows, batch_id)
+        counts = rp.sentiment_totals(predictions)
+        previous = read_latest_snapshot(predictions.sparkSession, self.totals, below=batch_id, schema=TOTALS_DDL)
+        if previous is not None:
+            counts = previous.unionByName(counts).agg(*[F.sum(c).alias(c) for c in counts.columns])
+        write_batch(counts.coalesce(1), self.totals, batch_id)
+        self.retention.written_batch(predictions.sparkSession, batch_id)
+
+
 def start_running_totals(log: DataFrame, output: str, checkpoint: str,
                          processing_time: str | None = None) -> StreamingQuery:
     """Keep (total, positif, neutre, negatif) current without recounting.
@@ -118,23 +190,13 @@ def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int =
     (order, sentiment_value) ranked with ties by class code, the recent
     trace's own order, so both live lists stay exact.
     """
-    schema = log.schema
-    rankings = [(output, log.columns, [F.desc("order"), F.desc("_id")],
-                 SnapshotRetention(output), schema)]
+    tables = [_newest(output, log.columns, log.schema, n)]
     if recent_output:
-        rankings.append((recent_output, ["order", "sentiment_value"],
-                         [F.desc("order"), F.asc("sentiment_value")],
-                         SnapshotRetention(recent_output),
-                         "order bigint, sentiment_value int"))
+        tables.append(_trace(recent_output, n))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for out, cols, ranking, retention, snap_schema in rankings:
-            current = batch.select(*cols).orderBy(*ranking).limit(n)
-            previous = read_latest_snapshot(spark, out, below=batch_id, schema=snap_schema)
-            merged = current if previous is None else previous.unionByName(current)
-            write_batch(merged.orderBy(*ranking).limit(n).coalesce(1), out, batch_id)
-            retention.written_batch(spark, batch_id)
+        for table in tables:
+            table.update(batch, batch_id)
 
     return _start(log.writeStream.foreachBatch(handle), checkpoint, processing_time)
 

@@ -14,6 +14,7 @@ from revlens.plans import preparation, streams
 from revlens.sources import csv_exports as cx
 from revlens.sources.tables import read_table
 from revlens.streaming.queries import score_messages
+from revlens.streaming.sinks import read_appended
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -196,3 +197,32 @@ def test_live_lists_exact_when_ties_straddle_the_cut_off(spark, scratch_dir):
     want = rp.live_report(spark.createDataFrame(rows, PREDICTION_LOG), 2, 2).first()
     assert tuple(got) == tuple(want)
     assert [r["sentiment_value"] for r in got["recent"]] == [0, 1]
+
+
+def test_live_scoring_keeps_the_report_current_over_stops_and_a_broken_feed(spark, scratch_dir, model_path):
+    source, folder = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "live")
+    table = os.path.join(source, "review_messages.parquet")
+    messages = read_table(spark, data_dir("sf0.001"), "review_messages")
+    _write_parts(messages.where("partition = 0"), table, 2, "offset")
+
+    def check(report, expected):
+        stored = read_appended(spark, f"{folder}/predictions", schema=streams.PREDICTION_DDL)
+        assert stored.count() == expected.count()
+        fresh = rp.live_report(stored.withColumn("_id", F.lit(""))).first()
+        row = report.first()
+        assert row[:4] == fresh[:4] and row.recent == fresh.recent
+        assert [r.order for r in row.latest] == [r.order for r in fresh.latest]
+
+    query = streams.start_live_scoring(spark, source, folder, model_path, processing_time="1 second",
+                                       max_files_per_trigger=1)
+    query.processAllAvailable()
+    check(streams.live_report_from_running(spark, *(f"{folder}/running/{t}" for t in ("totals", "latest", "recent"))),
+          messages.where("partition = 0"))
+    query.stop()
+    assert spark.read.text(f"{folder}/feed").count() == messages.where("partition = 0").count()
+
+    os.rename(f"{folder}/feed", f"{folder}/earlier_feed")
+    with open(f"{folder}/feed", "w") as blocked:  # a file where the feed's folder should be
+        blocked.write("")
+    _write_parts(messages.where("partition != 0"), table, 2, "offset")
+    check(streams.live_scoring_run(spark, source, folder, model_path), messages)
