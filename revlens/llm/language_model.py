@@ -35,11 +35,11 @@ CLASSES = FREQUENT + ENDINGS + 1
 END_WORD = np.uint64(0)
 #: For training, long texts are cut into segments of this many tokens.
 SEGMENT = 256
-#: Passes over a sample of this many tokens give training its first guess.
+#: Passes over a sample of about this many tokens give training its first guess.
 SAMPLE_TOKENS = 200_000
 SAMPLE_PASSES = 30
 
-ENCODED = ("block bigint, keys array<{key}>, learned array<boolean>, sizes array<bigint>, "
+ENCODED = ("block bigint, keys array<{key}>, learned array<boolean>, marks array<bigint>, sizes array<bigint>, "
            "tokens binary, hashes array<bigint>, endings array<int>, counts array<bigint>")
 
 
@@ -63,10 +63,10 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             one = lambda values, kind: pa.array([values], pa.list_(kind))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.array([rows.column("key").to_pylist()], pa.list_(rows.schema.field("key").type)),
-                 one(learned, pa.bool_()), one(sizes, pa.int64()),
+                 one(learned, pa.bool_()), one(rows.column("mark").to_numpy(), pa.int64()), one(sizes, pa.int64()),
                  pa.array([tokens.astype("<u4").tobytes()], pa.binary()), one(known.view(np.int64), pa.int64()),
                  one(ending[where], pa.int32()), one(counts, pa.int64())],
-                ["block", "keys", "learned", "sizes", "tokens", "hashes", "endings", "counts"])
+                ["block", "keys", "learned", "marks", "sizes", "tokens", "hashes", "endings", "counts"])
             block += 1
 
 
@@ -76,6 +76,7 @@ class Block:
 
     keys: pa.Array
     learned: np.ndarray
+    marks: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
     classes: np.ndarray
@@ -90,7 +91,8 @@ class Block:
         own = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
         own &= ending < ENDINGS
         total = np.array(row["totals"], np.int64)
-        return cls(row["keys"], np.array(row["learned"], bool), np.array(row["sizes"], np.int64),
+        return cls(row["keys"], np.array(row["learned"], bool), np.array(row["marks"], np.int64),
+                   np.array(row["sizes"], np.int64),
                    np.frombuffer(row["tokens"], "<u4").astype(np.int64),
                    np.where(own, ENDINGS + 1 + at, ending), total >> 1, total & 1)
 
@@ -185,24 +187,45 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                    else value.values.to_numpy(zero_copy_only=False) for name, value in row.items()}
 
 
-def first_guess(encoded: DataFrame) -> tuple[np.ndarray, HiddenMarkov]:
-    """Frequent words and a first model, both from one block of the corpus."""
-    # The number comes first: sorting whole blocks would send one per task to the driver.
-    picked = encoded.where(F.exists("learned", lambda x: x)).select("block").orderBy(F.xxhash64("block")).first()
-    if picked is None:
-        return np.zeros(0, np.int64), HiddenMarkov.guess()
-    row = encoded.where(F.col("block") == picked.block).toPandas().iloc[0].to_dict()
-    counts, found = np.array(row["counts"]), np.array(row["hashes"], np.int64)
-    top = np.argsort(-counts, kind="stable")[:FREQUENT]
-    frequent = np.sort(found[top[counts[top] > 0]])
-    block = Block.read(row | {"totals": counts * 2}, frequent)
-    begins, sizes = segments(block)
-    chosen = np.random.default_rng(1).permutation(len(sizes))
-    chosen = np.sort(chosen[np.cumsum(sizes[chosen]) <= max(SAMPLE_TOKENS, sizes[0])])
-    model, seen = HiddenMarkov.guess(), block.classes[block.tokens]
-    for _ in range(SAMPLE_PASSES):
-        model = HiddenMarkov.from_counts(model.expected(seen, begins[chosen], sizes[chosen]))
-    return frequent, model
+def frequent_words(corpus: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that occur most often in all training texts."""
+    # Each word has its total in every block that holds it, and an odd one in the first.
+    top = (corpus.select(F.explode(F.arrays_zip("hashes", "totals")).alias("word")).select("word.*")
+           .where((F.col("totals") % 2 == 1) & (F.col("totals") > 1) & (F.col("hashes") != int(END_WORD)))
+           .orderBy(F.desc("totals"), "hashes").limit(FREQUENT).collect())
+    return np.sort(np.array([r.hashes for r in top], np.int64))
+
+
+def first_guess(corpus: DataFrame, frequent: np.ndarray) -> HiddenMarkov:
+    """A first model, from segments that a hash draws from all training texts."""
+    total = (corpus.select(F.explode(F.arrays_zip("learned", "sizes")).alias("text"))
+             .where("text.learned").agg(F.sum("text.sizes")).first()[0])
+    if not total:
+        return HiddenMarkov.guess()
+    share = SAMPLE_TOKENS / total
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block.read(row, frequent)
+            begins, sizes = segments(block)
+            first = np.cumsum(block.sizes) - block.sizes
+            text = np.searchsorted(first, begins, "right") - 1
+            part = ((begins - first[text]) // SEGMENT).astype(np.uint64)
+            mark = mixed(block.marks[text].view(np.uint64) + mixed(part + np.uint64(1)))
+            drawn = np.flatnonzero((mark >> np.uint64(11)) * 2.0 ** -53 < share)
+            seen = [block.classes[block.tokens[a:a + n]] for a, n in zip(begins[drawn], sizes[drawn])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mark[drawn].view(np.int64)), pa.array(seen, pa.list_(pa.int32()))], ["mark", "seen"])
+
+    # Rows that repeat a key and its text have the same marks; they count once here.
+    sample = corpus.mapInArrow(draw, "mark bigint, seen array<int>").dropDuplicates(["mark"]).collect()
+    sample.sort(key=lambda r: (-len(r.seen), r.mark))
+    sizes = np.array([len(r.seen) for r in sample], np.int64)
+    seen = np.array([c for r in sample for c in r.seen], np.int64)
+    model = HiddenMarkov.guess()
+    for _ in range(SAMPLE_PASSES if len(sample) else 0):
+        model = HiddenMarkov.from_counts(model.expected(seen, np.cumsum(sizes) - sizes, sizes))
+    return model
 
 
 def baum_welch(corpus: DataFrame, frequent: np.ndarray, model: HiddenMarkov) -> np.ndarray:
@@ -239,7 +262,8 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
     """
     kind = docs.select(key).schema[0].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"),
-                       F.coalesce(learned, F.lit(False)).alias("learned"))
+                       F.coalesce(learned, F.lit(False)).alias("learned"),
+                       F.xxhash64(docs[key], docs[text].cast("string")).alias("mark"))
     encoded = stored_by(rows.mapInArrow(_encode, ENCODED.format(key=kind)), "block", "language-model")
     same = Window.partitionBy("hash")
     counted = (encoded.select("block", F.posexplode(F.arrays_zip("hashes", "counts")))
@@ -250,7 +274,8 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
         F.array_sort(F.collect_list(F.struct("pos", "total"))).alias("totals"))
     corpus = stored(encoded.drop("counts").join(totals.select("block", "totals.total"), "block")
                     .withColumnRenamed("total", "totals"), "language-model")
-    frequent, model = first_guess(encoded)
+    frequent = frequent_words(corpus)
+    model = first_guess(corpus, frequent)
     for _ in range(PASSES):
         counts = baum_welch(corpus, frequent, model)
         model = HiddenMarkov.from_counts(counts[:-CLASSES])

@@ -186,6 +186,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
         len((t or "").split()) + 1 for k, t in enumerate(texts) if k % 5)
 
 
+def test_language_model_learns_from_all_texts_wherever_they_lie(spark):
+    # Made up: two languages, one after the other.
+    rng = random.Random(5)
+    tongues = [["".join(rng.choice(letters) for _ in range(4)) for _ in range(80)] for letters in ("abcde", "vwxyz")]
+    docs = frame(spark, [" ".join(rng.choice(tongues[k // 100]) for _ in range(40)) for k in range(200)])
+    one, many = (rows(language_model.score_texts(docs.repartitionByRange(parts, "doc_id"), F.col("doc_id") % 5 != 0))
+                 for parts in (1, 4))
+    assert [many[k].score for k in range(200)] == pytest.approx([one[k].score for k in range(200)], rel=1e-6)
+
+
 def test_quality_follows_text_and_site(spark):
     # Made up: prose, and junk of one repeated word.
     rng = random.Random(9)
