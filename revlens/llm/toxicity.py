@@ -32,6 +32,9 @@ LONGEST_TERM = 16
 #: Terms occur in at least this share of toxic documents.  Words that only some
 #: near copies of one toxic text have in common stay below it.
 LEAST_SHARE = 0.02
+#: The odds that a document with a term is toxic are at least so many times those
+#: of any document.  Unlike a share, this means the same at every toxic rate.
+LEAST_ODDS = 8
 #: Shorter terms are matched only as they are.
 SHORTEST_FUZZY = 5
 #: Words to each side in which other hits strengthen a hit.
@@ -210,7 +213,7 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> l
     for stem, t, c in found:
         share = t / (t + c)
         gain = t * math.log(share / rate) + (c and c * math.log((1 - share) / (1 - rate)))
-        if t >= LEAST_SHARE * toxic and share > max(0.5, 2 * rate) and gain > math.log(20 * len(found)):
+        if t >= LEAST_SHARE * toxic and t * clean > LEAST_ODDS * c * toxic and gain > math.log(20 * len(found)):
             sure.append((-round(share, 2), -t, -len(stem), stem, c))
     chosen: list[tuple[str, int, int]] = []
     for _, t, _, stem, c in sorted(sure):
@@ -240,10 +243,10 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, key: st
     counts = (sample.mapInArrow(_beginnings, "stem string, toxic bigint, clean bigint")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where("toxic >= 3"))
-    found = [tuple(r) for r in counts.where("toxic > clean").collect()]
+    found = [tuple(r) for r in counts.where(F.col("toxic") * clean > F.col("clean") * toxic).collect()]
     terms = choose_terms(found, toxic, clean)
     if not terms:
-        return ToxicityModel([], base=math.log(toxic / clean))
+        return ToxicityModel([])  # without evidence no document is called toxic
     model = ToxicityModel([t for t, _, _ in terms])
     hits = _with_hits(sample, model.terms, "label int").where("size(hits) > 0").collect()
     odds = math.log(toxic / clean)

@@ -169,6 +169,18 @@ def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     assert toxicity.score_toxicity(frame(spark, new), nothing).count() == 5
 
 
+@pytest.mark.parametrize("toxic_of_ten", [5, 8])
+def test_toxicity_is_learned_where_half_or_most_labels_are_toxic(spark, toxic_of_ten):
+    # Made up: an invented insult stands for a real one.
+    rng = random.Random(3)
+    plain = ["".join(rng.choice("aeiounrst") for _ in range(6)) for _ in range(60)]
+    toxic = [int(k % 10 < toxic_of_ten) for k in range(400)]
+    texts = [" ".join([*(rng.choice(plain) for _ in range(30)), *["blorgface"] * t]) for t in toxic]
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id bigint, toxic int")
+    got = rows(toxicity.score_toxicity(frame(spark, texts), toxicity.learn(frame(spark, texts), labels)))
+    assert [got[k].predicted for k in range(400)] == toxic
+
+
 def _bytes(text):
     import numpy as np
     data = np.frombuffer(text.encode(), np.uint8)
