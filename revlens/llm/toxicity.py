@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.near_duplicates import find_near_copies
 from revlens.llm.stored import stored
 from revlens.llm.texts import ALPHANUMERIC, LOWER, hashes, slices, words
 
@@ -29,9 +30,6 @@ from revlens.llm.texts import ALPHANUMERIC, LOWER, hashes, slices, words
 LABELLED_ROWS = 20_000
 SHORTEST_TERM = 4
 LONGEST_TERM = 16
-#: Terms occur in at least this share of toxic documents.  Words that only some
-#: near copies of one toxic text have in common stay below it.
-LEAST_SHARE = 0.02
 #: The odds that a document with a term is toxic are at least so many times those
 #: of any document.  Unlike a share, this means the same at every toxic rate.
 LEAST_ODDS = 8
@@ -213,7 +211,7 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> l
     for stem, t, c in found:
         share = t / (t + c)
         gain = t * math.log(share / rate) + (c and c * math.log((1 - share) / (1 - rate)))
-        if t >= LEAST_SHARE * toxic and t * clean > LEAST_ODDS * c * toxic and gain > math.log(20 * len(found)):
+        if t * clean > LEAST_ODDS * c * toxic and gain > math.log(20 * len(found)):
             sure.append((-round(share, 2), -t, -len(stem), stem, c))
     chosen: list[tuple[str, int, int]] = []
     for _, t, _, stem, c in sorted(sure):
@@ -228,14 +226,21 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, key: st
 
     ``labels`` has one row per ``key`` with ``label`` 0 or 1; others are
     ignored.  Of many labels about ``rows`` are used, chosen by a hash of the
-    key; copies of a text count once.  Without labels of both kinds the model has no terms.
+    key; copies and near copies of a text with the same label count once, so that
+    words which only they share are no terms.  Without labels of both kinds the
+    model has no terms.
     """
     known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label")).where(
         "key is not null and label in (0, 1)")
     share = max(1, -(-known.count() // rows))
     chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(share)) == 0)
     sample = stored(docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-                    .join(F.broadcast(chosen), "key").dropDuplicates(["text", "label"]), "toxicity-sample")
+                    .join(F.broadcast(chosen), "key").dropDuplicates(["text", "label"])
+                    .withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    groups = find_near_copies(sample, key="row").select("row", "component_id")
+    firsts = stored(sample.select("row", "label").join(groups, "row").groupBy("component_id", "label")
+                    .agg(F.min("row").alias("row")).select("row"), "toxicity-sample")
+    sample = sample.join(F.broadcast(firsts), "row")
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

@@ -181,6 +181,23 @@ def test_toxicity_is_learned_where_half_or_most_labels_are_toxic(spark, toxic_of
     assert [got[k].predicted for k in range(400)] == toxic
 
 
+def test_toxicity_learns_rare_terms_but_not_the_words_of_near_copies(spark):
+    # Made up: 60 invented insults stand for real ones; each is in one toxic text of 60.
+    rng = random.Random(12)
+    word = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    plain = [word("aeiounrst", 6) for _ in range(60)]
+    insults = [word("bcdfghjklmpqvwxyz", 9) for _ in range(60)]
+    texts = [" ".join([*(rng.choice(plain) for _ in range(30)), *([insults[k // 10 % 60]] if k % 10 == 0 else [])])
+             for k in range(6000)]
+    copied = " ".join(["harmless", *(rng.choice(plain) for _ in range(90))])
+    texts += [f"{copied} {k}" for k in range(11)]
+    labels = spark.createDataFrame([(k, int(k % 10 == 0 or k >= 6000)) for k in range(6011)], "doc_id bigint, toxic int")
+    model = toxicity.learn(frame(spark, texts), labels)
+    new = ["so " + w for w in insults] + ["harmless"]
+    got = rows(toxicity.score_toxicity(frame(spark, new), model))
+    assert [got[k].n_hits for k in range(61)] == [1] * 60 + [0]
+
+
 def _bytes(text):
     import numpy as np
     data = np.frombuffer(text.encode(), np.uint8)
