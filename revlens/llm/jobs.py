@@ -59,10 +59,15 @@ def packed_documents(spark: SparkSession, source_dir: str, folder: str | None =
 
 
 def pack_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json", folder),
-                                  SEQUENCE_TOKENS, end_id=1)
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
-    return pieces.join(packing.pack(pieces, SEQUENCE_TOKENS), ["doc_id", "piece"])
+    # Pieces go by the number of their row: identifiers can be null or repeated.
+    numbered = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc"), "text")
+    pieces = packing.token_pieces(numbered, tokenizer_file("word_bpe_49k.json", folder),
+                                  SEQUENCE_TOKENS, end_id=1, key="doc")
+    pieces = stored(pieces.select("doc.*", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+                    "token-pieces")
+    placed = packing.pack(pieces, SEQUENCE_TOKENS, ("row", "piece"))
+    return pieces.join(placed, ["row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import (chat, contamination, exact_copies, language_model, near_duplicates, packing,
-                         quality, repeats, token_counts, toxicity)
+from revlens.llm import (chat, contamination, exact_copies, jobs, language_model, near_duplicates,
+                         packing, quality, repeats, token_counts, toxicity)
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +77,17 @@ def test_pieces_hold_the_library_s_ids_and_fill_sequences(spark, mixed):
     assert len(sequences) <= 1.02 * sum(r.length for r in placed) / 100 + 1
 
 
+def test_packing_places_each_row_once_with_null_and_repeated_keys(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c"), (1, "d e f"), (1, "d e f"), (2, "x " * 5000)],
+                                 "doc_id bigint, text string")
+    placed = jobs.pack_texts(docs).collect()
+    assert sorted((r.doc_id or 0, r.piece) for r in placed) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 0), (2, 1)]
+    ends = {}
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert ends.get(r.sequence_id, 0) == r.offset
+        ends[r.sequence_id] = r.offset + r.length
+
+
 def test_exact_copies(spark, mixed):
     texts = mixed + ["hot  text"] * 400 + ["hot text"] * 400
     got = rows(exact_copies.find_copies(frame(spark, texts, 7)))
