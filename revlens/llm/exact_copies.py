@@ -128,8 +128,9 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
-
-    ``key`` tells rows apart: rows that share one share its fate.
-    """
-    return keep_keys(docs, find_copies(docs, key, text).where("kept"), key)
+    """The rows of ``docs`` that stay, one per text, with all their columns."""
+    # Rows go by a number of their own: a key can be null or repeated.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "exact-copies-rows")
+    place = F.struct(rows[key].isNull().alias("unknown"), rows[key].alias("key"), F.col("_row").alias("row"))
+    found = find_copies(rows.select(place.alias("place"), rows[text].alias("text")), "place", "text")
+    return keep_keys(rows, found.where("kept").select(F.col("place.row").alias("_row")), "_row").drop("_row")

@@ -101,6 +101,13 @@ def test_exact_copies(spark, mixed):
     assert exact_copies.drop_copies(frame(spark, texts, 7)).count() == len(groups)
 
 
+def test_one_row_stays_of_rows_that_repeat_their_key(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (1, "c"), (0, "c"), (None, "c")],
+                                 "doc_id bigint, text string")
+    assert sorted((r.text, r.doc_id) for r in exact_copies.drop_copies(docs).collect()) == [
+        ("a", 1), ("b", None), ("c", 0)]
+
+
 def test_near_copies(spark):
     rng = random.Random(8)
     base = [rng.choice("one two three four five six seven eight".split()) + str(rng.randrange(9)) for _ in range(90)]
