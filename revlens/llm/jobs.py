@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from revlens.llm import (contamination, exact_copies, language_model, near_duplicates, packing, quality, repeats,
                          token_counts, toxicity)
 from revlens.llm.chat import ChatTemplate, format_conversations, learned_text, read_turns
+from revlens.llm.manifest import build_manifest, fold, proof_digest, record_digest
 from revlens.llm.stored import stored
 
 SEQUENCE_TOKENS = 4096
 LONG_TEXT_TOKENS = 512
+#: What a document's record in the manifest covers, in this order.
+RECORD_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -115,3 +118,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.find_near_copies(table(spark, source_dir, "documents"), shingle=3, percent=85)
+
+
+def manifest_digests(docs: DataFrame) -> DataFrame:
+    """Check the digests ``found`` of documents against the manifest of all.
+
+    ``folded_root`` is where the digest found leads with the stored proof; it is
+    the root only if the document is unchanged.
+    """
+    built = build_manifest(docs, record_digest(*[docs[c] for c in RECORD_FIELDS]), "lang", "doc_id",
+                           keep=("doc_id", "found"))
+    return (built.withColumn("folded_root", fold(F.col("found"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
