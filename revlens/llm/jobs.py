@@ -15,6 +15,7 @@ from revlens.llm import (contamination, exact_copies, language_model, near_dupli
                          token_counts, toxicity)
 from revlens.llm.chat import ChatTemplate, format_conversations, learned_text, read_turns
 from revlens.llm.manifest import build_manifest, fold, proof_digest, record_digest
+from revlens.llm.neighbours import nearest
 from revlens.llm.stored import stored
 
 SEQUENCE_TOKENS = 4096
@@ -131,3 +132,9 @@ def manifest_digests(docs: DataFrame) -> DataFrame:
     return (built.withColumn("folded_root", fold(F.col("found"), F.col("proof")))
             .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of each hundredth one."""
+    found = nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", "vec_id", "score")
