@@ -41,18 +41,39 @@ def is_json_object(text: Column) -> Column:
         & (F.json_array_length(listed) == 1), F.lit(False))
 
 
+#: A JSON string, or a number outside of strings.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+\-]*+)'
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with each number turned into a string of the same characters.
+
+    The marks are control characters, which JSON strings hold only escaped.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit('"\u0001\u0002'), F.lit('"')), "\u0001\u0002", '""')
+
+
 def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus id, score, summary, text and order as strings.
 
-    Numbers and booleans become their JSON text, objects and arrays their
-    JSON text; a payload that is not a JSON object gives five nulls.
+    Numbers become the characters that stand in the payload (``1.50``), booleans,
+    objects and arrays their JSON text; a payload that is not a JSON object gives
+    five nulls.
     """
     keep = keep if keep is not None else ["partition", "offset"]
     text = payload_text("value")
-    parsed = F.when(is_json_object(text),
-                    F.from_json(text, MESSAGE_PAYLOAD, {"mode": "PERMISSIVE"}))
-    return (messages.select(*keep, parsed.alias("m"))
-            .select(*keep, *[F.col("m")[f.name].alias(f.name) for f in MESSAGE_PAYLOAD]))
+    # Spark's parser rewrites numbers, so payloads with any are parsed with them in quotes
+    # too.  Objects and arrays come from the plain parse: their numbers stay numbers.
+    numbers = text.rlike(r":\s*-?[0-9]")
+    plain, quoted = (F.when(found, F.from_json(payload, MESSAGE_PAYLOAD, {"mode": "PERMISSIVE"})) for found, payload in
+                     ((F.col("whole"), F.col("text")), (F.col("whole") & F.col("numbers"), quoted_numbers(F.col("text")))))
+    parsed = (messages.select(*keep, F.struct(text.alias("text"), is_json_object(text).alias("whole"),
+                                              numbers.alias("numbers")).alias("m"))
+              .select(*keep, "m.*").select(*keep, "numbers", plain.alias("m"), quoted.alias("q")))
+    return parsed.select(*keep, *[
+        F.when(F.col("numbers") & ~F.col("m")[f.name].rlike(r"\A[\[{]"), F.col("q")[f.name])
+        .otherwise(F.col("m")[f.name]).alias(f.name) for f in MESSAGE_PAYLOAD])
 
 
 def malformed(messages: DataFrame) -> DataFrame:

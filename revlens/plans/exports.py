@@ -59,8 +59,9 @@ def train_from_csv_exports(spark: SparkSession, source_dir: str,
         landing = f"{output_dir.rstrip('/')}/landing"
     else:
         ws = workspace(spark, source_dir, "review_exports")
-        out = TrainingOutputs.of_run(ws, run_id())
-        landing = ws.table("landing")
+        run = run_id()
+        out = TrainingOutputs.of_run(ws, run)
+        landing = f"{ws.runs}/{run}/landing"
     reviews = land(spark, exports_table(spark, source_dir), landing).drop("export_id")
     return train(spark, reviews, out)
 

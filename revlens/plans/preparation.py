@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import prepare as prep
 from revlens.operators import split as sp
-from revlens.plans.workspace import run_dir, workspace
+from revlens.plans.workspace import run_dir
 from revlens.sources.tables import read_table, replace_table
 
 
@@ -29,7 +29,7 @@ def clean_review_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def prepare_reviews(spark: SparkSession, source_dir: str,
                     output_path: str | None = None) -> DataFrame:
     """Validate, label and clean reviews; write and return the prepared table."""
-    path = output_path or workspace(spark, source_dir).table("prepared_reviews")
+    path = output_path or run_dir(spark, "prepared_reviews")
     replace_table(prepared(spark, source_dir), path)
     return spark.read.parquet(path)
 
@@ -37,7 +37,7 @@ def prepare_reviews(spark: SparkSession, source_dir: str,
 def review_rejects(spark: SparkSession, source_dir: str,
                    output_path: str | None = None) -> DataFrame:
     """Write and return the quarantine of rows preparation drops."""
-    path = output_path or workspace(spark, source_dir).table("review_rejects")
+    path = output_path or run_dir(spark, "review_rejects")
     replace_table(prep.rejects(reviews(spark, source_dir)), path)
     return spark.read.parquet(path)
 
@@ -108,6 +108,6 @@ def helpfulness_summary(spark: SparkSession, source_dir: str,
     """Helpfulness votes per product; reviews with more helpful votes than
     votes are left out and written to a table for inspection."""
     votes = prep.helpfulness_votes(reviews(spark, source_dir))
-    path = flagged_path or workspace(spark, source_dir).table("flagged_votes")
+    path = flagged_path or run_dir(spark, "flagged_votes")
     replace_table(votes.where("flagged"), path)
     return prep.helpfulness(votes)

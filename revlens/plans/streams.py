@@ -21,6 +21,8 @@ from revlens.schemas import PREDICTION_LOG, REVIEW_EXPORTS
 from revlens.sources import csv_exports as cx
 from revlens.sources.tables import table_path
 from revlens.streaming import queries as sq
+from revlens.streaming.compaction import TARGET_BYTES, Compactor
+from revlens.streaming.queries import PREDICTION_DDL
 from revlens.streaming.sinks import (
     read_appended,
     read_latest_snapshot,
@@ -29,9 +31,6 @@ from revlens.streaming.sinks import (
 )
 from revlens.streaming.sources import file_stream, message_stream
 
-PREDICTION_DDL = ("order bigint, text string, score string, predicted_sentiment string, "
-                  "sentiment_value int")
-
 
 def _folders(spark: SparkSession, purpose: str, output: str | None,
              checkpoint: str | None) -> tuple[str, str]:
@@ -108,6 +107,26 @@ def _log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger=None
                        max_files_per_trigger=max_files_per_trigger)
 
 
+def compact_prediction_batches(spark: SparkSession, source_dir: str, output: str | None = None,
+                               checkpoint: str | None = None, target_bytes: int = TARGET_BYTES,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the prediction log to a table as a stream, and merge the small files
+    of its finished batches meanwhile; the table as a reader sees it."""
+    out, ckpt = _folders(spark, "compact_prediction_batches", output, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            write_batch(batch, out, batch_id)
+
+    query = sq.start_foreach(_log_stream(spark, source_dir, max_files_per_trigger), handle, ckpt)
+    compactor = Compactor(out, target_bytes)
+    while not query.awaitTermination(2):
+        compactor.run(spark)
+    sq.run_to_end(query)
+    compactor.run(spark)
+    return read_appended(spark, out, schema=PREDICTION_LOG)
+
+
 def running_sentiment_totals(spark: SparkSession, source_dir: str,
                              output: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:

@@ -52,19 +52,19 @@ class TrainingOutputs:
                        model_runs=ws.table("model_runs"))
 
     @staticmethod
-    def in_folders(model_path: str, output_dir: str) -> "TrainingOutputs":
+    def in_folders(model_path: str, output_dir: str, model_runs: str | None = None) -> "TrainingOutputs":
         out = output_dir.rstrip("/")
         return TrainingOutputs(model=model_path, split=f"{out}/split_reviews",
                                heldout_scored=f"{out}/heldout_scored",
                                metrics=f"{out}/model_metrics",
                                holdout_predictions=f"{out}/test_predictions",
                                replay_set=f"{out}/test_set",
-                               ready=f"{out}/_model_ready", model_runs=f"{out}/model_runs")
+                               ready=f"{out}/_model_ready", model_runs=model_runs or f"{out}/model_runs")
 
 
-def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
-          replay_cap: int = REPLAY_CAP, max_iter: int = 10) -> DataFrame:
-    """Train, evaluate, save and publish; returns the one-row metrics table."""
+def fit_and_score(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
+                  max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Split, fit, save the model and measure it; the split and held-out tables."""
     replace_table(sp.tag_split(prep.prepare(reviews)), out.split, partition_by=["split"])
     split_rows = spark.read.parquet(out.split)
 
@@ -77,18 +77,27 @@ def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
     replace_table(scored, out.heldout_scored)
     scored = spark.read.parquet(out.heldout_scored)
 
-    metrics = res.model_metrics(split_rows, scored)
-    replace_table(metrics.coalesce(1), out.metrics)
-    if out.model_runs:
-        # One row per run; ids sort by run time, like the stored run history.
-        spark.read.parquet(out.metrics).select(F.lit(run_id()).alias("_id"), "*") \
-            .coalesce(1).write.mode("append").parquet(out.model_runs)
+    replace_table(res.model_metrics(split_rows, scored).coalesce(1), out.metrics)
+    return split_rows, scored
+
+
+def record_run(spark: SparkSession, out: TrainingOutputs) -> None:
+    """Add a finished run to the history; ids sort by run time."""
+    (spark.read.parquet(out.metrics).select(F.lit(run_id()).alias("_id"), "*")
+     .coalesce(1).write.mode("append").parquet(out.model_runs))
 
+
+def train(spark: SparkSession, reviews: DataFrame, out: TrainingOutputs,
+          replay_cap: int = REPLAY_CAP, max_iter: int = 10) -> DataFrame:
+    """Train, evaluate, save and publish; returns the one-row metrics table."""
+    _, scored = fit_and_score(spark, reviews, out, max_iter)
     numbered = res.numbered_test_rows(scored)
     replace_table(res.holdout_predictions(numbered), out.holdout_predictions)
     replace_table(res.capped(res.replay_set(numbered), replay_cap), out.replay_set)
 
     replace_table(spark.createDataFrame([(out.model,)], "model string"), out.ready)
+    if out.model_runs:
+        record_run(spark, out)
     return spark.read.parquet(out.metrics)
 
 
@@ -181,7 +190,7 @@ def build_replay_set(spark: SparkSession, source_dir: str,
                      output_path: str | None = None) -> DataFrame:
     """Number all held-out test rows in replay order; replace the replay table."""
     out = trained(spark, source_dir)
-    path = output_path or workspace(spark, source_dir).table("replay_set_all")
+    path = output_path or run_dir(spark, "replay_set")
     replace_table(res.replay_set(res.numbered_test_rows(spark.read.parquet(out.split))), path)
     return spark.read.parquet(path)
 
@@ -190,7 +199,7 @@ def capped_replay_set(spark: SparkSession, source_dir: str, n: int = REPLAY_CAP,
                       output_path: str | None = None) -> DataFrame:
     """The first n numbered test rows, stored as a replay table of their own."""
     out = trained(spark, source_dir)
-    path = output_path or (out.replay_set if n == REPLAY_CAP else f"{out.replay_set}_{n}")
+    path = output_path or (out.replay_set if n == REPLAY_CAP else run_dir(spark, "replay_set"))
     if path != out.replay_set:
         numbered = res.numbered_test_rows(spark.read.parquet(out.split))
         replace_table(res.capped(res.replay_set(numbered), n), path)

@@ -7,10 +7,6 @@ pass ``processing_time="5 seconds"`` to keep a query running.
 
 from __future__ import annotations
 
-import logging
-
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,10 +16,12 @@ from revlens.operators import messages as msg
 from revlens.operators import model as mdl
 from revlens.operators import reports as rp
 from revlens.schemas import PREDICTION_LOG
+from revlens.streaming.outbox import Outbox
 from revlens.streaming.sinks import SnapshotRetention, batch_path, read_latest_snapshot, write_batch
 
 TOTALS_DDL = "total bigint, positif bigint, neutre bigint, negatif bigint"
 TRACE_DDL = "order bigint, sentiment_value int"
+PREDICTION_DDL = "order bigint, text string, score string, predicted_sentiment string, sentiment_value int"
 
 
 def _start(writer, checkpoint: str, processing_time: str | None,
@@ -67,11 +65,14 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
     micro-batch is skipped when empty, else scored once, written to
     ``output/batch_id=N`` and counted on the way (``batch_counts``); a retried batch
     overwrites its own folder, so a restart adds no rows and loses none.
-    ``feed`` optionally receives each prediction as a JSON message; a batch
-    that it can't take is logged and scoring goes on.  ``running`` optionally
+    ``feed`` optionally receives each prediction as a JSON message; what it can't
+    take is sent once it works again, and scoring goes on.  ``running`` optionally
     names a folder whose live report tables follow every batch.
     """
     tables = RunningReport(running) if running else None
+    outbox = Outbox(output, feed, PREDICTION_DDL) if feed else None
+    if outbox:
+        outbox.send(messages.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -85,13 +86,8 @@ def start_scoring(messages: DataFrame, model: PipelineModel, output: str, checkp
         stored = spark.read.schema(preds.schema).parquet(batch_path(output, batch_id))
         if tables:
             tables.update(stored, batch_id)
-        if feed:
-            body = F.struct("order", "text", "score", "predicted_sentiment", "sentiment_value")
-            try:
-                write_batch(stored.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("value")),
-                            feed, batch_id, fmt="text")
-            except (PySparkException, Py4JError):
-                logging.getLogger(__name__).exception("batch %d did not reach the feed %s", batch_id, feed)
+        if outbox:
+            outbox.send(spark)
         if batch_counts:
             write_batch(spark.createDataFrame([(size.get["rows"],)], "rows bigint"),
                         batch_counts, batch_id)
@@ -158,7 +154,7 @@ def start_running_totals(log: DataFrame, output: str, checkpoint: str,
 
     A global streaming aggregate keeps one row of state in the checkpoint;
     each micro-batch writes the updated row as snapshot ``batch_id=N``.
-    Older snapshots written by this run are pruned (the newest two stay).
+    Older snapshots written by this run are pruned after a while.
     """
     totals = log.agg(F.count(F.lit(1)).alias("total"),
                      *[F.count_if(F.col("predicted_sentiment") == F.lit(c)).alias(c)
@@ -183,7 +179,7 @@ def start_running_latest(log: DataFrame, output: str, checkpoint: str, n: int =
     rows of batch N, so a retried batch produces the same snapshot.  Both
     inputs are cut to n rows by a top-k, so the work per batch is bounded
     by the batch size plus n.  Older snapshots written by this run are
-    pruned (the newest two stay).
+    pruned after a while.
 
     ``output`` ranks ties on ``order`` by ``_id`` (the newest-predictions
     table).  ``recent_output`` optionally keeps a second snapshot of

@@ -9,6 +9,17 @@ from revlens.schemas import MESSAGES
 from revlens.sources.tables import stream_glob
 
 
+#: A micro-batch takes about so many bytes of files, unless the caller sets a number
+#: of files, so that a long backlog is worked off in several batches.
+BATCH_BYTES = 1 << 30
+
+
+def _bounded(reader, max_files_per_trigger: int | None):
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of the files under ``path`` (a folder or a single file) as a stream.
@@ -16,9 +27,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     Files are picked up as they appear; the checkpoint records which files
     are done, so a restart neither repeats nor skips a file.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _bounded(spark.readStream.schema(schema).format(fmt), max_files_per_trigger)
     return reader.load(stream_glob(path))
 
 
@@ -36,8 +45,5 @@ def message_stream(spark: SparkSession, path: str | None = None, fmt: str = "par
         opts = {"startingOffsets": "earliest", "failOnDataLoss": "true", **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
     if fmt == "text":
-        reader = spark.readStream.format("text")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(path)
+        return _bounded(spark.readStream.format("text"), max_files_per_trigger).load(path)
     return file_stream(spark, path, MESSAGES, fmt, max_files_per_trigger)

@@ -33,6 +33,21 @@ def test_decode_payload_kinds(spark):
     assert rows[8]["score"] == "true" and rows[8]["order"] is None
 
 
+def test_numbers_keep_their_text(spark):
+    # Made up: numbers of many forms, also inside strings, objects and arrays.
+    numbers = ["1.50", "1e2", "-0.0", "12345678901234567890123", "0", "-7E+3"]
+    payloads = [f'{{"id": {n}, "order":{n}, "text": "a: {n}, \\"{n}\\"", "score" : "{n}"}}' for n in numbers]
+    payloads += ['{"text": {"a": 1.50, "b": ["2"]}, "summary": [1, "x"], "id": 1.0, "order": "[1]", "score": "{5"}',
+                 '{"id": true, "order": null, "text": "", "x": 1.0}']
+    rows = {r["offset"]: r for r in msg.decode(_messages(spark, payloads)).collect()}
+    for k, n in enumerate(numbers):
+        assert (rows[k].id, rows[k].order, rows[k].text, rows[k].score) == (n, n, f'a: {n}, "{n}"', n)
+    odd = rows[len(numbers)]
+    assert json.loads(odd.text) == {"a": 1.5, "b": ["2"]} and json.loads(odd.summary) == [1, "x"]
+    assert (odd.id, odd.order, odd.score) == ("1.0", "[1]", "{5")
+    assert tuple(rows[len(numbers) + 1])[2:] == ("true", None, None, "", None)
+
+
 def test_malformed_quarantine(spark):
     # Deliberately broken payloads, made up for the test.
     payloads = ['{"a":1}', "{bad", "[]", "", "null", '{"x": "cut', '{"text": {"a": [1]}}']

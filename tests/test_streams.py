@@ -13,6 +13,8 @@ from revlens.operators import reports as rp
 from revlens.plans import preparation, streams
 from revlens.sources import csv_exports as cx
 from revlens.sources.tables import read_table
+from revlens.streaming import sinks, sources
+from revlens.streaming.compaction import Compactor
 from revlens.streaming.queries import score_messages
 from revlens.streaming.sinks import read_appended
 from tests.compare import rows_of_spark
@@ -161,7 +163,8 @@ def test_prediction_feed_text_sink_emits_each_row_once(spark, scratch_dir):
     assert sorted(v["order"] for v in values) == sorted(r["order"] for r in log.collect())
 
 
-def test_snapshot_streams_prune_their_own_old_snapshots(spark, scratch_dir):
+def test_snapshot_streams_prune_their_own_old_snapshots(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "KEEP_SECONDS", 0)
     source = os.path.join(scratch_dir, "src")
     table = os.path.join(source, "prediction_log.parquet")
     log = read_table(spark, data_dir("sf0.001"), "prediction_log")
@@ -226,3 +229,71 @@ def test_live_scoring_keeps_the_report_current_over_stops_and_a_broken_feed(spar
         blocked.write("")
     _write_parts(messages.where("partition != 0"), table, 2, "offset")
     check(streams.live_scoring_run(spark, source, folder, model_path), messages)
+
+    os.rename(f"{folder}/feed", f"{folder}/block")
+    os.rename(f"{folder}/earlier_feed", f"{folder}/feed")
+    streams.live_scoring_run(spark, source, folder, model_path)  # no new messages: only the feed has to catch up
+    sent = [r.value for r in spark.read.text(f"{folder}/feed").collect()]
+    stored = read_appended(spark, f"{folder}/predictions", schema=streams.PREDICTION_DDL)
+    assert sorted(sent) == sorted(r[0] for r in stored.select(
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect())
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, scratch_dir, monkeypatch):
+    log = read_table(spark, data_dir("sf0.001"), "prediction_log")
+    _write_parts(log, f"{scratch_dir}/prediction_log.parquet", 5, "order")
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+    out = f"{scratch_dir}/out"
+    streams.compact_prediction_batches(spark, scratch_dir, out, f"{scratch_dir}/ckpt")
+    assert len(sinks.batch_ids(spark, out)) == 5
+
+
+def test_a_slow_reader_finishes_its_snapshot(spark, scratch_dir):
+    log = read_table(spark, data_dir("sf0.001"), "prediction_log")
+    table, out, ckpt = (f"{scratch_dir}/{n}" for n in ("prediction_log.parquet", "out", "ckpt"))
+    _write_parts(log, table, 1, "order")
+    begun = streams.running_sentiment_totals(spark, scratch_dir, out, ckpt)
+    for _ in range(3):
+        _write_parts(log.limit(2), table, 1, "order")
+        streams.running_sentiment_totals(spark, scratch_dir, out, ckpt)
+    assert begun.first().total == log.count()
+
+
+def test_compaction_keeps_every_row_once_for_all_readers(spark, scratch_dir, monkeypatch):
+    log = read_table(spark, data_dir("sf0.001"), "prediction_log")
+    want, out = rows_of_spark(log), f"{scratch_dir}/out"
+    for k in range(12):
+        sinks.write_batch(log.where(F.pmod(F.xxhash64("_id"), F.lit(12)) == k).repartition(3), out, k)
+    read = lambda: read_appended(spark, out, schema=log.schema)
+    early, compactor = read(), Compactor(out)
+
+    def fail(*_):
+        raise OSError("made up for the test: the disk is full")
+
+    with monkeypatch.context() as patched:  # the merged files are there, but never finished
+        patched.setattr(Compactor, "_merge", fail)
+        with pytest.raises(OSError):
+            compactor.run(spark)
+    os.makedirs(f"{out}/{sinks.MERGED}/0-10-unfinished")
+    assert rows_of_spark(read()) == want
+    assert compactor.run(spark) == 11  # all but the newest
+    assert rows_of_spark(read()) == rows_of_spark(early) == want
+    assert len(read().inputFiles()) == 4
+
+    monkeypatch.setattr(sinks, "KEEP_SECONDS", 0)
+    sinks.write_batch(log.limit(0), out, 12)
+    assert compactor.run(spark) == 2 and compactor.run(spark) == 0
+    assert sinks.batch_ids(spark, out) == [12]
+    assert rows_of_spark(read()) == want and len(read().inputFiles()) <= 2
+    upserts = sinks.read_upserts(spark, out, ["_id"])
+    assert upserts.count() == log.count()
+
+
+def test_merging_stops_at_full_files(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    for k in range(9):
+        sinks.write_batch(spark.range(1000 * k, 1000 * k + 1000).coalesce(1), out, k)
+    size = sinks.data_files(spark, sinks.batch_path(out, 0))[1]
+    compactor = Compactor(out, target_bytes=3 * size)
+    assert compactor.run(spark) == 8 and compactor.run(spark) == 0
+    assert read_appended(spark, out, schema="id bigint").distinct().count() == 9000
