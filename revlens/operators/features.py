@@ -244,3 +244,49 @@ def approx_length_quantiles(tokenized: DataFrame, accuracy: int = 10_000) -> Dat
                     F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"),
                     F.col("q")[2].cast("bigint").alias("p99")))
+
+
+def complaint_terms(complaints: DataFrame, k: int = 10) -> DataFrame:
+    """Per product the k tokens that stand out most among its negative reviews.
+
+    ``complaints`` has a row per review with ``ProductId`` and ``filtered``.  A token
+    stands out by the share of the product's reviews that hold it, less its share
+    over all products; only more than that counts.  Shares are compared as whole
+    numbers over a common denominator, so ties are exact and go to the smaller token.
+    """
+    from pyspark.sql import Window
+    products = complaints.groupBy("ProductId").agg(F.count(F.lit(1)).alias("complaints"))
+    total = products.agg(F.sum("complaints").alias("total"))
+    found = (complaints.select("ProductId", explode_tokens(F.array_distinct("filtered")).alias("token"))
+             .where("token <> ''").groupBy("ProductId", "token").agg(F.count(F.lit(1)).alias("reviews")))
+    overall = found.groupBy("token").agg(F.sum("reviews").alias("overall"))
+    whole = "decimal(19,0)"
+    rows = (found.join(products, "ProductId").join(overall, "token").crossJoin(F.broadcast(total))
+            .withColumn("more", F.col("reviews").cast(whole) * F.col("total").cast(whole)
+                        - F.col("overall").cast(whole) * F.col("complaints").cast(whole)))
+    best = Window.partitionBy("ProductId").orderBy(F.desc("more"), "token")
+    return (rows.where("more > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("ProductId", "rank", "token", "complaints", "reviews",
+                    (F.col("reviews") / F.col("complaints")).alias("share"),
+                    (F.col("overall") / F.col("total")).alias("overall_share")))
+
+
+def file_frequencies(train: DataFrame, file_col: str) -> DataFrame:
+    """(file, bucket, doc_freq): training rows with a term in each bucket, per file.
+
+    Bucket -1 counts all training rows of the file.
+    """
+    terms = term_counts(train, [file_col]).select(file_col, "bucket")
+    return (terms.unionByName(train.select(file_col, F.lit(-1).alias("bucket")))
+            .groupBy(file_col, "bucket").agg(F.count(F.lit(1)).alias("doc_freq")))
+
+
+def idf_from_frequencies(frequencies: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """(bucket, doc_freq, idf) of every bucket, from the frequencies of all files."""
+    sums = frequencies.groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
+    n = F.coalesce(F.max(F.when(F.col("bucket") == -1, F.col("doc_freq"))), F.lit(0)).alias("n")
+    # Both sides are bounded by the number of buckets.
+    return (frequencies.sparkSession.range(num_features).select(F.col("id").cast("int").alias("bucket"))
+            .join(F.broadcast(sums), "bucket", "left").crossJoin(F.broadcast(sums.agg(n)))
+            .withColumn("doc_freq", F.coalesce("doc_freq", F.lit(0)))
+            .select("bucket", "doc_freq", F.log((F.col("n") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf")))

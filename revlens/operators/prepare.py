@@ -43,8 +43,8 @@ def is_prepared(score: str = "Score", product: str = "ProductId",
             & F.col(time).isNotNull())
 
 
-def prepare(reviews: DataFrame) -> DataFrame:
-    """Landed reviews -> (Id, clean_text, label, ProductId, Time).
+def prepare(reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed reviews -> (Id, clean_text, label, ProductId, Time) and ``keep``.
 
     One output row per kept input row; repeated rows stay repeated.
     """
@@ -53,7 +53,7 @@ def prepare(reviews: DataFrame) -> DataFrame:
             .select("Id",
                     clean_text("Text").alias("clean_text"),
                     star_label("Score").alias("label"),
-                    "ProductId", "Time"))
+                    "ProductId", "Time", *keep))
 
 
 def clean_all(reviews: DataFrame) -> DataFrame:

@@ -286,3 +286,32 @@ def score_latency(scored: DataFrame) -> DataFrame:
                  F.median(seconds).alias("median_seconds"), F.max(seconds).alias("max_seconds"))
             .select(F.col("w.start").alias("minute_start"), "messages", "avg_seconds", "median_seconds",
                     "max_seconds"))
+
+
+def moderation_backlog(quarantined: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per hour: messages quarantined by kind, settled, and open at its end.
+
+    A message counts once, by its first quarantine, and is settled by its first
+    decision, but not before it was quarantined.  Only hours, whose number doesn't
+    depend on that of the messages, are summed up in order.
+    """
+    message = ["topic", "partition", "offset"]
+    first = quarantined.groupBy(*message).agg(
+        F.min(F.struct("quarantined_at", "_id", "predicted_sentiment")).alias("q"))
+    decided = decisions.groupBy(*message).agg(F.min("decided_at").alias("decided_at"))
+    rows = first.join(decided, message, "left").select(
+        F.col("q.quarantined_at").alias("came"), F.col("q.predicted_sentiment").isNull().alias("broken"),
+        F.when(F.col("decided_at").isNotNull(), F.greatest("decided_at", "q.quarantined_at")).alias("went"))
+    events = rows.select(F.explode(F.array(
+        F.struct(F.col("came").alias("at"), (~F.col("broken")).cast("int").alias("unknown"),
+                 F.col("broken").cast("int").alias("undecodable"), F.lit(0).alias("settled")),
+        F.struct(F.col("went").alias("at"), F.lit(0).alias("unknown"), F.lit(0).alias("undecodable"),
+                 F.lit(1).alias("settled")))).alias("e")).select("e.*").where("at is not null")
+    kinds = ["unknown", "undecodable", "settled"]
+    hours = (events.groupBy(F.window("at", "1 hour").start.alias("hour_start"))
+             .agg(*[F.sum(c).alias(c) for c in kinds]))
+    span = hours.agg(F.min("hour_start").alias("low"), F.max("hour_start").alias("high")).where("low is not null")
+    every = span.select(F.explode(F.sequence("low", "high", F.expr("interval 1 hour"))).alias("hour_start"))
+    so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    return every.join(hours, "hour_start", "left").fillna(0, kinds).withColumn(
+        "open", F.sum(F.col("unknown") + F.col("undecodable") - F.col("settled")).over(so_far))

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from revlens.operators import features as fe
 from revlens.operators import model as mdl
+from revlens.operators import prepare as prep
+from revlens.operators import split as sp
+from revlens.plans.exports import exports_table
 from revlens.plans.preparation import prepared, split_table
 from revlens.plans.training import saved_model
-from revlens.plans.workspace import build_lock, workspace
+from revlens.plans.workspace import build_lock, run_dir, workspace
 from revlens.session import path_exists
+from revlens.sources import csv_exports as cx
 from revlens.sources.tables import replace_table
+from revlens.streaming.sinks import batch_ids, read_appended, write_batch
 
 
 def token_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,3 +88,29 @@ def approx_distinct_terms_per_class(spark: SparkSession, source_dir: str) -> Dat
 def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count and approximate p50 / p90 / p99 token length per class."""
     return fe.approx_length_quantiles(token_features(spark, source_dir))
+
+
+def product_complaint_terms(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The words that set a product's negative reviews apart from those of others."""
+    negative = prepared(spark, source_dir).where("label = 0").select("Id", "ProductId", "clean_text").distinct()
+    return fe.complaint_terms(fe.tokenize(negative), k)
+
+
+def export_idf_weights(spark: SparkSession, source_dir: str, counts: str | None = None) -> DataFrame:
+    """IDF of all buckets over the training rows of all export files.
+
+    ``counts`` keeps the document frequencies of each file.  Files whose counts are
+    there are not read again, so a retrain counts only new text.
+    """
+    counts = counts or run_dir(spark, "term_frequencies")
+    schema = "export_id bigint, bucket int, doc_freq bigint"
+    exports = exports_table(spark, source_dir)
+    known = read_appended(spark, counts, schema=schema).select("export_id").distinct()
+    new = exports.join(known, "export_id", "left_anti")
+    if not new.isEmpty():
+        rows = sp.tag_split(prep.prepare(cx.landed(cx.parse_exports(new)), keep=("export_id",)))
+        found = fe.file_frequencies(rows.where("split = 'train'").select("export_id", "clean_text"), "export_id")
+        # A file without training rows is done too.
+        done = new.select("export_id", F.lit(-1).alias("bucket"), F.lit(0).cast("bigint").alias("doc_freq"))
+        write_batch(found.unionByName(done), counts, max(batch_ids(spark, counts), default=-1) + 1)
+    return fe.idf_from_frequencies(read_appended(spark, counts, schema=schema))

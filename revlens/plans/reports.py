@@ -133,3 +133,9 @@ def model_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def offline_dashboard_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model accuracies, class counts, sample accuracy and top products in one row."""
     return rp.offline_report(_runs(spark, source_dir), _holdout(spark, source_dir))
+
+
+def moderation_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Is the quarantine being worked off?  Messages in, settled and open per hour."""
+    return rp.moderation_backlog(read_table(spark, source_dir, "quarantined_messages"),
+                                 read_table(spark, source_dir, "quarantine_decisions"))

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from revlens.operators import messages as msg
 from revlens.operators import model as mdl
 from revlens.operators import reports as rp
+from revlens.operators import results as res
 from revlens.plans import training
 from revlens.plans.workspace import run_dir
 from revlens.schemas import PREDICTION_LOG, REVIEW_EXPORTS
 from revlens.sources import csv_exports as cx
-from revlens.sources.tables import table_path
+from revlens.sources.tables import read_table, replace_table, table_path
 from revlens.streaming import queries as sq
 from revlens.streaming.compaction import TARGET_BYTES, Compactor
 from revlens.streaming.queries import PREDICTION_DDL
@@ -254,3 +256,41 @@ def live_report_from_running(spark: SparkSession, totals_output: str, latest_out
              .agg(F.sort_array(F.collect_list(F.struct("order", "sentiment_value"))).alias("recent")))
     lists = trace.crossJoin(rp.live_report(latest, recent_n, latest_n).select("latest"))
     return totals.select("total", "positif", "neutre", "negatif").crossJoin(lists)
+
+
+def train_and_replay_run(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                         output_dir: str | None = None, messages: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Train, publish the held-out reviews, score them as a stream, compare with batch.
+
+    ``output_dir`` gets the training tables and the live report's tables under
+    ``running``; ``messages`` and the predictions go to a new folder per run, so a
+    run counts only its own.  One row; its two accuracies agree and no prediction
+    differs unless something is broken.
+    """
+    run = training.run_id()
+    base = run_dir(spark, "train_and_replay")
+    output_dir = (output_dir or f"{base}/training").rstrip("/")
+    out = training.TrainingOutputs.in_folders(model_path or f"{base}/model", output_dir)
+    training.train(spark, read_table(spark, source_dir, "reviews"), out)
+
+    own = f"{output_dir}/replays/{run}"
+    replace_table(res.numbered_test_rows(spark.read.parquet(out.heldout_scored)).select(
+        "order", "clean_text", "label", "prediction", "ProductId", "Time"), f"{own}/batch")
+    batch = spark.read.parquet(f"{own}/batch")
+    topic = f"{messages.rstrip('/')}/{run}" if messages else f"{own}/messages"
+    msg.encode_replay(res.replay_set(batch)).orderBy("order").select("value").write.text(topic)
+    stream = message_stream(spark, topic, fmt="text", max_files_per_trigger=max_files_per_trigger)
+    sq.run_to_end(sq.start_scoring(stream, mdl.load(out.model), f"{own}/predictions", f"{own}/checkpoint",
+                                   running=f"{own}/running"))
+
+    stored = read_appended(spark, f"{own}/predictions", schema=PREDICTION_DDL)
+    share = lambda hit: F.avg(hit.cast("int"))
+    streamed = stored.agg(F.count(F.lit(1)).alias("scored"), share(F.coalesce(
+        F.col("sentiment_value") == F.col("score").try_cast("double"), F.lit(False))).alias("stream_accuracy"))
+    tested = batch.agg(F.count(F.lit(1)).alias("test_size"), share(F.col("prediction") == F.col("label")).alias("test_accuracy"))
+    differ = batch.join(stored.select("order", "sentiment_value"), "order", "left").agg(F.count_if(
+        ~F.col("prediction").eqNullSafe(F.col("sentiment_value").cast("double"))).alias("disagreements"))
+    published = spark.read.text(topic).agg(F.count(F.lit(1)).alias("published"))
+    return tested.crossJoin(published).crossJoin(streamed).crossJoin(differ).select(
+        "test_size", "published", "scored", "disagreements", "test_accuracy", "stream_accuracy")

@@ -213,3 +213,37 @@ def score_replay_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = mdl.predict(model, replay, text_col="text", keep=["order", "label"])
     return scored.select("order", "label", "prediction",
                          (F.col("label") == F.col("prediction")).alias("correct"))
+
+
+def suspect_star_ratings(spark: SparkSession, source_dir: str, folds: int = 5,
+                         output_path: str | None = None) -> DataFrame:
+    """Reviews whose stars contradict their text, by models that never saw the text.
+
+    Each fold of texts is scored by a model fitted on the others.  A review is
+    suspect if another class than its own is predicted, with at least the mean
+    probability that this class has among the reviews labelled with it.  Suspects
+    are written to a table with stars, summary and original text.  The model in
+    use stays as it is.
+    """
+    folder = run_dir(spark, "suspect_ratings")
+    rows = prep.prepare(read_table(spark, source_dir, "reviews"), keep=("Score", "Summary", "Text"))
+    fold = (F.conv(F.substring(F.md5("clean_text"), 1, 8), 16, 10).cast("bigint") % folds).cast("int")
+    replace_table(rows.withColumn("fold", fold), f"{folder}/rows", partition_by=["fold"])
+    rows = spark.read.parquet(f"{folder}/rows")
+    for k in range(folds):
+        held_out = rows.where(F.col("fold") == k)
+        if not held_out.isEmpty():
+            model = mdl.fit(rows.where(F.col("fold") != k))
+            mdl.score(model, held_out).write.mode("append").parquet(f"{folder}/scored")
+    names = ["p_negatif", "p_neutre", "p_positif"]
+    if not path_exists(spark, f"{folder}/scored"):
+        scored = rows.select("*", *[F.lit(None).cast("double").alias(c) for c in (*names, "prediction")])
+    else:
+        scored = spark.read.parquet(f"{folder}/scored")
+    usual = scored.agg(*[F.avg(F.when(F.col("label") == k, F.col(c))).alias(f"_{c}") for k, c in enumerate(names)])
+    of_predicted = lambda prefix: F.element_at(F.array(*[prefix + c for c in names]), F.col("prediction").cast("int") + 1)
+    suspect = (F.col("prediction") != F.col("label")) & (of_predicted("") >= of_predicted("_"))
+    judged = scored.crossJoin(F.broadcast(usual)).withColumn("suspect", F.coalesce(suspect, F.lit(False)))
+    replace_table(judged.where("suspect").select("Id", "Score", "Summary", "Text", "fold", *names, "prediction"),
+                  output_path or f"{folder}/suspects")
+    return judged.select("Id", "label", "fold", *names, "prediction", "suspect")

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("reviews", "review_exports", "review_messages", "replay_reviews",
-          "holdout_predictions", "prediction_log", "model_runs", "scored_messages")
+          "holdout_predictions", "prediction_log", "model_runs", "scored_messages",
+          "quarantined_messages", "quarantine_decisions")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
