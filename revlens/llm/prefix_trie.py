@@ -180,8 +180,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, conver
     starts = stored(_beginnings(rows, names.distinct()), "prefix-trie")
 
     size = F.count(F.lit(1))
-    crowded = (starts.groupBy("a", "b").agg(size.alias("size")).where(F.col("size") >= 1 << CLASS_BITS)
-               .select("a", "b", F.expr(f"(length(bin(size)) - 1) div {CLASS_BITS}").alias("kind")))
+    crowded = stored(starts.groupBy("a", "b").agg(size.alias("size")).where(F.col("size") >= 1 << CLASS_BITS)
+                     .select("a", "b", F.expr(f"(length(bin(size)) - 1) div {CLASS_BITS}").alias("kind")), "prefix-trie")
     fragment = Window.partitionBy("conv", "band", "kind")
     placed = (starts.join(crowded, ["a", "b"], "left")
               .withColumns({"kind": F.coalesce("kind", F.lit(0)), "band": F.expr(f"depth div {BAND}")})
