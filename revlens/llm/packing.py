@@ -60,9 +60,11 @@ class TextEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _whole(self, text: str) -> bool:
-        """Texts that pieces can't stand for: special strings, and the one
-        letter whose lower case is two characters of different kinds."""
-        return "İ" in text or any(s in text for s in self.special)
+        """Texts that pieces can't stand for: special strings, the one letter whose
+        lower case is two characters of different kinds, and characters that are
+        unknown here but may be letters to the library."""
+        return ("İ" in text or any(s in text for s in self.special)
+                or any(unicodedata.category(c) == "Cn" for c in set(text)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text begins."""
