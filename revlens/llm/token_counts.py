@@ -34,6 +34,10 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+#: With more states than this the transducer starts afresh.
+MOST_STATES = 200_000
+
+
 class CountingTransducer:
     """Bytes of a piece -> number of its tokens."""
 
@@ -41,6 +45,9 @@ class CountingTransducer:
         self.ranks = {pair: k for k, pair in enumerate(merges)}
         self.joined = {a + b for a, b in merges} | {bytes([b]) for b in range(256)}
         self.growing = {t[:k] for t in self.joined for k in range(len(t))}
+        self._clear()
+
+    def _clear(self) -> None:
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.states = {((b"", b"", 0),): 0}
         self.parts = [((b"", b"", 0),)]
@@ -86,6 +93,8 @@ class CountingTransducer:
         return move
 
     def count(self, piece: bytes) -> int:
+        if len(self.parts) > MOST_STATES:
+            self._clear()
         state = total = 0
         moves = self.moves
         for byte in piece:
