@@ -74,19 +74,23 @@ def learn_evidence(measured: DataFrame, labels: DataFrame, label: str = "quality
     return Evidence({(r.name, r.step): math.log((r.good + 0.5) / (r.bad + 0.5)) - base for r in counts}, base)
 
 
-def shrunk(groups: DataFrame, prior: Column) -> Column:
-    """The share of good documents in each group, shrunk towards ``prior``.
+def prior_weight(groups: DataFrame, prior: Column) -> float:
+    """How many documents the prior of a group's share of good ones counts for.
 
-    ``groups`` has ``n`` documents and the sum ``good`` of their posteriors.
-    The prior counts as many documents as the groups' variance implies: few if
-    they differ much, many if they are alike.
+    ``groups`` has ``n`` documents and the sum ``good`` of their posteriors.  The
+    weight follows from the groups' variance: few if they differ much, many if
+    they are alike.
     """
     noise = prior * (1 - prior)
     sums = groups.agg(F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - prior, 2)).alias("far"),
                       F.sum(noise).alias("noise"), F.sum(F.col("n") * noise).alias("most")).first()
     between = max((sums.far or 0.0) - (sums.noise or 0.0), 0.0) / max(sums.most or 0.0, 1e-9)
-    weight = min(1 / max(between, 1e-4), 1e4)
-    return (F.col("good") + weight * prior) / (F.col("n") + weight)
+    return min(1 / max(between, 1e-4), 1e4)
+
+
+def shrunk(n: Column, good: Column, prior: Column, weight: float) -> Column:
+    """The share of good documents of a group, shrunk towards ``prior``."""
+    return (good + weight * prior) / (n + weight)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
@@ -109,13 +113,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
         "good", posterior)
     sections = stored(rows.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")), "quality-sections")
-    hosts = sections.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    hosts = hosts.select("host", shrunk(hosts, F.lit(base)).alias("host_share"))
-    sections = sections.join(hosts, "host")
-    sections = sections.select("host", "path", "host_share",
-                               shrunk(sections, F.col("host_share")).alias("path_share"))
+    hosts = stored(sections.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")),
+                   "quality-sections")
+    host_weight = prior_weight(hosts.toDF("host", "n", "good"), F.lit(base))
+    sections = sections.withColumnsRenamed({"n": "path_n", "good": "path_good"}).join(hosts, "host")
+    host_share = shrunk(F.col("host_n"), F.col("host_good"), F.lit(base), host_weight)
+    path_weight = prior_weight(sections.select(F.col("path_n").alias("n"), F.col("path_good").alias("good"),
+                                               host_share.alias("prior")), F.col("prior"))
+    # A document is judged by the others of its site: its own evidence counts once.
+    rows = rows.join(stored(sections, "quality-sections"), ["host", "path"]).withColumn("host_share", shrunk(
+        F.col("host_n") - 1, F.col("host_good") - F.col("good"), F.lit(base), host_weight)).withColumn(
+        "path_share", shrunk(F.col("path_n") - 1, F.col("path_good") - F.col("good"), F.col("host_share"), path_weight))
     odds = F.col("evidence") + F.log(F.col("path_share") / (1 - F.col("path_share")))
-    return (rows.join(sections, ["host", "path"])
-            .select(F.col("key").alias(key), "evidence", "host_share", "path_share",
-                    (1 / (1 + F.exp(-odds))).alias("score"))
+    return (rows.select(F.col("key").alias(key), "evidence", "host_share", "path_share",
+                        (1 / (1 + F.exp(-odds))).alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))
