@@ -7,10 +7,11 @@ longest single text and not the number of rows.  Nulls read as empty texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -48,6 +49,22 @@ def slices(batch: pa.RecordBatch, column: str = "text",
         first = last
 
 
+def keep_texts(docs: DataFrame, text: str, judge: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]) -> DataFrame:
+    """The rows whose text a judge keeps, with all their columns.
+
+    ``judge()`` is called once per task; what it returns gets bytes and offsets of
+    many texts and says which to keep.  Each row is judged by itself, so nulls and
+    repeats in other columns don't matter.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keeps = judge()
+        for batch in batches:
+            for rows, data, offsets in slices(batch, text):
+                yield rows.filter(pa.array(keeps(data, offsets)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def words(data: np.ndarray, offsets: np.ndarray,
           of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and ``first``: text i has the words

@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon that tolerates misspellings.
 
-Terms are word beginnings that occur far more often in documents labelled
-toxic.  They form a trie, and a Levenshtein automaton runs over it: each state
+Terms are words, or beginnings of words, that occur far more often in documents
+labelled toxic.  They form a trie, and a Levenshtein automaton runs over it: each state
 is a set of trie nodes with the edits spent on the way there.  States are
 determinised when first reached, so matching a word is a walk over a table
 that mostly ends after two or three letters.
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from revlens.llm.near_duplicates import find_near_copies
 from revlens.llm.stored import stored
-from revlens.llm.texts import ALPHANUMERIC, LOWER, hashes, slices, words
+from revlens.llm.texts import ALPHANUMERIC, LOWER, NOT_SPACE, hashes, keep_texts, slices, words
 
 #: At most about this many labelled documents are used to learn from.
 LABELLED_ROWS = 20_000
-SHORTEST_TERM = 4
-LONGEST_TERM = 16
+#: Lengths of the beginnings that are counted besides whole words.
+SHORTEST_BEGINNING = 4
+LONGEST_BEGINNING = 16
+#: Ends a term that has to be the whole word.
+WHOLE = " "
 #: The odds that a document with a term is toxic are at least so many times those
 #: of any document.  Unlike a share, this means the same at every toxic rate.
 LEAST_ODDS = 8
@@ -37,27 +40,29 @@ LEAST_ODDS = 8
 SHORTEST_FUZZY = 5
 #: Words to each side in which other hits strengthen a hit.
 NEAR_WORDS = 8
-#: Bytes to each side in which quotation marks are looked for.
-QUOTE_REACH = 80
 QUOTED_SHARE = 0.25
 MOST_EVIDENCE = 12.0
 MISSPELLED_SHARE = 0.7
-QUOTES = (('"', '"'), ("“", "”"), ("„", "“"), ("«", "»"))
+QUOTES = (("“", "”"), ("„", "“"), ("«", "»"))
+#: A straight quotation mark opens after one of these, or at the start of a text, if
+#: no white space follows.
+BEFORE_OPENING = b" \t\n\r([{"
 
 
 class TermAutomaton:
     """Matches words against terms with at most one edit.
 
     An edit is a letter added, left out, replaced or swapped with the next.  A
-    word that begins with a term matches it exactly.  With an edit, the whole
-    word has to match.
+    word that begins with a term matches it exactly, unless the term is marked as
+    whole.  With an edit, the whole word has to match.
     """
 
     def __init__(self, terms: list[str]):
-        self.terms = terms
+        self.terms = [term.removesuffix(WHOLE) for term in terms]
+        self.whole = [term.endswith(WHOLE) for term in terms]
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[int] = [-1]
-        for number, term in enumerate(terms):
+        for number, term in enumerate(self.terms):
             node = 0
             for letter in term:
                 if letter not in self.children[node]:
@@ -69,6 +74,7 @@ class TermAutomaton:
         self.numbers: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.exact: list[int] = []
+        self.full: list[int] = []
         self.close: list[int] = []
         self.moves: list[dict[str, int]] = []
         self.start = self._state({(0, 0, "")})
@@ -84,7 +90,8 @@ class TermAutomaton:
             self.sets.append(key)
             ends = [(self.ends[node], edits) for node, edits, owed in key
                     if not owed and self.ends[node] >= 0]
-            self.exact.append(max((n for n, edits in ends if edits == 0), default=-1))
+            self.exact.append(max((n for n, edits in ends if edits == 0 and not self.whole[n]), default=-1))
+            self.full.append(max((n for n, edits in ends if edits == 0), default=-1))
             self.close.append(max((n for n, _ in ends if len(self.terms[n]) >= SHORTEST_FUZZY),
                                   default=-1))
             self.moves.append({})
@@ -119,17 +126,39 @@ class TermAutomaton:
                 return None
             if self.exact[state] >= 0:
                 return self.exact[state], 0
+        if self.full[state] >= 0:
+            return self.full[state], 0
         return (self.close[state], 1) if self.close[state] >= 0 else None
 
 
-def in_quotes(before: str, after: str) -> bool:
-    for opening, closing in QUOTES:
-        if opening == closing:
-            if before.count(opening) % 2 and closing in after:
-                return True
-        elif before.rfind(opening) > before.rfind(closing) and closing in after:
-            return True
-    return False
+def _places(raw: bytes, mark: str) -> np.ndarray:
+    data, own = np.frombuffer(raw, np.uint8), mark.encode("utf-8")
+    at = np.flatnonzero(data[:max(len(data) - len(own) + 1, 0)] == own[0])
+    for k in range(1, len(own)):
+        at = at[data[at + k] == own[k]]
+    return at
+
+
+def in_quotes(raw: bytes, offsets: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words stand between an opening mark and its closing one.
+
+    Marks count from the start of the text to its end, however far they are.
+    """
+    out = np.zeros(len(text), bool)
+    straight = _places(raw, '"')
+    data = np.frombuffer(raw, np.uint8)
+    before, after = data[np.maximum(straight - 1, 0)], data[np.minimum(straight + 1, len(data) - 1)]
+    opens = (np.isin(straight, offsets) | np.isin(before, list(BEFORE_OPENING))) & NOT_SPACE[after] & ~np.isin(
+        straight + 1, offsets)
+    for opening, closing in [(straight[opens], straight[~opens]), *((_places(raw, a), _places(raw, b)) for a, b in QUOTES)]:
+        if not len(opening) or not len(closing):
+            continue
+        last = [np.where(k > 0, marks[np.maximum(k - 1, 0)], -1)
+                for marks in (opening, closing) for k in [np.searchsorted(marks, starts)]]
+        following = np.searchsorted(closing, ends)
+        closed = (following < len(closing)) & (closing[np.minimum(following, len(closing) - 1)] < offsets[text + 1])
+        out |= (last[0] >= offsets[text]) & (last[0] > last[1]) & closed
+    return out
 
 
 def find_hits(automaton: TermAutomaton, data: np.ndarray,
@@ -155,12 +184,9 @@ def find_hits(automaton: TermAutomaton, data: np.ndarray,
         close = (at[step:] - at[:-step] <= NEAR_WORDS) & (text[step:] == text[:-step])
         near[step:] += close
         near[:-step] += close
-    for k, (word, row) in enumerate(zip(at.tolist(), text.tolist())):
-        a, b = int(starts[word]), int(ends[word])
-        low, high = max(int(offsets[row]), a - QUOTE_REACH), min(int(offsets[row + 1]), b + QUOTE_REACH)
-        quoted = in_quotes(raw[low:a].decode("utf-8", "ignore"), raw[b:high].decode("utf-8", "ignore"))
-        out[row].append((int(term[back[word]]), int(edits[back[word]]),
-                         (1 + near[k] / 4) * (QUOTED_SHARE if quoted else 1.0)))
+    context = (1 + near / 4) * np.where(in_quotes(raw, offsets, text, starts[at], ends[at]), QUOTED_SHARE, 1.0)
+    for row, *hit in zip(text.tolist(), term[back[at]].tolist(), edits[back[at]].tolist(), context.tolist()):
+        out[row].append(tuple(hit))
     return out
 
 
@@ -181,7 +207,7 @@ class ToxicityModel:
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class that hold a word with each beginning."""
+    """Documents of each class that hold each word, and a word with each beginning."""
     for batch in batches:
         for rows, data, offsets in slices(batch):
             lowered = LOWER[data]
@@ -192,8 +218,8 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 span = slice(first[k], first[k + 1])
                 found = {raw[a:b].decode("utf-8").lower()
                          for a, b in zip(starts[span].tolist(), ends[span].tolist())}
-                counts[label].update({w[:n] for w in found
-                                      for n in range(SHORTEST_TERM, min(len(w), LONGEST_TERM) + 1)})
+                counts[label].update({w[:n] for w in found for n in range(
+                    SHORTEST_BEGINNING, min(len(w), LONGEST_BEGINNING) + 1)} | {w + WHOLE for w in found})
             stems = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(stems, pa.string()), pa.array([counts[1][s] for s in stems], pa.int64()),
@@ -201,10 +227,11 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> list[tuple[str, int, int]]:
-    """Beginnings that chance can't explain, without ones that others imply.
+    """Terms that chance can't explain, without ones that others imply.
 
-    A beginning passes if so toxic a set of documents would be expected less
-    than 0.05 times among all beginnings that were counted.
+    A term passes if so toxic a set of documents would be expected less than 0.05
+    times among all that were counted.  Whole words come after beginnings, which
+    also find the word's other forms.
     """
     rate = toxic / max(toxic + clean, 1)
     sure = []
@@ -212,9 +239,9 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> l
         share = t / (t + c)
         gain = t * math.log(share / rate) + (c and c * math.log((1 - share) / (1 - rate)))
         if t * clean > LEAST_ODDS * c * toxic and gain > math.log(20 * len(found)):
-            sure.append((-round(share, 2), -t, -len(stem), stem, c))
+            sure.append((stem.endswith(WHOLE), -round(share, 2), -t, -len(stem), stem, c))
     chosen: list[tuple[str, int, int]] = []
-    for _, t, _, stem, c in sorted(sure):
+    for _, _, t, _, stem, c in sorted(sure):
         if not any(stem.startswith(s) or s.startswith(stem) for s, _, _ in chosen):
             chosen.append((stem, -t, c))
     return chosen
@@ -332,3 +359,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
     return (docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
             .mapInArrow(score, f"key {kind}, score double, predicted int, n_hits int")
             .withColumnRenamed("key", key))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the model doesn't call toxic, with all their columns."""
+    def judge():
+        automaton = TermAutomaton(model.terms)
+        return lambda data, offsets: np.array([model.score(h) < 0.5 for h in find_hits(automaton, data, offsets)], bool)
+
+    return keep_texts(docs, text, judge)
