@@ -77,8 +77,8 @@ def _sketches(size: int):
                 sketch = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                                   pa.array(values[at].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), pa.array(n), pa.array(one), pa.array(two), sketch],
-                    ["key", "n", "one", "two", "sketch"])
+                    [rows.column("key"), rows.column("name"), pa.array(n), pa.array(one), pa.array(two), sketch],
+                    ["key", "name", "n", "one", "two", "sketch"])
     return run
 
 
@@ -243,9 +243,9 @@ def in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
             .drop("own", "other", "blocks"))
 
 
-def _linked(units: DataFrame, compare, kind: str) -> DataFrame:
+def _linked(units: DataFrame, compare) -> DataFrame:
     return (units.repartition(*UNIT).sortWithinPartitions(*UNIT)
-            .mapInArrow(compare, f"a {kind}, b {kind}"))
+            .mapInArrow(compare, "a bigint, b bigint"))
 
 
 def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id",
@@ -254,17 +254,29 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, key:
 
     Two texts are linked if the shingles that they share are at least
     ``percent`` of all that either has.  ``component_id`` is the smallest key
-    that links lead to, the row's own included.  Words stand between ASCII
-    white space, with A-Z lower-cased; a text with fewer words than a shingle
-    is one shingle.  Null texts and those without words have no shingles and
-    are linked with nothing.
+    that links lead to, the row's own included; a null key comes last.  Words stand
+    between ASCII white space, with A-Z lower-cased; a text with fewer words than a
+    shingle is one shingle.  Null texts and those without words have no shingles
+    and are linked with nothing.  Each row is judged by its own text, also where
+    keys repeat or are null, and one row of every group is kept.
     """
-    kind = docs.select(key).schema[0].dataType.simpleString()
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-    sketched = stored(rows.mapInArrow(
-        _sketches(shingle), f"key {kind}, n bigint, one bigint, two bigint, sketch array<bigint>"), "near-copies")
-    classes = stored(sketched.where("n > 0 and key is not null").groupBy("one", "two").agg(
-        F.min(F.struct("key", "n", "sketch")).alias("first")).select("one", "two", "first.*"), "near-copies")
+    rows = stored(docs.select(docs[key].alias("name"), docs[text].cast("string").alias("text"),
+                              F.monotonically_increasing_id().alias("key")), "near-copies")
+    return _grouped(rows, shingle, percent).select(
+        F.col("name").alias(key), F.col("n").alias("n_shingles"), "component_id", "kept")
+
+
+def _grouped(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``key``, ``name``, ``n``, ``component_id`` and ``kept`` of rows with a number
+    of their own in ``key``, a ``name`` and a ``text``."""
+    kind = rows.schema["name"].dataType.simpleString()
+    sketched = stored(rows.select("key", "name", "text").mapInArrow(
+        _sketches(shingle), f"key bigint, name {kind}, n bigint, one bigint, two bigint, sketch array<bigint>"),
+        "near-copies")
+    classes = stored(sketched.where("n > 0").groupBy("one", "two").agg(
+        F.min(F.struct("key", "n", "sketch")).alias("first"),
+        F.min(F.struct(F.col("name").isNull().alias("unknown"), "name", "key")).alias("named"))
+        .select("one", "two", "named", "first.*"), "near-copies")
 
     least = least_overlap(percent)
     values = classes.select("key", F.explode("sketch").alias("value"))
@@ -275,28 +287,34 @@ def find_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, key:
                     F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(size - least + 1)
     listed = (values.join(shared, "value").groupBy("key")
               .agg(F.array_sort(F.collect_list(F.struct("times", "value"))).alias("common"))
-              .join(classes, "key")
+              .join(classes.drop("named"), "key")
               .withColumn("take", F.greatest(F.lit(0), prefix - size + F.size("common")).cast("int"))
               .select("key", "sketch", F.explode(F.slice("common", F.lit(1), F.col("take"))).alias("at"))
               .select(F.col("at.value").alias("list"), "key", "sketch"))
     listed = stored(listed, "near-copies")
-    links = _linked(in_blocks(listed, F.lit(1), LIST_BLOCK), _similar_sketches(least), kind)
-    clusters = connected_components(links)
+    clusters = connected_components(_linked(in_blocks(listed, F.lit(1), LIST_BLOCK), _similar_sketches(least)))
 
     members = clusters.select(F.col("root").alias("list"), F.col("node").alias("key")).join(
         classes.select("key", "n"), "key")
-    texts = in_blocks(members, F.col("n"), CLUSTER_BLOCK).join(rows, "key")
-    found = connected_components(_linked(texts.select(*UNIT, "key", "text"), _similar_sets(shingle, percent), kind))
-    parts = classes.select("one", "two", F.col("key").alias("first")).join(
+    texts = in_blocks(members, F.col("n"), CLUSTER_BLOCK).join(rows.select("key", "text"), "key")
+    found = connected_components(_linked(texts.select(*UNIT, "key", "text"), _similar_sets(shingle, percent)))
+    parts = stored(classes.select("one", "two", "named", F.col("key").alias("first")).join(
         found, F.col("first") == found["node"], "left").select(
-        "one", "two", F.coalesce("root", "first").alias("component_id"))
-    out = sketched.drop("sketch").join(parts, ["one", "two"], "left").withColumn(
-        "component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")))
-    return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id",
-                      F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
+        "one", "two", "named", F.coalesce("root", "first").alias("root")), "near-copies")
+    # The smallest name of each group, and the row that has it.
+    heads = stored(parts.groupBy("root").agg(F.min("named").alias("head")), "near-copies")
+    parts = stored(parts.drop("named").join(heads, "root").select("one", "two", "head"), "near-copies")
+    out = sketched.select("key", "name", "n", "one", "two").join(parts, ["one", "two"], "left")
+    alone = F.col("n") == 0
+    return out.select("key", "name", "n",
+                      F.when(alone, F.col("name")).otherwise(F.col("head.name")).alias("component_id"),
+                      (alone | (F.col("head.key") == F.col("key"))).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay of each group, with all their columns."""
-    return keep_keys(docs, find_near_copies(docs, shingle, percent, key, text).where("kept"), key)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-copies")
+    found = _grouped(rows.select(rows[key].alias("name"), rows[text].cast("string").alias("text"),
+                                 F.col("_row").alias("key")), shingle, percent)
+    return keep_keys(rows, found.where("kept").select(F.col("key").alias("_row")), "_row").drop("_row")
