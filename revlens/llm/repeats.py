@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.near_duplicates import whole_groups
+from revlens.llm.running import running
 from revlens.llm.stored import stored, stored_by
 from revlens.llm.suffixes import common_prefixes, sort_suffixes
 from revlens.llm.texts import hashes, slices
@@ -229,15 +230,32 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Texts are UTF-8 bytes, null texts empty.  ``n_spans`` counts the runs of
     removed bytes, ``kept_sha256`` is the digest of what is left.  ``kept`` holds
     the remaining bytes where some were removed but not all; elsewhere it is
-    null.  ``key`` is expected to be unique; rows without one stay whole.
+    null.  A null key comes last; of rows that repeat a key, any is the earlier one.
     """
-    kind = docs.select(key).schema[0].dataType.simpleString()
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    names = docs.select(docs[key].alias("key"))
+    if not names.groupBy("key").count().where("count > 1 or key is null").isEmpty():
+        # Without keys of their own, rows get numbers in the order of their keys.
+        rows = stored(docs.select(docs[key].alias("name"), docs[text].cast("string").alias("text"),
+                                  F.monotonically_increasing_id().alias("row")), "repeats")
+        placed = running(rows.select(F.lit(0).alias("all"), F.col("name").isNull().alias("unknown"), "name", "row"),
+                         "all", ["unknown", "name", "row"]).select("row", F.col("at").alias("key"), "name")
+        placed = stored(placed, "repeats")
+        return _remove(rows.join(placed.select("row", "key"), "row").select("key", "text"), "key").join(
+            placed.select("key", "name"), "key").withColumn("key", F.col("name")).drop("name").withColumnRenamed("key", key)
+    return _remove(docs.select(docs[key].alias("key"), docs[text].alias("text")), key)
+
+
+def _remove(docs: DataFrame, key: str) -> DataFrame:
+    """What ``remove_repeats`` returns, for unique keys in the order of age."""
+    kind = docs.schema["key"].dataType.simpleString()
+    rows = docs.select("key", F.col("text").cast("string").alias("text"))
     anchors = stored(rows.mapInArrow(
         _anchors, f"key {kind}, n bigint, sha256 string, anchors array<bigint>"), "repeats")
-    firsts = anchors.groupBy("sha256").agg(F.min("key").alias("first"))
-    whole = anchors.select("key", "n", "sha256").join(firsts, "sha256").withColumn(
-        "copy", (F.col("n") >= WINDOW) & F.coalesce(F.col("key") != F.col("first"), F.lit(False))).drop("first")
+    # Only digests that repeat, in a table of their own: Spark splits the join at a hot one.
+    firsts = stored(anchors.where(F.col("n") >= WINDOW).groupBy("sha256").agg(
+        F.min("key").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"), "repeats")
+    whole = anchors.select("key", "n", "sha256").join(firsts, "sha256", "left").withColumn(
+        "copy", F.coalesce(F.col("key") != F.col("first"), F.lit(False))).drop("first", "times")
     whole = stored(whole, "repeats")
 
     again = (anchors.where("key is not null").select("key", F.explode("anchors").alias("anchor"))
