@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.llm import contamination, exact_copies, jobs, near_duplicates, toxicity
-from revlens.llm.stored import keep_keys, stored
+from revlens.llm.stored import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that a model learned from ``labels`` doesn't call toxic."""
     model = toxicity.learn(docs, jobs.table(spark, source_dir, "labels"))
-    return keep_keys(docs, toxicity.score_toxicity(docs, model).where("predicted = 0"), "doc_id")
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
