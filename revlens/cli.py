@@ -3,6 +3,7 @@
     python -m revlens train --source DIR --model PATH --output DIR
     python -m revlens tune --source DIR --model PATH [--strengths 0 0.01 0.1]
     python -m revlens train-from-exports --source DIR --model PATH --output DIR
+    python -m revlens refresh --source DIR --serving DIR --output DIR [--exports DIR]
     python -m revlens land --source DIR --output DIR
     python -m revlens land-folder --input DIR --output DIR
     python -m revlens prepare --source DIR --output PATH
@@ -10,6 +11,7 @@
     python -m revlens score-stream --model PATH --output DIR --checkpoint DIR
            (--source DIR | --kafka-servers HOST:PORT --topic NAME)
            [--trigger "5 seconds"] [--batch-counts DIR] [--max-per-trigger N]
+    python -m revlens compact --table DIR [--target-mb 128] [--every SECONDS]
     python -m revlens report offline|live --source DIR [--output PATH]
 
 The master and resources come from ``spark-submit``; shared folders for
@@ -44,6 +46,17 @@ def _parser() -> argparse.ArgumentParser:
     te.add_argument("--model", required=True)
     te.add_argument("--output", required=True)
 
+    rf = sub.add_parser("refresh", help="retrain with new exports; use the new model if it is as good")
+    rf.add_argument("--source", required=True, help="folder holding reviews.parquet")
+    rf.add_argument("--exports", help="folder holding review_exports.parquet; by default --source")
+    rf.add_argument("--serving", required=True, help="folder of served models; pass it to score-stream --model")
+    rf.add_argument("--output", required=True)
+
+    co = sub.add_parser("compact", help="merge the small files of a stream's table")
+    co.add_argument("--table", required=True)
+    co.add_argument("--target-mb", type=int, default=128)
+    co.add_argument("--every", type=float, help="seconds between passes; without it there is one")
+
     la = sub.add_parser("land", help="parse export bodies of review_exports.parquet")
     la.add_argument("--source", required=True)
     la.add_argument("--output", required=True)
@@ -63,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     pu.add_argument("--topic")
 
     ss = sub.add_parser("score-stream", help="score the review topic continuously")
-    ss.add_argument("--model", required=True)
+    ss.add_argument("--model", required=True, help="a saved model or a folder of served ones")
     ss.add_argument("--output", required=True)
     ss.add_argument("--checkpoint", required=True)
     ss.add_argument("--source", help="folder holding review_messages.parquet files")
@@ -103,6 +116,11 @@ def main(argv: list[str] | None = None) -> int:
             exports.train_from_export_folder(spark, args.input, args.model, args.output).show()
         else:
             exports.train_from_csv_exports(spark, args.source, args.model, args.output).show()
+    elif args.command == "refresh":
+        from revlens.plans.refresh import refresh_sentiment_model
+        refresh_sentiment_model(spark, args.source, args.serving, args.output, args.exports).show()
+    elif args.command == "compact":
+        _compact(spark, args)
     elif args.command == "land":
         exports.land_review_exports(spark, args.source, args.output)
     elif args.command == "land-folder":
@@ -138,13 +156,25 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _compact(spark, args) -> None:
+    import time
+
+    from revlens.streaming.compaction import Compactor
+    compactor = Compactor(args.table, args.target_mb << 20)
+    compactor.run(spark)
+    while args.every:
+        time.sleep(args.every)
+        compactor.run(spark)
+
+
 def _score_stream(spark, args) -> None:
     from revlens.operators import model as mdl
+    from revlens.operators.served_model import model_in_use
     from revlens.sources.tables import table_path
     from revlens.streaming import queries as sq
     from revlens.streaming.sources import message_stream
 
-    model = mdl.load(args.model)
+    model = mdl.load(model_in_use(spark, args.model) or args.model)
     if args.kafka_servers:
         options = {"kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic}
         if args.max_per_trigger:
