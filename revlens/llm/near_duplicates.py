@@ -233,8 +233,9 @@ def in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
 
     A list whose weights add up to ``most`` at most is one unit.
     """
-    large = (members.groupBy("list").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
-             .where("blocks > 1"))
+    # A table of its own, so that Spark splits the join at a large list.
+    large = stored(members.groupBy("list").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
+                   .where("blocks > 1"), "near-copies")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     return (members.join(large, "list", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
             .withColumn("own", own)
