@@ -4,7 +4,8 @@ The log probability of a text is that of its sequence of word classes under a
 hidden Markov model, plus that of each word within its class.  Word counts
 come from the whole training corpus.  Baum-Welch training adds up expected
 counts over all partitions in every pass; a scaled forward recursion then
-computes the likelihood of whole texts exactly.
+computes the likelihood of whole texts exactly.  Long texts are cut into chunks
+whose transfer matrices are found side by side and then multiplied.
 
 Texts are encoded once, in blocks of a few megabytes with a vocabulary of
 their own.  Only one row per block and distinct word is shuffled to count
@@ -13,6 +14,7 @@ words, so a frequent word is no hot key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +37,10 @@ CLASSES = FREQUENT + ENDINGS + 1
 END_WORD = np.uint64(0)
 #: For training, long texts are cut into segments of this many tokens.
 SEGMENT = 256
+#: Segments with together about this many tokens are trained on at a time.
+PORTION = 1 << 20
+#: To score longer texts, the transfer matrices of chunks of this many tokens are multiplied.
+CHUNK = 2048
 #: Passes over a sample of about this many tokens give training its first guess.
 SAMPLE_TOKENS = 200_000
 SAMPLE_PASSES = 30
@@ -145,8 +151,51 @@ class HiddenMarkov:
                 scales[at] = scale
         return logs
 
-    def expected(self, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Baum-Welch: expected counts of starts, moves and emissions."""
+    def transfers(self, chunks: np.ndarray) -> np.ndarray:
+        """For each row of classes, the log probability of seeing it and ending in
+        one state after another state."""
+        logs = np.zeros((len(chunks), STATES))
+        state = np.repeat(np.eye(STATES)[None], len(chunks), axis=0)
+        for seen in chunks.T:
+            state = (state @ self.move) * self.emit[seen][:, None]
+            scale = state.sum(axis=2)
+            state /= scale[:, :, None]
+            logs += np.log(scale)
+        return logs[:, :, None] + np.log(np.maximum(state, np.finfo(float).tiny))
+
+    def long_forward(self, seen: np.ndarray) -> float:
+        """Like ``forward`` for one long sequence, in steps of whole chunks."""
+        first = 1 + (len(seen) - 1) % CHUNK
+        trace, scales = np.zeros((first, STATES)), np.ones(first)
+        total = self.forward(seen[:first], np.zeros(1, np.int64), np.array([first]), trace, scales)[0]
+        state = trace[-1]
+        chunks = seen[first:].reshape(-1, CHUNK)
+        for part in range(0, len(chunks), CHUNK):
+            for transfer in self.transfers(chunks[part:part + CHUNK]):
+                top = transfer.max()
+                state = state @ np.exp(transfer - top)
+                scale = state.sum()
+                state /= scale
+                total += top + np.log(scale)
+        return float(total)
+
+    def score(self, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Natural log probability of each sequence, in any order of sizes."""
+        order = np.argsort(-sizes, kind="stable")
+        long = int(np.count_nonzero(sizes > 2 * CHUNK))
+        logs = np.empty(len(sizes))
+        for k in order[:long]:
+            logs[k] = self.long_forward(seen[begins[k]:begins[k] + sizes[k]])
+        rest = order[long:]
+        logs[rest] = self.forward(seen, begins[rest], sizes[rest])
+        return logs
+
+    def expected(self, seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Baum-Welch: expected counts of starts, moves and emissions.
+
+        ``seen`` holds the sequences one after the other; their ``sizes`` fall.
+        """
+        begins = np.cumsum(sizes) - sizes
         trace, scales = np.zeros((len(seen), STATES)), np.ones(len(seen))
         self.forward(seen, begins, sizes, trace, scales)
         moves = np.zeros((STATES, STATES))
@@ -159,11 +208,7 @@ class HiddenMarkov:
             moves += trace[at].T @ later
             ahead[:on] = later @ self.move.T
             trace[at] *= ahead[:on]
-        used = np.zeros(len(seen) + 1)
-        np.add.at(used, begins, 1)
-        np.add.at(used, begins + sizes, -1)
-        inside = np.cumsum(used[:-1]) > 0
-        emits = [np.bincount(seen[inside], trace[inside, k], CLASSES) for k in range(STATES)]
+        emits = [np.bincount(seen, trace[:, k], CLASSES) for k in range(STATES)]
         return np.concatenate([trace[begins].sum(axis=0), (moves * self.move).ravel(),
                                np.stack(emits, axis=1).ravel()])
 
@@ -224,7 +269,7 @@ def first_guess(corpus: DataFrame, frequent: np.ndarray) -> HiddenMarkov:
     seen = np.array([c for r in sample for c in r.seen], np.int64)
     model = HiddenMarkov.guess()
     for _ in range(SAMPLE_PASSES if len(sample) else 0):
-        model = HiddenMarkov.from_counts(model.expected(seen, np.cumsum(sizes) - sizes, sizes))
+        model = HiddenMarkov.from_counts(model.expected(seen, sizes))
     return model
 
 
@@ -237,13 +282,24 @@ def baum_welch(corpus: DataFrame, frequent: np.ndarray, model: HiddenMarkov) ->
         for row in _rows(batches):
             block = Block.read(row, frequent)
             begins, sizes = segments(block)
-            if len(sizes):
-                total[:-CLASSES] += model.expected(block.classes[block.tokens], begins, sizes)
+            for part in np.array_split(np.arange(len(sizes)), -(-int(sizes.sum()) // PORTION) or 1):
+                own = sizes[part]
+                at = np.repeat(begins[part] - np.cumsum(own) + own, own) + np.arange(int(own.sum()))
+                total[:-CLASSES] += model.expected(block.classes[block.tokens[at]], own)
             new = (block.firsts == 1) & (block.counts > 0)
             total[-CLASSES:] += np.bincount(block.classes[new], minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["counts"])
 
-    sums = (corpus.mapInArrow(count, "counts array<double>").select(F.posexplode("counts"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(STATES + STATES ** 2 + CLASSES * STATES + CLASSES)
+        for row in _rows(batches):
+            total += row["counts"]
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["counts"])
+
+    # Tasks add up vectors before Spark adds up their parts, of which a vector has many.
+    parts = math.isqrt(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    sums = (corpus.mapInArrow(count, "counts array<double>").repartition(parts)
+            .mapInArrow(add, "counts array<double>").select(F.posexplode("counts"))
             .groupBy("pos").agg(F.sum("col").alias("total")).toPandas())
     out = np.zeros(STATES + STATES ** 2 + CLASSES * STATES + CLASSES)
     out[sums["pos"]] = sums["total"]
@@ -288,16 +344,14 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
         for row in _rows(batches):
             block = Block.read(row, frequent)
             begins = np.cumsum(block.sizes) - block.sizes
-            order = np.argsort(-block.sizes, kind="stable")
-            logs = np.empty(len(order))
-            logs[order] = model.forward(block.classes[block.tokens], begins[order], block.sizes[order])
+            logs = model.score(block.classes[block.tokens], begins, block.sizes)
             each = np.log10(block.counts + 1.0)
             base = np.add.reduceat(each[block.tokens], begins)
             inner = base - np.add.reduceat(within[block.classes][block.tokens], begins)
             known = np.add.reduceat((block.counts > 0)[block.tokens].astype(np.int64), begins)
             yield pa.RecordBatch.from_arrays(
                 [row["keys"], pa.array(block.sizes), pa.array(known),
-                 pa.array(np.full(len(order), n_train)),
+                 pa.array(np.full(len(logs), n_train)),
                  pa.array(base - block.sizes * np.log10(n_train + n_words + 1.0)),
                  pa.array(logs / np.log(10) + inner)],
                 ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
