@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.plans.training import TrainingOutputs, run_id, train
 from revlens.plans.workspace import run_dir, workspace
 from revlens.sources import csv_exports as cx
+from revlens.sources.csv_splits import parse_folder
 from revlens.sources.tables import read_table, replace_table
 
 
@@ -15,21 +16,18 @@ def exports_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "review_exports")
 
 
-def export_folder(spark: SparkSession, input_dir: str, pattern: str = "*.csv") -> DataFrame:
-    """Raw export files from a folder, one row per file (``binaryFile``)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(input_dir))
-    return cx.export_files(files)
+def write_landed(spark: SparkSession, parsed: DataFrame, output_dir: str) -> DataFrame:
+    """Write landed rows and the quarantine; return landed rows."""
+    replace_table(cx.landed(parsed), f"{output_dir}/landed_reviews")
+    replace_table(cx.quarantined(parsed), f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/landed_reviews")
 
 
 def land(spark: SparkSession, exports: DataFrame, output_dir: str) -> DataFrame:
     """Parse once, write landed rows and the quarantine; return landed rows."""
     parsed_path = f"{output_dir}/parsed"
     replace_table(cx.parse_exports(exports), parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    replace_table(cx.landed(parsed), f"{output_dir}/landed_reviews")
-    replace_table(cx.quarantined(parsed), f"{output_dir}/quarantine")
-    return spark.read.parquet(f"{output_dir}/landed_reviews")
+    return write_landed(spark, spark.read.parquet(parsed_path), output_dir)
 
 
 def land_review_exports(spark: SparkSession, source_dir: str,
@@ -40,8 +38,8 @@ def land_review_exports(spark: SparkSession, source_dir: str,
 
 
 def land_export_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Land the raw CSV files found under ``input_dir``."""
-    return land(spark, export_folder(spark, input_dir), output_dir)
+    """Land the raw CSV files found under ``input_dir``; tasks share large files."""
+    return write_landed(spark, parse_folder(spark, input_dir, output_dir), output_dir)
 
 
 def export_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,5 +69,5 @@ def train_from_export_folder(spark: SparkSession, input_dir: str, model_path: st
     """Train straight from a folder of raw CSV export files."""
     out = TrainingOutputs.in_folders(model_path, output_dir)
     landing = f"{output_dir.rstrip('/')}/landing"
-    reviews = land(spark, export_folder(spark, input_dir), landing).drop("export_id")
+    reviews = land_export_folder(spark, input_dir, landing).drop("export_id")
     return train(spark, reviews, out)

@@ -7,11 +7,11 @@ on its own, so fields bind to columns by that file's header.  Records
 whose field count differs from the header's go to a quarantine with their
 file id and record number.
 
-Quoted line breaks mean a file cannot be split between tasks, so the unit
-of work is one file: bodies are parsed with Python's ``csv`` module inside
-``mapInPandas`` (Arrow batches, bounded in bytes by
-``spark.sql.execution.arrow.maxBytesPerBatch``), next to the data and
-without a shuffle.
+Here a file is one value of a table, so the unit of work is one file: bodies are
+parsed with Python's ``csv`` module inside ``mapInPandas`` (Arrow batches, bounded
+in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``), next to the data and
+without a shuffle.  ``csv_splits`` reads folders and shares large files between
+tasks.
 """
 
 from __future__ import annotations
@@ -39,33 +39,27 @@ PARSED_DDL = ("export_id bigint, record_no bigint, field_count int, "
 LANDED_COLUMNS = ["export_id", *REVIEW_COLUMNS]
 
 
-def parse_body(body: str | None, columns: tuple[str, ...] = REVIEW_COLUMNS):
-    """Yield (record_no, field_count, values-or-None, fields) per data record.
-
-    ``values`` maps each review column to its string (None for an empty
-    field) when the record has as many fields as the header, else None.
-    Blank lines are not records.
-    """
-    if not body:
-        return
-    if body.startswith(BOM):
-        body = body[len(BOM):]
-    reader = csv.reader(io.StringIO(body, newline=""), strict=False)
+def parse_body(body: str | None) -> Iterator[dict]:
+    """Each data record with its number, bound by the header.  Blank lines are not records."""
+    reader = csv.reader(io.StringIO((body or "").removeprefix(BOM), newline=""), strict=False)
     header = next(reader, None)
-    if not header:
-        return
-    position = {name: i for i, name in enumerate(header)}
-    record_no = 0
-    for fields in reader:
-        if not fields:
-            continue
-        record_no += 1
-        if len(fields) != len(header):
-            yield record_no, len(fields), None, fields
-            continue
-        values = {c: (fields[position[c]] or None) if c in position else None
-                  for c in columns}
-        yield record_no, len(fields), values, None
+    if header:
+        for number, fields in enumerate((fields for fields in reader if fields), 1):
+            yield {"record_no": number, **bind(fields, header)}
+
+
+def bind(fields: list[str], header: list[str]) -> dict:
+    """A record's columns by the names in ``header``, or its fields as they are if
+    their number differs."""
+    if len(fields) != len(header):
+        return {"field_count": len(fields), "raw_fields": fields}
+    values = dict(zip(header, fields))
+    return {"field_count": len(fields), **{c: values.get(c) or None for c in REVIEW_COLUMNS}}
+
+
+def allow_long_fields() -> None:
+    """Let the parser take fields up to Spark's own limit for a value."""
+    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
 
 
 #: Records per frame that a task hands on, so a large file needs no more memory.
@@ -73,20 +67,22 @@ FRAME_RECORDS = 10_000
 PARSED_COLUMNS = ["export_id", "record_no", "field_count", *REVIEW_COLUMNS, "raw_fields"]
 
 
+def frame(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    """The rows as a frame in which missing values are nulls, in lists' columns too."""
+    return pd.DataFrame([[row.get(c) for c in columns] for row in rows], columns=columns, dtype=object)
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+    allow_long_fields()
     for pdf in batches:
         rows = []
         for export_id, body in zip(pdf["export_id"], pdf["body"]):
-            for record_no, count, values, fields in parse_body(body):
-                row = {"export_id": export_id, "record_no": record_no, "field_count": count,
-                       "raw_fields": fields}
-                row.update(values or {c: None for c in REVIEW_COLUMNS})
-                rows.append(row)
+            for record in parse_body(body):
+                rows.append({"export_id": export_id, **record})
                 if len(rows) == FRAME_RECORDS:
-                    yield pd.DataFrame(rows, columns=PARSED_COLUMNS)
+                    yield frame(rows, PARSED_COLUMNS)
                     rows = []
-        yield pd.DataFrame(rows, columns=PARSED_COLUMNS)
+        yield frame(rows, PARSED_COLUMNS)
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -121,14 +117,3 @@ def load_audit(exports: DataFrame, parsed: DataFrame) -> DataFrame:
             .select("export_id", "file_name", "received_at",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
-
-
-def export_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source -> the export table shape.
-
-    The file id is a 64-bit hash of the path, so it is stable across runs.
-    """
-    return files.select(F.xxhash64("path").alias("export_id"),
-                        F.col("path").alias("file_name"),
-                        F.col("modificationTime").alias("received_at"),
-                        F.col("content").cast("string").alias("body"))
