@@ -176,7 +176,8 @@ def _repeats(table: pa.Table, outer: set[int]) -> Iterator[pa.RecordBatch]:
     inner = np.arange(len(context)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
     places = begins[context] + inner
     order = sort_suffixes(text, 2 * WINDOW)
-    common = common_prefixes(text, order, begins, np.diff(ends))
+    # Suffixes after a context's last start are shorter than a window and repeat none.
+    common = common_prefixes(text, order, begins, count[own])
     group = np.empty(len(text), np.int64)
     group[order] = np.cumsum(common < WINDOW)
     group = group[places]
@@ -265,9 +266,11 @@ def _remove(docs: DataFrame, key: str) -> DataFrame:
              .join(whole.where("copy").select("key"), "key", "left_anti"))
     texts = stored_by(rows.join(found, "key"), "key", "repeats")
     order = ["anchor", "same", "key", "start"]
+    # Stored, as dealing rows out by range reads them twice.
+    contexts = stored(texts.mapInArrow(
+        _contexts, f"key {kind}, start int, count int, anchor bigint, same bigint, bytes binary"), "repeats")
     spans = stored(
-        texts.mapInArrow(_contexts, f"key {kind}, start int, count int, anchor bigint, same bigint, bytes binary")
-        .repartitionByRange(*order).sortWithinPartitions(*order)
+        contexts.repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_shards, f"key {kind}, low bigint, high bigint, digest bigint"), "repeats")
     merged = spans.where("digest is not null").withColumn(
         "place", F.row_number().over(Window.partitionBy("digest").orderBy("key", "low"))).where("place > 1")

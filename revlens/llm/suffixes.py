@@ -10,6 +10,21 @@ from __future__ import annotations
 import numpy as np
 
 
+def packed_symbols(text: np.ndarray, most: int) -> tuple[np.ndarray, int, int]:
+    """From each place on, up to ``most`` symbols in one integer; how many, and the
+    bits of each.  Symbols after a 0 are 0 too."""
+    bits = max(int(text.max(initial=0)).bit_length(), 1)
+    width = max(1, min(62 // bits, most))
+    padded = np.append(text, np.zeros(width, text.dtype)).astype(np.int64)
+    packed = np.zeros(len(text), np.int64)
+    alive = np.ones(len(text), bool)
+    for k in range(width):
+        symbol = padded[k:k + len(text)]
+        alive &= symbol > 0
+        packed = packed << bits | symbol * alive
+    return packed, width, bits
+
+
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The places of all suffixes of ``text`` in their order.
 
@@ -20,16 +35,9 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     places = np.flatnonzero(text)
     if not len(places):
         return places
-    bits = max(int(text.max()).bit_length(), 1)
-    width = max(1, min(62 // bits, depth))
+    packed, width, _ = packed_symbols(text, depth)
+    packed = packed[places]
     ranks = np.zeros(len(text) + depth * 2, np.int64)
-    padded = np.append(text, np.zeros(width, text.dtype)).astype(np.int64)
-    packed = np.zeros(len(places), np.int64)
-    alive = np.ones(len(places), bool)
-    for k in range(width):
-        symbol = np.where(alive, padded[places + k], 0)
-        alive &= symbol > 0
-        packed = packed << bits | symbol
     ends = np.append(np.flatnonzero(text == 0), len(text))
     order = np.argsort(packed, kind="stable")
     sorted_, packed = places[order], packed[order]
@@ -61,13 +69,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray,
                     counts: np.ndarray) -> np.ndarray:
     """Length of what each suffix in ``order`` shares with the one before it.
 
-    ``text`` consists of runs of ``counts`` symbols from ``begins`` on, each
-    ended by a 0.  By Kasai's method, moving a suffix by one symbol loses at
-    most one of its common symbols.  All runs move along together.
+    Only the ``counts`` suffixes from each of ``begins`` on are compared; others
+    get 0.  By Kasai's method, moving a suffix by one symbol loses at most one of
+    its common symbols.  All runs move along together.
     """
     before = np.full(len(text) + 1, -1, np.int64)
     before[order[1:]] = order[:-1]
     shared = np.zeros(len(text) + 1, np.int64)
+    # Compare several symbols at a time, then the last few one by one.
+    packed, width, bits = packed_symbols(text, len(text))
+    steps = ((width, np.append(packed, 0), (1 << bits) - 1), (1, np.append(text, 0), -1))
     runs = np.argsort(-counts, kind="stable")
     begins, falling = begins[runs], -counts[runs]
     known = np.zeros(len(runs), np.int64)
@@ -77,12 +88,12 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray,
         other = before[at]
         known = np.maximum(known[:n] - 1, 0)
         known[other < 0] = 0
-        going = np.flatnonzero(other >= 0)
-        while len(going):
-            far = known[going]
-            symbol = text[at[going] + far]
-            same = (symbol == text[other[going] + far]) & (symbol > 0)
-            going = going[same]
-            known[going] += 1
+        for size, symbols, last in steps:
+            going = np.flatnonzero(other >= 0)
+            while len(going):
+                far = known[going]
+                symbol = symbols[at[going] + far]
+                going = going[(symbol == symbols[other[going] + far]) & (symbol & last > 0)]
+                known[going] += size
         shared[at] = known
     return shared[order]
